@@ -38,13 +38,13 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, dict):
         return json.dumps({k: _norm(x) for k, x in v.items()}, sort_keys=True)
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return json.dumps([_norm(x) for x in seq])
+    if hasattr(v, "item"):
+        return _norm(v.item())
     if v is pd.NaT:
         return None
     return v
@@ -56,7 +56,8 @@ def _rows(df: pd.DataFrame, json_cols: set[str]) -> list[tuple]:
         row = []
         for c in df.columns:
             v = rec[c]
-            if v is not None and not isinstance(v, (list, dict)) and pd.isna(v) is True:
+            if v is not None and not isinstance(v, (list, dict, tuple)) and getattr(v, "ndim", 0) == 0 \
+                    and pd.isna(v) is True:
                 v = None
             if c in json_cols and isinstance(v, str):
                 try:
