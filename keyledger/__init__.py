@@ -20,3 +20,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Pandas UDFs and state functions defined here are pickled with their code,
+    so executors need not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

@@ -16,12 +16,14 @@ the reported time never moves back.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions import json as J
 from keyledger.functions.ids import record_id
 from keyledger.functions.time import not_before_epoch, utc_text, zoned_text_to_instant
+from keyledger.operators.fold import fold_by_key
 from keyledger.operators.ordering import order_struct
 from keyledger.operators.scan import Running, running_aggregates
 from keyledger.sources.sinks import format_log_line
@@ -121,12 +123,58 @@ def rekeyed(records: DataFrame) -> DataFrame:
             .drop("__obj"))
 
 
+# The balance fold written as a caller would write it: an accumulator, a fold over consecutive
+# records and a merge of two consecutive runs.
+BALANCE_ACCUMULATOR = "customerName string, count long, balance long, transactionTimestamp timestamp"
+BALANCE_ZERO = {"customerName": None, "count": 0, "balance": 0, "transactionTimestamp": None}
+
+
+def _latest(a, b):
+    if a is None or pd.isna(a):
+        return b
+    if b is None or pd.isna(b):
+        return a
+    return max(a, b)
+
+
+def fold_balance(acc: dict, rows: pd.DataFrame) -> dict:
+    return {
+        "customerName": rows["customerName"].iloc[-1] if len(rows) else acc["customerName"],
+        "count": acc["count"] + len(rows),
+        "balance": acc["balance"] + int(rows["amount"].sum()),
+        "transactionTimestamp": _latest(acc["transactionTimestamp"], rows["transactionTimestamp"].max()),
+    }
+
+
+def merge_balance(earlier: dict, later: dict) -> dict:
+    return {
+        "customerName": later["customerName"] if later["count"] else earlier["customerName"],
+        "count": earlier["count"] + later["count"],
+        "balance": earlier["balance"] + later["balance"],
+        "transactionTimestamp": _latest(earlier["transactionTimestamp"], later["transactionTimestamp"]),
+    }
+
+
+def folded_balances(accepted: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """The balance state through the general ordered fold (``fold_by_key``)."""
+    cols = accepted.select("customerId", "customerName", "amount", "transactionTimestamp",
+                           "timestamp", "partition", "offset")
+    state = fold_by_key(cols, ["customerId"], BALANCE_ACCUMULATOR, BALANCE_ZERO, fold_balance, merge_balance,
+                        bucket_seconds=bucket_seconds)
+    return state.select("customerId", "customerName", "count", "balance",
+                        not_before_epoch(F.col("transactionTimestamp")).alias("transactionTimestamp"))
+
+
 # Entry points -------------------------------------------------------------------------------
 
 def bank_balance(spark: SparkSession, root: str) -> DataFrame:
     return balances(accepted_transactions(read_table(spark, root, TABLE)))
 
 
+def custom_fold_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return folded_balances(accepted_transactions(read_table(spark, root, TABLE)))
+
+
 def parse_transactions(spark: SparkSession, root: str) -> DataFrame:
     return typed_transactions(read_table(spark, root, TABLE))
 
