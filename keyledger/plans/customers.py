@@ -86,8 +86,6 @@ def _typed_fields(doc: Column) -> list[Column]:
         J.node(doc, a).isNotNull().alias("__address_given"),
         J.kind(doc, a).startswith("OBJECT").alias("__address_object"),
         address.alias("customer_address"),
-        (member0.isNotNull() | member1.isNotNull()).alias("__postcode_ok"),
-        address_type.isin(*ADDRESS_TYPES).alias("__type_ok"),
         J.node(doc, "$.signup_ts").isNotNull().alias("__signup_given"),
         F.timestamp_millis(F.when(signup.between(MILLIS_MIN, MILLIS_MAX), signup)).alias("signup_ts"),
     ]
@@ -129,8 +127,10 @@ def conform_customers(records: DataFrame, nested: bool, address_backfill: Column
                   .when(~c("__address_object"), F.lit("customer_address is not an object"))
                   .when(address["address"].isNull() | address["city"].isNull() | address["street"].isNull(),
                         F.lit("customer_address has a missing or non-string address, city or street"))
-                  .when(~c("__postcode_ok"), F.lit("postcode is neither a 32-bit integer nor a string"))
-                  .when(~c("__type_ok"), F.lit("address type is not PO BOX, RESIDENTIAL or ENTERPRISE"))
+                  .when(address["postcode"]["member0"].isNull() & address["postcode"]["member1"].isNull(),
+                        F.lit("postcode is neither a 32-bit integer nor a string"))
+                  .when(~F.coalesce(address["type"].isin(*ADDRESS_TYPES), F.lit(False)),
+                        F.lit("address type is not PO BOX, RESIDENTIAL or ENTERPRISE"))
                   .when(~c("__signup_given"), F.lit("signup_ts is missing and has no default"))
                   .when(c("signup_ts").isNull(), F.lit("signup_ts is not an integer of epoch milliseconds")))
     return typed.withColumn("reason", reason)
