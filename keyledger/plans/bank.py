@@ -137,12 +137,14 @@ def _latest(a, b):
     return max(a, b)
 
 
-def fold_balance(acc: dict, rows: pd.DataFrame) -> dict:
+def fold_balance(acc: dict, rows: dict) -> dict:
+    """Apply consecutive records (numpy columns, in arrival order) to a customer's balance."""
+    n = len(rows["amount"])
     return {
-        "customerName": rows["customerName"].iloc[-1] if len(rows) else acc["customerName"],
-        "count": acc["count"] + len(rows),
+        "customerName": rows["customerName"][-1] if n else acc["customerName"],
+        "count": acc["count"] + n,
         "balance": acc["balance"] + int(rows["amount"].sum()),
-        "transactionTimestamp": _latest(acc["transactionTimestamp"], rows["transactionTimestamp"].max()),
+        "transactionTimestamp": _latest(acc["transactionTimestamp"], rows["transactionTimestamp"].max() if n else None),
     }
 
 
@@ -322,3 +324,6 @@ SELECT "partition", "offset",
     AS line
 FROM bank_transactions
 """
+
+# The general fold computes the balance state, so it answers to the same statement.
+FOLDED_BALANCES_SQL = BANK_BALANCE_SQL

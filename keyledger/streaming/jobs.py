@@ -312,3 +312,8 @@ def balance_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_schema(spark: SparkSession, root: str, name: str) -> StructType:
     return read_table(spark, root, name).schema
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------------------
+
+STREAM_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM post_feed'

@@ -78,7 +78,7 @@ def test_fold_by_key_equals_a_sequential_fold(spark):
         text = acc["trail"]
         for v in rows["v"]:
             text = (text + "," + str(v))[-40:]
-        return {"trail": text, "n": acc["n"] + len(rows)}
+        return {"trail": text, "n": acc["n"] + len(rows["v"])}
 
     def merge(earlier, later):
         if later["n"] == 0:
