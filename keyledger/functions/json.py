@@ -9,7 +9,7 @@ inspected, never the whole document's schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -20,13 +20,26 @@ def parse(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
-def is_object(raw: Column) -> Column:
+def with_parsed(df: DataFrame, raw: str = "value", name: str = "__doc") -> DataFrame:
+    """Add ``name``, the Variant of the JSON text in ``raw``, parsed once per row.
+
+    The parse is produced by a one-element generator.  Catalyst pushes filters
+    through projections by inlining their expressions, which would repeat the
+    parse once per reference in every pushed predicate; a predicate on a
+    generator's output stays above it, so the text is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(raw)))).alias(name))
+
+
+def is_object(raw: Column, doc: Column | None = None) -> Column:
     """True when ``raw`` is valid JSON whose top level is an object.
 
+    ``doc`` is the already parsed Variant of ``raw``, if the caller has it.
     The first non-blank character decides the top-level type, so the check
     never walks the document.
     """
-    return F.coalesce(raw.rlike(r"^[ \t\n\r]*\{") & parse(raw).isNotNull(), F.lit(False))
+    parsed = parse(raw) if doc is None else doc
+    return F.coalesce(raw.rlike(r"^[ \t\n\r]*\{") & parsed.isNotNull(), F.lit(False))
 
 
 def node(doc: Column, path: str) -> Column:

@@ -38,7 +38,8 @@ def classify_transactions(records: DataFrame) -> DataFrame:
     Output: the envelope columns plus ``is_object``, ``customerId``,
     ``customerName``, ``amount`` (BIGINT), ``transactionTimestamp`` and ``reason``.
     """
-    doc = records.select("*", J.parse(F.col("value")).alias("__doc"), J.is_object(F.col("value")).alias("is_object"))
+    parsed = J.with_parsed(records)
+    doc = parsed.select("*", J.is_object(F.col("value"), F.col("__doc")).alias("is_object"))
     time_text = J.string_at(F.col("__doc"), "$.transactionTimestamp")
     typed = doc.select(
         *records.columns, "is_object",
@@ -116,9 +117,10 @@ def balance_records(state: DataFrame) -> DataFrame:
 
 def rekeyed(records: DataFrame) -> DataFrame:
     """Records re-keyed by their customerId, value unchanged; records without one are left out."""
-    doc = J.parse(F.col("value"))
-    return (records.select(J.string_at(doc, "$.customerId").alias("key"), "value", "partition", "offset",
-                           J.is_object(F.col("value")).alias("__obj"))
+    doc = F.col("__doc")
+    return (J.with_parsed(records)
+            .select(J.string_at(doc, "$.customerId").alias("key"), "value", "partition", "offset",
+                    J.is_object(F.col("value"), doc).alias("__obj"))
             .where(F.col("__obj") & F.col("key").isNotNull())
             .drop("__obj"))
 

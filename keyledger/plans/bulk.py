@@ -25,7 +25,7 @@ FORBIDDEN_TARGET_CHARS = r'[ \\/*?"<>|,#]'
 FORBIDDEN_TARGET_START = r"^[-_+]"
 
 
-def request_failure(target: Column, doc_id: Column, body: Column) -> Column:
+def request_failure(target: Column, doc_id: Column, body: Column, parsed_body: Column | None = None) -> Column:
     """Why a request fails, or null when it is valid."""
     return (F.when(target.isNull() | (target == ""), F.lit("target is missing or empty"))
             .when(target != F.lower(target), F.lit("target is not all lower case"))
@@ -33,11 +33,13 @@ def request_failure(target: Column, doc_id: Column, body: Column) -> Column:
             .when(target.rlike(FORBIDDEN_TARGET_CHARS), F.lit("target contains a forbidden character"))
             .when(target.rlike(FORBIDDEN_TARGET_START), F.lit("target starts with -, _ or +"))
             .when(doc_id.isNull() | (doc_id == ""), F.lit("doc_id is missing or empty"))
-            .when(~J.is_object(body), F.lit("body is not a JSON object")))
+            .when(~J.is_object(body, parsed_body), F.lit("body is not a JSON object")))
 
 
 def with_failure(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("reason", request_failure(F.col("target"), F.col("doc_id"), F.col("body")))
+    parsed = J.with_parsed(requests, "body")
+    reason = request_failure(F.col("target"), F.col("doc_id"), F.col("body"), F.col("__doc"))
+    return parsed.withColumn("reason", reason).drop("__doc")
 
 
 def routed_documents(requests: DataFrame) -> DataFrame:

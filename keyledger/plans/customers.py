@@ -98,8 +98,8 @@ def conform_customers(records: DataFrame, nested: bool, address_backfill: Column
     ``nested`` applies the version-2 rules; ``address_backfill`` and
     ``signup_backfill`` supply the version-2 fields that have no default.
     """
-    doc = J.parse(F.col("value"))
-    staged = records.select("*", J.is_object(F.col("value")).alias("__object"), doc.alias("__doc"))
+    staged = J.with_parsed(records).select(
+        "*", J.is_object(F.col("value"), F.col("__doc")).alias("__object"))
     typed = staged.select(*records.columns, "__object", *_typed_fields(F.col("__doc")))
     if nested and address_backfill is not None:
         typed = typed.withColumn("customer_address", F.when(F.col("__address_given"), F.col("customer_address"))

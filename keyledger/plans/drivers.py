@@ -23,19 +23,21 @@ TEXT_FIELDS = ("countryCode", "city", "driverName")
 
 def typed_locations(records: DataFrame) -> DataFrame:
     """Typed columns for each record whose value is a JSON object; other columns of ``records`` kept."""
-    fields = J.object_fields(J.parse(F.col("value")))
-    typed = [J.value_to_strict_long(J.field_ignoring_case(fields, "driverId")).alias("driverId")]
+    parsed = J.with_parsed(records)
+    objects = parsed.where(F.col("value").isNotNull() & J.is_object(F.col("value"), F.col("__doc")))
+    fields = objects.select("*", J.object_fields(F.col("__doc")).alias("__fields"))
+    typed = [J.value_to_strict_long(J.field_ignoring_case(F.col("__fields"), "driverId")).alias("driverId")]
     for name in TEXT_FIELDS:
-        v = J.field_ignoring_case(fields, name)
+        v = J.field_ignoring_case(F.col("__fields"), name)
         typed.append(F.when(J.kind_of(v) == "STRING", F.try_variant_get(v, "$", "string")).alias(name))
-    return records.where(F.col("value").isNotNull() & J.is_object(F.col("value"))).select("*", *typed)
+    return fields.select(*records.columns, *typed)
 
 
 def location_rejects(records: DataFrame) -> DataFrame:
     """Non-null values that are not JSON objects, with the reason."""
-    reason = F.when(J.parse(F.col("value")).isNull(), F.lit("malformed JSON")).otherwise(
-        F.lit("value is not a JSON object"))
-    return (records.where(F.col("value").isNotNull() & ~J.is_object(F.col("value")))
+    doc = F.col("__doc")
+    reason = F.when(doc.isNull(), F.lit("malformed JSON")).otherwise(F.lit("value is not a JSON object"))
+    return (J.with_parsed(records).where(F.col("value").isNotNull() & ~J.is_object(F.col("value"), doc))
             .select("partition", "offset", "value", reason.alias("reason")))
 
 

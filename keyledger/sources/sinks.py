@@ -83,3 +83,12 @@ def format_log_line(key: Column, value: Column, partition: Column, offset: Colum
         F.lit("Key:"), text(key), F.lit("\nValue:"), text(value),
         F.lit("\nPartition:"), text(partition), F.lit("\nOffset:"), text(offset), F.lit("\n"),
     )
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Append key/value records to a Kafka topic (batch); a null key is allowed."""
+    writer = records.select(F.col("key").cast("string"), F.col("value").cast("string")).write.format("kafka")
+    writer = writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -69,3 +69,20 @@ def lines_as_records(lines: DataFrame, value: str = "value") -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as records with no key, one per line."""
     return lines_as_records(spark.read.text(path))
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True,
+               starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+    """Read a Kafka topic with Spark's Kafka source, as the record envelope with text key and value.
+
+    ``startingOffsets=earliest`` makes a query with no saved position start at
+    the first record; once the query has a checkpoint, the checkpoint decides.
+    """
+    reader = (spark.readStream if stream else spark.read).format("kafka")
+    reader = reader.option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    reader = reader.option("startingOffsets", starting_offsets)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition", "offset", "timestamp")
