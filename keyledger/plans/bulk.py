@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyledger.functions import json as J
 from keyledger.operators.latest import latest_by_key
 from keyledger.operators.scan import Running, running_aggregates
+from keyledger.sources.sinks import upsert_documents, write_new_version
 from keyledger.sources.topics import read_table
 
 TABLE = "bulk_requests"
@@ -67,6 +68,18 @@ def request_outcomes(requests: DataFrame, bucket_seconds: int = 60) -> DataFrame
     return done.unionByName(failed)
 
 
+def apply_requests(requests: DataFrame, stored: DataFrame | None, new_path: str) -> None:
+    """Apply a batch of requests to the stored documents and write the result as a new version.
+
+    Documents are written under one folder per target index; a stored document
+    with the same (target, doc_id) is replaced when the request is later in
+    record order, so applying the same requests again changes nothing.
+    """
+    valid = with_failure(requests).where(F.col("reason").isNull())
+    docs = upsert_documents(stored, valid, ["target", "doc_id"], "body")
+    write_new_version(docs, new_path, partition_by=["target"])
+
+
 # Entry points -------------------------------------------------------------------------------
 
 def routed_bulk_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -92,3 +92,20 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str, options:
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def write_dead_letters(rejects: DataFrame, path: str, mode: str = "append") -> None:
+    """Append refused records with their reason to a dead-letter table."""
+    rejects.write.mode(mode).parquet(path)
+
+
+def write_new_version(table: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a table to a new location that must not exist yet.
+
+    Used for compaction and upserts on plain files: readers switch to the new
+    location once it is complete, and a failed run leaves the old one intact.
+    """
+    writer = table.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

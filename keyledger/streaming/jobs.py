@@ -22,7 +22,8 @@ from keyledger.session import run_dir
 from keyledger.sources.sinks import changelog_writer
 from keyledger.sources.topics import read_stream, read_table
 from keyledger.streaming import state as S
-from keyledger.streaming.runner import append_writer, batch_writer, drain
+from keyledger.sources.sinks import format_log_line
+from keyledger.streaming.runner import append_writer, batch_writer, console_writer, drain
 
 CLEAN_VOTES_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, user STRING, color STRING"
 RECORD_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -64,6 +65,42 @@ def line_ingest_job(spark: SparkSession, source_root: str, out_root: str, name:
                           _out(out_root, name, "topic"), out_root)]
 
 
+def record_log_job(spark: SparkSession, source_root: str, out_root: str, topic: str = bank.TABLE,
+                   name: str = "record_log_lines") -> list[DataStreamWriter]:
+    """Print each received record as the consumer's log text on the console sink."""
+    src = read_stream(spark, source_root, topic)
+    lines = src.select(format_log_line(F.col("key"), F.col("value"), F.col("partition"), F.col("offset")).alias("line"))
+    return [console_writer(lines, name, out_root)]
+
+
+def read_state(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The state a named query keeps (for example each customer's balance), read from its checkpoint."""
+    from keyledger.streaming.runner import checkpoint_path
+    return spark.read.format("statestore").load(checkpoint_path(out_root, name))
+
+
+def register_profile_stream(spark: SparkSession, source_root: str, view: str = "user_profiles_stream") -> None:
+    """Register the profile topic as a streaming view, so continuous queries can be written in SQL."""
+    read_stream(spark, source_root, profiles.PROFILES).createOrReplaceTempView(view)
+
+
+# The description query in Spark SQL over the streaming view; it plans the same as describe_profiles.
+PROFILE_DESCRIPTIONS_STREAM_SQL = """
+SELECT partition, offset,
+  concat(firstname, ' ', upper(lastname), ' from ', countrycode, ' has a rating of ', CAST(rating AS STRING),
+         ' stars. ', CASE WHEN rating < 2.5 THEN 'Poor' WHEN rating >= 2.5 AND rating <= 4.2 THEN 'Good'
+                          ELSE 'Excellent' END) AS description
+FROM user_profiles_stream
+"""
+
+
+def profile_descriptions_sql_job(spark: SparkSession, source_root: str, out_root: str,
+                                 name: str = "profile_descriptions_sql") -> list[DataStreamWriter]:
+    """The description stream declared as a persistent SQL query over a streaming view."""
+    register_profile_stream(spark, source_root)
+    return [append_writer(spark.sql(PROFILE_DESCRIPTIONS_STREAM_SQL), name, _out(out_root, name, "topic"), out_root)]
+
+
 # Balances --------------------------------------------------------------------------------------
 
 def _balance_batch(path: str, topic: str):
