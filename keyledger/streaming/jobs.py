@@ -291,26 +291,32 @@ def once_changes_job(spark: SparkSession, source_root: str, out_root: str,
 
 
 def profiles_asof_job(spark: SparkSession, source_root: str, out_root: str,
-                      name: str = "profiles_with_country_asof", files_per_batch: int | None = None
-                      ) -> list[DataStreamWriter]:
-    """Enrich profiles with the country name as of their arrival, reading both streams together.
-
-    Profiles and country changes are unioned and keyed by code; a state
-    function applies changes and enriches profiles in time order.  Both inputs
-    must arrive in timestamp order, which one ordered topic per input gives.
+                      name: str = "profiles_with_country_asof", lateness: str = "6 hours",
+                      files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Enrich profiles with the country name as of their time, reading both topics as streams.
+
+    Profiles and country changes are unioned and keyed by code.  Each input
+    carries a watermark ``lateness`` behind its newest time; a state function
+    holds a code's rows until the older watermark passes them and then
+    processes changes and profiles in time order.  Records later than
+    ``lateness`` would be applied out of order, so it must cover the sources'
+    lateness.  Output for the newest ``lateness`` of data appears once later
+    records move the watermark on.
     """
     prof = read_stream(spark, source_root, profiles.PROFILES, max_files_per_trigger=files_per_batch)
     changes = read_stream(spark, source_root, profiles.COUNTRIES, max_files_per_trigger=files_per_batch)
-    common = ["key", "side", "__ts", "partition", "offset", "firstname", "lastname", "name"]
-    facts = prof.where(F.col("countrycode").isNotNull()).select(
-        F.col("countrycode").alias("key"), F.lit(1).alias("side"), F.unix_micros("timestamp").alias("__ts"),
-        "partition", "offset", "firstname", "lastname", F.lit(None).cast("string").alias("name"))
-    updates = changes.select(
-        F.col("countrycode").alias("key"), F.lit(0).alias("side"), F.unix_micros("timestamp").alias("__ts"),
-        "partition", "offset", F.lit(None).cast("string").alias("firstname"),
-        F.lit(None).cast("string").alias("lastname"), F.col("countryname").alias("name"))
+    common = ["key", "timestamp", "side", "__ts", "partition", "offset", "firstname", "lastname", "name"]
+    facts = prof.withWatermark("timestamp", lateness).where(F.col("countrycode").isNotNull()).select(
+        F.col("countrycode").alias("key"), "timestamp", F.lit(1).alias("side"),
+        F.unix_micros("timestamp").alias("__ts"), "partition", "offset", "firstname", "lastname",
+        F.lit(None).cast("string").alias("name"))
+    updates = changes.withWatermark("timestamp", lateness).select(
+        F.col("countrycode").alias("key"), "timestamp", F.lit(0).alias("side"),
+        F.unix_micros("timestamp").alias("__ts"), "partition", "offset",
+        F.lit(None).cast("string").alias("firstname"), F.lit(None).cast("string").alias("lastname"),
+        F.col("countryname").alias("name"))
     enriched = facts.select(*common).unionByName(updates.select(*common)).groupBy("key").applyInPandasWithState(
-        S.asof_enrich_state, S.ASOF_OUTPUT, S.ASOF_STATE, "append", GroupStateTimeout.NoTimeout)
+        S.asof_enrich_state, S.ASOF_OUTPUT, S.ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     misses = prof.where(F.col("countrycode").isNull()).select(
         "partition", "offset", "firstname", "lastname",
         F.lit(None).cast("string").alias("countrycode"), F.lit(None).cast("string").alias("countryname"))

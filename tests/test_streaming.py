@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyledger.plans import bank, colors, posts, profiles, words
 from keyledger.streaming import jobs as SJ
@@ -13,7 +15,7 @@ from tests.conftest import scale_dir
 from tests.oracle import spark_rows
 from tests.staging import stage_in_parts
 
-TABLES = ["text_lines", "bank_transactions", "color_votes", "user_profiles", "post_feed"]
+TABLES = ["text_lines", "bank_transactions", "color_votes", "user_profiles", "post_feed", "country_changes"]
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,19 @@ def test_seen_once_first_seen_and_changes_streams(spark, staged, scratch):
                 profiles.country_code_once_changes(spark, odd))
 
 
+def test_asof_stream_equals_batch_behind_the_watermark(spark, staged, scratch):
+    odd = scale_dir("odd")
+    run(SJ.profiles_asof_job(spark, staged, scratch, lateness="6 hours", files_per_batch=1))
+    got = spark.read.parquet(f"{scratch}/profiles_with_country_asof/topic")
+    prof = spark.read.parquet(f"{odd}/user_profiles.parquet")
+    changes = spark.read.parquet(f"{odd}/country_changes.parquet")
+    newest = min(prof.agg(F.max("timestamp")).first()[0], changes.agg(F.max("timestamp")).first()[0])
+    settled = prof.where(F.col("countrycode").isNull() | (F.col("timestamp") <= F.lit(newest - timedelta(hours=6))))
+    want = profiles.profiles_with_country_asof(spark, odd).join(
+        settled.select("partition", "offset"), ["partition", "offset"])
+    assert same(got, want.select(*got.columns))
+
+
 def test_restart_resumes_without_repeating_output(spark, staged, scratch):
     run(SJ.profile_descriptions_job(spark, staged, scratch, files_per_batch=1))
     first = spark.read.parquet(f"{scratch}/profile_descriptions/topic").count()
