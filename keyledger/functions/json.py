@@ -25,7 +25,7 @@ def with_parsed(df: DataFrame, raw: str = "value", name: str = "__doc") -> DataF
 
     The parse is produced by a one-element generator.  Catalyst pushes filters
     through projections by inlining their expressions, which would repeat the
-    parse once per reference in every pushed predicate; a predicate on a
+    parse once per use in every pushed predicate; a predicate on a
     generator's output stays above it, so the text is parsed exactly once.
     """
     return df.select("*", F.explode(F.array(parse(F.col(raw)))).alias(name))

@@ -214,7 +214,7 @@ def record_log_lines(spark: SparkSession, root: str) -> DataFrame:
                      format_log_line(F.col("key"), F.col("value"), F.col("partition"), F.col("offset")).alias("line"))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _PARSED_TRANSACTIONS = r"""
 WITH src AS (

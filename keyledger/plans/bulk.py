@@ -90,7 +90,7 @@ def write_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return request_outcomes(read_table(spark, root, TABLE))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _CHECKED = r"""
 WITH checked AS (

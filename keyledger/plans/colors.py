@@ -115,7 +115,7 @@ def custom_scalar_map(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _CLEAN = r"""
 WITH fields AS (

@@ -166,7 +166,7 @@ def customer_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected(conform_customers(read_table(spark, root, TABLE), nested=True))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _CUSTOMERS = r"""
 WITH src AS (

@@ -66,7 +66,7 @@ def compact_changelog(spark: SparkSession, root: str) -> DataFrame:
     return compact_log(records)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _TYPED = r"""
 WITH obj AS (

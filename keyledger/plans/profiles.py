@@ -138,7 +138,7 @@ def profiles_with_country_asof(spark: SparkSession, root: str) -> DataFrame:
     return with_country_asof(read_table(spark, root, PROFILES), read_table(spark, root, COUNTRIES))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 # DuckDB renders doubles and maps some letters differently from the full Unicode mapping, so the
 # statements spell out Java-style number text (NaN, scientific from 1e7) and the upper case of ß.
 

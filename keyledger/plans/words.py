@@ -80,7 +80,7 @@ def custom_flat_map(spark: SparkSession, root: str,
     return flat_map_values(read_table(spark, root, TABLE), fn, python=python)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 # DuckDB lower-cases U+0130 to a plain "i"; the full mapping gives "i" + U+0307, spelled out here.
 
 _TOKENS = r"""

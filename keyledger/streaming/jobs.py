@@ -357,6 +357,6 @@ def topic_schema(spark: SparkSession, root: str, name: str) -> StructType:
     return read_table(spark, root, name).schema
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------------------
+# The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 STREAM_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM post_feed'
