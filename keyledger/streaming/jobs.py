@@ -291,36 +291,46 @@ def once_changes_job(spark: SparkSession, source_root: str, out_root: str,
 
 
 def profiles_asof_job(spark: SparkSession, source_root: str, out_root: str,
-                      name: str = "profiles_with_country_asof", lateness: str = "6 hours",
+                      name: str = "profiles_with_country_asof", lateness_seconds: int = 6 * 3600,
                       files_per_batch: int | None = None) -> list[DataStreamWriter]:
-    """Enrich profiles with the country name as of their time, reading both topics as streams.
-
-    Profiles and country changes are unioned and keyed by code.  Each input
-    carries a watermark ``lateness`` behind its newest time; a state function
-    holds a code's rows until the older watermark passes them and then
-    processes changes and profiles in time order.  Records later than
-    ``lateness`` would be applied out of order, so it must cover the sources'
-    lateness.  Output for the newest ``lateness`` of data appears once later
-    records move the watermark on.
+    """Enrich streaming profiles with the country name as of their time.
+
+    Each micro-batch reads the country changelog as currently stored (a small
+    table, joined through a checked broadcast).  A profile is settled once its
+    time is at least ``lateness_seconds`` older than the newest change: no
+    change at or before its time can still arrive, so its name is final and
+    later changes never revise it.  Unsettled profiles wait in a pending table
+    (one folder per batch, read back by the next batch), a distributed buffer
+    that no single key or task has to hold.  Every batch replaces its own
+    output and pending folders, so a replayed batch writes the same rows.
     """
     prof = read_stream(spark, source_root, profiles.PROFILES, max_files_per_trigger=files_per_batch)
-    changes = read_stream(spark, source_root, profiles.COUNTRIES, max_files_per_trigger=files_per_batch)
-    common = ["key", "timestamp", "side", "__ts", "partition", "offset", "firstname", "lastname", "name"]
-    facts = prof.withWatermark("timestamp", lateness).where(F.col("countrycode").isNotNull()).select(
-        F.col("countrycode").alias("key"), "timestamp", F.lit(1).alias("side"),
-        F.unix_micros("timestamp").alias("__ts"), "partition", "offset", "firstname", "lastname",
-        F.lit(None).cast("string").alias("name"))
-    updates = changes.withWatermark("timestamp", lateness).select(
-        F.col("countrycode").alias("key"), "timestamp", F.lit(0).alias("side"),
-        F.unix_micros("timestamp").alias("__ts"), "partition", "offset",
-        F.lit(None).cast("string").alias("firstname"), F.lit(None).cast("string").alias("lastname"),
-        F.col("countryname").alias("name"))
-    enriched = facts.select(*common).unionByName(updates.select(*common)).groupBy("key").applyInPandasWithState(
-        S.asof_enrich_state, S.ASOF_OUTPUT, S.ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    misses = prof.where(F.col("countrycode").isNull()).select(
-        "partition", "offset", "firstname", "lastname",
-        F.lit(None).cast("string").alias("countrycode"), F.lit(None).cast("string").alias("countryname"))
-    return [append_writer(enriched.unionByName(misses), name, _out(out_root, name, "topic"), out_root)]
+    topic, pending = _out(out_root, name, "topic"), _out(out_root, name, "pending")
+    lateness_us = lateness_seconds * 1_000_000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = read_table(spark, source_root, profiles.COUNTRIES)
+        newest = changes.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        rows = batch.select("firstname", "lastname", "countrycode", "partition", "offset", "timestamp")
+        if batch_id > 0:
+            held = spark.read.schema(rows.schema).parquet(f"{pending}/batch_id={batch_id - 1}")
+            rows = rows.unionByName(held)
+        rows = rows.persist()
+        try:
+            settled = F.col("countrycode").isNull()
+            if newest is not None:
+                settled = settled | (F.unix_micros("timestamp") <= F.lit(newest - lateness_us))
+            enriched = profiles.with_country_asof(rows.where(settled), changes)
+            enriched.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+            rows.where(~settled).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return [batch_writer(prof, name, out_root, write, output_mode="append")]
+
+
+def read_asof_output(spark: SparkSession, out_root: str, name: str = "profiles_with_country_asof") -> DataFrame:
+    return spark.read.parquet(_out(out_root, name, "topic")).drop("batch_id")
 
 
 # Drivers ---------------------------------------------------------------------------------------

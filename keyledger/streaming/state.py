@@ -9,7 +9,6 @@ already reflects cannot move it back.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -98,46 +97,3 @@ def seen_once_changes_state(key: tuple, frames: Iterator[pd.DataFrame], state) -
     if last is not None:
         state.update((seen, *last))
     yield pd.DataFrame(out, columns=["key", "partition", "offset", "in_result"])
-
-
-ASOF_STATE = "name string, known boolean, pending string"
-ASOF_OUTPUT = ("partition int, offset long, firstname string, lastname string, "
-               "countrycode string, countryname string")
-_ASOF_FIELDS = ["__ts", "side", "partition", "offset", "firstname", "lastname", "name"]
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def asof_enrich_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply table changes and enrich facts of one key in event-time order, once the watermark allows.
-
-    Rows have ``side`` 0 for a table change (``name``; null deletes) and 1 for
-    a fact.  Rows newer than the watermark wait in the state; when the
-    watermark (the older of the two inputs' watermarks) passes them, changes
-    and facts are applied in (time, side, offset) order, so a change at a
-    fact's own time counts before it.  An event-time timeout wakes the key
-    when its oldest waiting row becomes ready.
-    """
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    name, known, pending = state.get if state.exists else (None, False, "[]")
-    rows = [tuple(r) for r in json.loads(pending)]
-    if not state.hasTimedOut:
-        for pdf in frames:
-            rows.extend(tuple(_plain(v) for v in r) for r in pdf[_ASOF_FIELDS].itertuples(index=False, name=None))
-    rows.sort(key=lambda r: (r[0], r[1], r[3]))
-    out, waiting = [], []
-    for ts, side, part, off, first, last, new_name in rows:
-        if ts > watermark_us:
-            waiting.append((ts, side, part, off, first, last, new_name))
-        elif side == 0:
-            name, known = new_name, new_name is not None
-        else:
-            out.append((part, off, first, last, key[0] if known else None, name if known else None))
-    state.update((name, known, json.dumps(waiting)))
-    if waiting:
-        state.setTimeoutTimestamp(waiting[0][0] // 1000)
-    yield pd.DataFrame(out, columns=["partition", "offset", "firstname", "lastname", "countrycode", "countryname"])

@@ -72,17 +72,17 @@ def test_seen_once_first_seen_and_changes_streams(spark, staged, scratch):
                 profiles.country_code_once_changes(spark, odd))
 
 
-def test_asof_stream_equals_batch_behind_the_watermark(spark, staged, scratch):
+def test_asof_stream_settles_profiles_and_holds_the_rest(spark, staged, scratch):
     odd = scale_dir("odd")
-    run(SJ.profiles_asof_job(spark, staged, scratch, lateness="6 hours", files_per_batch=1))
-    got = spark.read.parquet(f"{scratch}/profiles_with_country_asof/topic")
-    prof = spark.read.parquet(f"{odd}/user_profiles.parquet")
+    run(SJ.profiles_asof_job(spark, staged, scratch, lateness_seconds=6 * 3600, files_per_batch=1))
+    got = SJ.read_asof_output(spark, scratch)
+    want = profiles.profiles_with_country_asof(spark, odd)
+    assert same(got, want.join(got.select("partition", "offset"), ["partition", "offset"]).select(*got.columns))
+    held = spark.read.parquet(f"{scratch}/profiles_with_country_asof/pending/batch_id=2")
+    assert got.count() + held.count() == want.count()
     changes = spark.read.parquet(f"{odd}/country_changes.parquet")
-    newest = min(prof.agg(F.max("timestamp")).first()[0], changes.agg(F.max("timestamp")).first()[0])
-    settled = prof.where(F.col("countrycode").isNull() | (F.col("timestamp") <= F.lit(newest - timedelta(hours=6))))
-    want = profiles.profiles_with_country_asof(spark, odd).join(
-        settled.select("partition", "offset"), ["partition", "offset"])
-    assert same(got, want.select(*got.columns))
+    newest = changes.agg(F.max("timestamp")).first()[0]
+    assert held.where(F.col("timestamp") <= F.lit(newest - timedelta(hours=6))).count() == 0
 
 
 def test_restart_resumes_without_repeating_output(spark, staged, scratch):
