@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.text import lower_text, space_tokens
 from keyledger.operators.custom import flat_map_values
+from keyledger.operators.scan import Running, running_aggregates
 from keyledger.sources.topics import lines_as_records, read_table
 
 TABLE = "text_lines"
@@ -35,6 +36,20 @@ def word_counts(records: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_updates(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Each token with its word's running total right after it, in record order then position.
+
+    The running count per word uses the two-level scan, so frequent words
+    (and the empty token) are split across tasks by time bucket.
+    """
+    tokens = records.select(
+        "timestamp", "partition", "offset",
+        F.posexplode(space_tokens(lower_text(F.col("value")))).alias("pos", "word"))
+    counted = running_aggregates(tokens, ["word"], [Running("count", "count")],
+                                 order=("timestamp", "partition", "offset", "pos"), bucket_seconds=bucket_seconds)
+    return counted.select("partition", "offset", "pos", "word", F.col("count").cast("bigint").alias("count"))
+
+
 def distinct_word_estimate(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens.
 
@@ -61,6 +76,10 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_counts(read_table(spark, root, TABLE))
 
 
+def word_count_history(spark: SparkSession, root: str) -> DataFrame:
+    return word_count_updates(read_table(spark, root, TABLE))
+
+
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_tokens(read_table(spark, root, TABLE))
 
@@ -85,16 +104,17 @@ def custom_flat_map(spark: SparkSession, root: str,
 
 _TOKENS = r"""
 WITH lines AS (
-  SELECT "partition", "offset", lower(replace(value, chr(304), 'i' || chr(775))) AS v
+  SELECT "partition", "offset", "timestamp", lower(replace(value, chr(304), 'i' || chr(775))) AS v
   FROM text_lines WHERE value IS NOT NULL
 ), arrays AS (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", "timestamp",
     CASE WHEN v = '' THEN ['']
          WHEN rtrim(v, ' ') = '' THEN []::VARCHAR[]
          ELSE string_split(rtrim(v, ' '), ' ') END AS words
   FROM lines
 ), tokens AS (
-  SELECT "partition", "offset", CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS pos, unnest(words) AS word
+  SELECT "partition", "offset", "timestamp", CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS pos,
+         unnest(words) AS word
   FROM arrays
 )
 """
@@ -103,4 +123,11 @@ WORD_COUNT_SQL = _TOKENS + "SELECT word, count(*) AS count FROM tokens GROUP BY
 
 TOKENIZE_LINES_SQL = _TOKENS + 'SELECT "partition", "offset", pos, word FROM tokens'
 
+WORD_COUNT_HISTORY_SQL = _TOKENS + """
+SELECT "partition", "offset", pos, word,
+  count(*) OVER (PARTITION BY word ORDER BY "timestamp", "partition", "offset", pos
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM tokens
+"""
+
 LINE_RECORDS_SQL = 'SELECT CAST(NULL AS VARCHAR) AS key, value, "partition", "offset" FROM text_lines'

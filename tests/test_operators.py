@@ -105,3 +105,29 @@ def test_broadcast_only_under_the_row_limit(spark):
     joined_big = spark.range(100).join(broadcast_if_small(big, 20), "id")
     assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
     assert joined_small.count() == 10 and joined_big.count() == 50
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    """A key with a third of the rows lands in several tasks, where a per-key window uses one."""
+    n, hot = 30000, 10000
+    df = spark.range(n).select(
+        F.when(F.col("id") < hot, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string")))
+        .alias("k"),
+        F.lit(1).cast("long").alias("v"),
+        (F.lit(BASE).cast("timestamp") + F.make_interval(secs=F.col("id") % 20000)).alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        scanned = running_aggregates(df, ["k"], [Running("n", "count")], bucket_seconds=60)
+        hot_tasks = len(scanned.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p"))
+                        .agg(F.max("n")).collect())
+        plain = df.withColumn("n", F.count(F.lit(1)).over(
+            Window.partitionBy("k").orderBy("timestamp", "partition", "offset")))
+        plain_tasks = len(plain.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p"))
+                          .agg(F.max("n")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert plain_tasks == 1
+    assert hot_tasks >= 4
+    assert scanned.where(F.col("k") == "hot").agg(F.max("n")).first()[0] == hot

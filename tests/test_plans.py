@@ -10,7 +10,7 @@ from tests.conftest import scale_dir
 BUILT_IN_JOBS = [
     bank.bank_balance, bank.parse_transactions, bank.bank_transaction_rejects, bank.balance_history,
     bank.balance_json_records, bank.rekey_transactions, bank.record_ids, bank.record_scan, bank.record_log_lines,
-    words.word_count, words.tokenize_lines, words.approx_distinct_words, words.line_records,
+    words.word_count, words.word_count_history, words.tokenize_lines, words.approx_distinct_words, words.line_records,
     colors.favorite_color_counts, colors.clean_color_votes, colors.current_color_by_user,
     colors.color_count_changelog, colors.color_vote_rejects, colors.vote_fields, colors.custom_scalar_map,
     posts.high_follower_posts, posts.post_follower_counts, posts.tracked_post_ingest, posts.index_posts,
