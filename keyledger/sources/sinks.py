@@ -52,12 +52,17 @@ def write_changelog_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 def changelog_writer(path: str):
     """A ``foreachBatch`` function that writes each batch's changed rows with ``write_changelog_batch``.
 
-    An empty batch writes nothing.
+    An empty batch writes nothing.  The batch is persisted while it is used,
+    so the stateful plan that produced it runs once per batch, not once per action.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_changelog_batch(batch, batch_id, path)
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_changelog_batch(batch, batch_id, path)
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -107,10 +107,14 @@ def _balance_batch(path: str, topic: str):
     write_changes = changelog_writer(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_changes(batch, batch_id)
-        bank.balance_records(batch).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_changes(batch, batch_id)
+            bank.balance_records(batch).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
