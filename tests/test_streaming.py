@@ -120,6 +120,24 @@ def _failing_on(bad_batch: int, index_path: str):
     return write
 
 
+def test_post_chain_stages_resume_from_their_own_positions(spark, staged, scratch):
+    odd = scale_dir("odd")
+    for _ in range(2):
+        run(SJ.tracked_ingest_job(spark, staged, scratch, files_per_batch=1))
+        run(SJ.high_follower_job(spark, f"{scratch}/tracked_ingest/topic", scratch, files_per_batch=1))
+    ingested = spark.read.parquet(f"{scratch}/tracked_ingest/topic").select("key", "value", "partition", "offset")
+    assert same(ingested, posts.tracked_post_ingest(spark, odd))
+    passed = spark.read.parquet(f"{scratch}/high_follower/topic").select("key", "value", "partition", "offset")
+    assert same(passed, posts.tracked_high_follower_posts(spark, odd))
+
+
+def test_filtered_index_stream_equals_batch(spark, staged, scratch):
+    run(SJ.index_posts_job(spark, staged, scratch, name="high_follower_index", files_per_batch=1,
+                           prepare=posts.high_follower))
+    assert same(SJ.read_index(spark, f"{scratch}/high_follower_index/index"),
+                posts.high_follower_index(spark, scale_dir("odd")))
+
+
 def test_stream_source_returns_the_whole_topic(spark):
     got = SJ.stream_source(spark, scale_dir("sf0.001"))
     want = spark.read.parquet(f"{scale_dir('sf0.001')}/post_feed.parquet")
