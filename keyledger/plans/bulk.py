@@ -53,19 +53,21 @@ def request_outcomes(requests: DataFrame, bucket_seconds: int = 60) -> DataFrame
     """Each request's outcome from empty indexes: created, updated or failed, with the version.
 
     The version is a running count per (target, doc_id) from the skew-safe
-    scan, so a hot document id does not load a single task.
+    scan, so a hot document id does not load a single task.  Failed requests
+    go through the same scan under their own key (``__failed``), so the input
+    is read once.
     """
-    checked = with_failure(requests)
-    valid = running_aggregates(checked.where(F.col("reason").isNull()), ["target", "doc_id"],
-                               [Running("version", "count")], bucket_seconds=bucket_seconds)
-    done = valid.select("partition", "offset", "target", "doc_id",
-                        F.when(F.col("version") == 1, F.lit("created")).otherwise(F.lit("updated")).alias("status"),
-                        F.col("version").cast("bigint").alias("version"),
-                        F.lit(None).cast("string").alias("reason"))
-    failed = checked.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "target", "doc_id", F.lit("failed").alias("status"),
-        F.lit(None).cast("bigint").alias("version"), "reason")
-    return done.unionByName(failed)
+    checked = with_failure(requests).select(
+        "timestamp", "partition", "offset", "target", "doc_id", "reason",
+        F.col("reason").isNotNull().alias("__failed"),
+        F.coalesce(F.col("target"), F.lit("")).alias("__target"),
+        F.coalesce(F.col("doc_id"), F.lit("")).alias("__doc_id"))
+    counted = running_aggregates(checked, ["__failed", "__target", "__doc_id"], [Running("version", "count")],
+                                 bucket_seconds=bucket_seconds)
+    status = (F.when(F.col("__failed"), F.lit("failed"))
+              .when(F.col("version") == 1, F.lit("created")).otherwise(F.lit("updated")))
+    return counted.select("partition", "offset", "target", "doc_id", status.alias("status"),
+                          F.when(~F.col("__failed"), F.col("version").cast("bigint")).alias("version"), "reason")
 
 
 def apply_requests(requests: DataFrame, stored: DataFrame | None, new_path: str) -> None:

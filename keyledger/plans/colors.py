@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.text import delimited_field, lower_text
 from keyledger.operators.custom import map_records
 from keyledger.operators.latest import latest_by_key
+from keyledger.operators.ordering import order_struct
 from keyledger.operators.regroup import regroup_deltas, running_group_counts
 from keyledger.sources.topics import read_table
 
@@ -59,13 +60,19 @@ def current_colors(clean: DataFrame) -> DataFrame:
 def color_counts(clean: DataFrame) -> DataFrame:
     """Users per current colour, with a zero row for colours that every voter left.
 
-    Two small aggregations with partial steps: the latest colour per user, and
-    the colours ever voted (weight 0) added to the current ones (weight 1).
+    One pass: per user, the colour of the last vote and the set of colours
+    the user ever chose (at most the allowed colours, so the set is small);
+    then per colour, users currently on it plus a zero for every colour seen.
+    Both steps aggregate partially before their shuffle.
     """
-    seen = clean.select("color", F.lit(0).alias("n"))
-    current = current_colors(clean).select("color", F.lit(1).alias("n"))
-    return (seen.unionByName(current).groupBy("color")
-            .agg(F.sum("n").cast("bigint").alias("count")))
+    per_user = clean.groupBy("user").agg(
+        F.max_by("color", order_struct()).alias("current"),
+        F.collect_set("color").alias("seen"))
+    marks = per_user.select(F.explode(F.array_union(
+        F.array(F.struct(F.col("current").alias("color"), F.lit(1).alias("n"))),
+        F.transform(F.array_remove("seen", F.col("current")),
+                    lambda c: F.struct(c.alias("color"), F.lit(0).alias("n"))))).alias("m"))
+    return marks.groupBy("m.color").agg(F.sum("m.n").cast("bigint").alias("count"))
 
 
 def color_count_changes(clean: DataFrame, bucket_seconds: int = 60) -> DataFrame:
