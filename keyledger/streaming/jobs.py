@@ -58,11 +58,21 @@ def word_count_job(spark: SparkSession, source_root: str, out_root: str, name: s
 
 def line_ingest_job(spark: SparkSession, source_root: str, out_root: str, name: str = "line_records",
                     files_per_batch: int | None = None) -> list[DataStreamWriter]:
-    """Append raw lines as keyless records to the named topic, sorted by source position per file."""
+    """Append raw lines as keyless records to the named topic, in line order.
+
+    Each micro-batch is written sorted by source position into its own
+    ``batch_id=N`` folder, so batches follow each other in order and a
+    replayed batch replaces its earlier attempt.
+    """
     lines = read_stream(spark, source_root, words.TABLE, max_files_per_trigger=files_per_batch)
     records = words.raw_line_records(lines)
-    return [append_writer(records.sortWithinPartitions("partition", "offset"), name,
-                          _out(out_root, name, "topic"), out_root)]
+    topic = _out(out_root, name, "topic")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+         .write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}"))
+
+    return [batch_writer(records, name, out_root, write, output_mode="append")]
 
 
 def record_log_job(spark: SparkSession, source_root: str, out_root: str, topic: str = bank.TABLE,

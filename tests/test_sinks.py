@@ -66,3 +66,22 @@ def test_console_log_lines(spark, scratch):
     query = drain(writer, 300)
     printed = sum(p["numInputRows"] for p in query.recentProgress)
     assert printed == spark.read.parquet(f"{scale_dir('sf0.001')}/bank_transactions.parquet").count()
+
+
+def test_lines_land_as_keyless_records_in_line_order(spark, scratch):
+    from keyledger.plans import words
+    for writer in SJ.line_ingest_job(spark, scale_dir("odd"), scratch):
+        drain(writer, 300)
+    landed = spark.read.parquet(f"{scratch}/line_records/topic")
+    assert same(landed.select("key", "value", "partition", "offset"), words.line_records(spark, scale_dir("odd")))
+
+
+def test_typed_driver_stream_is_a_view_keyed_by_driver(spark, scratch):
+    SJ.register_driver_stream(spark, scale_dir("odd"), view="driver_locations_test")
+    query = spark.sql("SELECT key, driverId, city, partition, offset FROM driver_locations_test")
+    from keyledger.streaming.runner import append_writer
+    drain(append_writer(query, "driver_view", f"{scratch}/drivers", scratch), 300)
+    got = spark.read.parquet(f"{scratch}/drivers")
+    want = drivers.driver_locations_typed(spark, scale_dir("odd")).select(
+        F.col("driverId").cast("string").alias("key"), "driverId", "city", "partition", "offset")
+    assert same(got, want)
