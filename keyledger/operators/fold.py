@@ -68,7 +68,7 @@ def _runs_folded(batches: Iterator[pd.DataFrame], ident_cols: list[str], out_col
 
 
 def fold_by_key(df: DataFrame, keys: list[str], acc_schema: str, zero: dict, fold: Fold, merge: Merge,
-                order: tuple[str, ...] | list[str] = RECORD_ORDER, bucket_seconds: int = 3600,
+                order: tuple[str, ...] | list[str] = RECORD_ORDER, bucket_seconds: int = 60,
                 partitions: int | None = None) -> DataFrame:
     """One row per key: the key columns and the accumulator after all of the key's rows in ``order``.
 
@@ -76,6 +76,9 @@ def fold_by_key(df: DataFrame, keys: list[str], acc_schema: str, zero: dict, fol
     ``fold(acc, rows)`` receives consecutive rows of one key, already in
     order, as ``{column: numpy array}`` and returns the new accumulator;
     ``merge(earlier, later)`` combines the accumulators of two consecutive runs.
+    ``bucket_seconds`` bounds the records one task folds for one key: a key's
+    records within one bucket are folded together, so the width should keep a
+    hot key's bucket well within a task's memory.
     """
     order = list(order)
     acc_type = _parse_datatype_string(acc_schema)

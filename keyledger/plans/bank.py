@@ -159,7 +159,7 @@ def merge_balance(earlier: dict, later: dict) -> dict:
     }
 
 
-def folded_balances(accepted: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def folded_balances(accepted: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """The balance state through the general ordered fold (``fold_by_key``)."""
     cols = accepted.select("customerId", "customerName", "amount", "transactionTimestamp",
                            "timestamp", "partition", "offset")
