@@ -78,12 +78,21 @@ ONCE_OUTPUT = "key string, partition int, offset long, in_result boolean"
 
 
 def seen_once_changes_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A key enters the seen-once table at its first record and leaves at its second."""
-    pdf = _gather(frames)
+    """A key enters the seen-once table at its first record and leaves at its second.
+
+    After the second record nothing can change, so later records of the key
+    are passed over without being gathered.
+    """
     seen, last = 0, None
     if state.exists:
         seen, ts, part, off = state.get
         last = (ts, part, off)
+    if seen >= 2:
+        for _ in frames:
+            pass
+        yield pd.DataFrame(columns=["key", "partition", "offset", "in_result"])
+        return
+    pdf = _gather(frames)
     out = []
     for ts, part, off in pdf[["__ts", "partition", "offset"]].itertuples(index=False):
         order = (int(ts), int(part), int(off))
