@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 from datetime import timedelta
 
@@ -106,9 +108,43 @@ def test_failed_index_write_is_replayed_without_loss_or_duplicates(spark, staged
     assert spark.read.parquet(index_path).select("batch_id").distinct().count() == 3
 
 
-def _failing_on(bad_batch: int, index_path: str):
+def test_failure_after_the_write_is_replayed_without_duplicates(spark, staged, scratch):
+    index_path = f"{scratch}/index_posts/index"
+    failing = SJ.index_posts_job(spark, staged, scratch, files_per_batch=1)[0]
+    failing = failing.foreachBatch(_failing_on(1, index_path, after_write=True))
+    with pytest.raises(Exception):
+        drain(failing, 300)
+    run(SJ.index_posts_job(spark, staged, scratch, files_per_batch=1))
+    versions = spark.read.parquet(index_path)
+    assert versions.groupBy("batch_id", "id").count().where(F.col("count") > 1).count() == 0
+    assert same(SJ.read_index(spark, index_path), posts.index_posts(spark, scale_dir("odd")))
+
+
+def test_stateful_stream_resumes_when_new_files_arrive(spark, staged, scratch):
+    source = f"{scratch}/source"
+    folder = f"{source}/text_lines.parquet"
+    os.makedirs(folder)
+    parts = sorted(glob.glob(f"{staged}/text_lines.parquet/part-*.parquet"))
+    for part in parts[:2]:
+        target = f"{folder}/{os.path.basename(part)}"
+        os.link(part, target)
+        stamp = os.stat(part).st_mtime
+        os.utime(target, (stamp, stamp))
+    run(SJ.word_count_job(spark, source, scratch))
+    last = parts[2]
+    target = f"{folder}/{os.path.basename(last)}"
+    os.link(last, target)
+    os.utime(target, (os.stat(last).st_mtime, os.stat(last).st_mtime))
+    run(SJ.word_count_job(spark, source, scratch))
+    log = SJ.read_changelog(spark, f"{scratch}/word_count/changelog")
+    assert log.select("batch_id").distinct().count() == 2
+    current = SJ.current_from_changelog(spark, f"{scratch}/word_count/changelog", ["word"]).select("word", "count")
+    assert same(current, words.word_count(spark, scale_dir("odd")))
+
+
+def _failing_on(bad_batch: int, index_path: str, after_write: bool = False):
     def write(batch, batch_id):
-        if batch_id == bad_batch:
+        if batch_id == bad_batch and not after_write:
             raise RuntimeError("simulated sink failure")
         from pyspark.sql import functions as F
 
@@ -117,6 +153,8 @@ def _failing_on(bad_batch: int, index_path: str):
         docs = latest_by_key(with_id.where(F.col("id").isNotNull()), ["id"],
                              ["value", "timestamp", "partition", "offset"])
         docs.write.mode("overwrite").parquet(f"{index_path}/batch_id={batch_id}")
+        if batch_id == bad_batch and after_write:
+            raise RuntimeError("simulated failure after the write")
     return write
 
 
