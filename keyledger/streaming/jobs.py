@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from keyledger.operators.latest import latest_by_key
 from keyledger.plans import bank, colors, drivers, posts, profiles, words
@@ -377,10 +376,6 @@ def balance_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
         "batch_id", "customerId", "customerName", "count", "balance", "transactionTimestamp")
 
 
-def topic_schema(spark: SparkSession, root: str, name: str) -> StructType:
-    return read_table(spark, root, name).schema
-
-
 # The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 STREAM_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM post_feed'

@@ -77,3 +77,27 @@ def test_routed_upsert_is_idempotent_under_replay(spark):
     once = bulk.routed_documents(df)
     replayed = bulk.routed_documents(df.unionByName(df.where(F.col("offset") < half)))
     assert _same(once, replayed)
+
+
+def _java_space_split(text: str) -> list[str]:
+    """Split on U+0020 the way a Java split(" ") does: trailing empty tokens are dropped."""
+    if text == "":
+        return [""]
+    parts = text.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+texts = st.lists(st.text(alphabet=st.sampled_from([" ", " ", "a", "B", "\t", "\n", "ß", "İ", "語", ","]),
+                         max_size=12), min_size=1, max_size=25)
+
+
+@settings(max_examples=8, deadline=None)
+@given(texts)
+def test_space_tokens_equal_a_java_style_split(spark, values):
+    from keyledger.functions.text import space_tokens
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: r["t"] for r in df.select("i", space_tokens(F.col("v")).alias("t")).collect()}
+    assert got == {i: _java_space_split(v) for i, v in enumerate(values)}
