@@ -85,3 +85,12 @@ def test_typed_driver_stream_is_a_view_keyed_by_driver(spark, scratch):
     want = drivers.driver_locations_typed(spark, scale_dir("odd")).select(
         F.col("driverId").cast("string").alias("key"), "driverId", "city", "partition", "offset")
     assert same(got, want)
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from keyledger import cli
+
+    assert "bank_balance" in cli.available_jobs() and "stream_source" in cli.available_jobs()
+    assert cli.main(["word_count", scale_dir("odd"), f"{scratch}/wc"]) == 0
+    from keyledger.plans import words
+    assert same(spark.read.parquet(f"{scratch}/wc"), words.word_count(spark, scale_dir("odd")))
