@@ -8,12 +8,14 @@ buckets and works in two levels:
 1. per (key, bucket) totals, a grouped aggregate with a partial step;
 2. per key, an exclusive prefix of those totals over buckets - this window
    sees one row per non-empty bucket, not one per record;
-3. the prefix is joined back on (key, bucket) and the running value inside
-   each bucket is a window over (key, bucket) only.
-
-The join and the in-bucket window share the (key, bucket) hash partitioning,
-so the records are shuffled once.  Buckets come from the first order column
-(a timestamp), so bucket order agrees with record order.
+3. each bucket's prefix becomes a "head" row that is unioned with the
+   bucket's records and sorted before them, so one window over
+   (key, bucket) gives every record the prefix plus its in-bucket value.
+
+The records are shuffled once, by (key, bucket), together with the small head
+rows; no join and no second sort of the records are needed.  Buckets come
+from the first order column (a timestamp), so bucket order agrees with
+record order.
 """
 
 from __future__ import annotations
@@ -94,20 +96,29 @@ def running_aggregates(df: DataFrame, keys: list[str], specs: list[Running],
         prior_cols.append(prior.alias(f"__p_{s.name}"))
     prior = stats.select(*part, *prior_cols)
 
-    joined = data.join(prior, on=part, how="inner")
-    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    until = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    row_weights, head_weights = [], []
+    for s in specs:
+        weight, prior_col = f"__w_{s.name}", f"__p_{s.name}"
+        kind_type = prior.schema[prior_col].dataType
+        value = F.lit(1) if s.kind == "count" else F.col(s.column)
+        row_weights.append(value.cast(kind_type).alias(weight))
+        head_weights.append(F.col(prior_col).alias(weight))
+    rows = data.select(*data.columns, F.lit(1).alias("__is_row"), *row_weights)
+    heads = prior.select(*part, F.lit(0).alias("__is_row"), *head_weights)
+    both = rows.unionByName(heads, allowMissingColumns=True)
+
+    ordering = ["__is_row", *order]
+    upto = Window.partitionBy(*part).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = Window.partitionBy(*part).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     out = []
     for s in specs:
         w = upto if s.inclusive else until
-        p = F.col(f"__p_{s.name}")
-        if s.kind == "count":
-            v = p + F.count(F.lit(1)).over(w)
-        elif s.kind == "sum":
-            v = p + F.coalesce(F.sum(s.column).over(w), F.lit(0))
+        weight = F.col(f"__w_{s.name}")
+        if s.kind in ("count", "sum"):
+            v = F.sum(weight).over(w)
         elif s.kind == "max":
-            v = F.greatest(p, F.max(s.column).over(w))
+            v = F.max(weight).over(w)
         else:
-            v = F.when(F.count(F.lit(1)).over(w) > 0, F.last(s.column).over(w)).otherwise(p)
+            v = F.last(weight).over(w)
         out.append(v.alias(s.name))
-    return joined.select(*df.columns, *out)
+    return both.select("*", *out).where(F.col("__is_row") == 1).select(*df.columns, *[s.name for s in specs])
