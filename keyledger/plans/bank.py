@@ -172,43 +172,53 @@ def folded_balances(accepted: DataFrame, bucket_seconds: int = 60) -> DataFrame:
 # Entry points -------------------------------------------------------------------------------
 
 def bank_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: last name to arrive, record count, 64-bit balance and latest transaction time."""
     return balances(accepted_transactions(read_table(spark, root, TABLE)))
 
 
 def custom_fold_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The balance state computed with the general ordered fold, as a caller would write it."""
     return folded_balances(accepted_transactions(read_table(spark, root, TABLE)))
 
 
 def parse_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed transaction fields for every record whose value is a JSON object."""
     return typed_transactions(read_table(spark, root, TABLE))
 
 
 def bank_transaction_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Records the balance job refuses, with the reason: its dead-letter table."""
     return transaction_rejects(read_table(spark, root, TABLE))
 
 
 def balance_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """The balance topic's records: customerId as key and the state as a JSON value."""
     return balance_records(bank_balance(spark, root))
 
 
 def balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """The customer's state after each accepted transaction, in record order."""
     return balance_history_of(accepted_transactions(read_table(spark, root, TABLE)))
 
 
 def rekey_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction records keyed by their customerId, so a customer's records land together."""
     return rekeyed(read_table(spark, root, TABLE))
 
 
 def record_ids(spark: SparkSession, root: str) -> DataFrame:
+    """A stable unique id for every record, the same on every rerun."""
     df = read_table(spark, root, TABLE)
     return df.select("partition", "offset", record_id("topic", "partition", "offset").alias("record_id"))
 
 
 def record_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the topic as stored, key and value as text, for inspection or replay."""
     return read_records(spark, root, TABLE).select("key", "value", "partition", "offset", "timestamp")
 
 
 def record_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each record formatted as a consumer's log text."""
     df = read_table(spark, root, TABLE)
     return df.select("partition", "offset",
                      format_log_line(F.col("key"), F.col("value"), F.col("partition"), F.col("offset")).alias("line"))

@@ -85,10 +85,12 @@ def apply_requests(requests: DataFrame, stored: DataFrame | None, new_path: str)
 # Entry points -------------------------------------------------------------------------------
 
 def routed_bulk_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The documents per target index after applying every valid request."""
     return routed_documents(read_table(spark, root, TABLE))
 
 
 def write_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's outcome: created, updated or failed, with the version."""
     return request_outcomes(read_table(spark, root, TABLE))
 
 

@@ -86,26 +86,32 @@ def color_count_changes(clean: DataFrame, bucket_seconds: int = 60) -> DataFrame
 # Entry points -------------------------------------------------------------------------------
 
 def favorite_color_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Users per current favourite colour, keeping colours everyone left at zero."""
     return color_counts(clean_votes(read_table(spark, root, TABLE)))
 
 
 def color_vote_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Votes that cannot be read as user and colour, with the reason."""
     return vote_rejects(read_table(spark, root, TABLE))
 
 
 def clean_color_votes(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned vote topic: valid votes keyed by user, colour lower-cased."""
     return clean_votes(read_table(spark, root, TABLE))
 
 
 def current_color_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's colour from their last valid vote."""
     return current_colors(clean_votes(read_table(spark, root, TABLE)))
 
 
 def color_count_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a colour's count, subtracting before adding on a switch."""
     return color_count_changes(clean_votes(read_table(spark, root, TABLE)))
 
 
 def vote_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each vote split into raw user and colour fields."""
     return split_votes(read_table(spark, root, TABLE))
 
 

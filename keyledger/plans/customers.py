@@ -149,20 +149,24 @@ def rejected(conformed: DataFrame) -> DataFrame:
 # Entry points -------------------------------------------------------------------------------
 
 def conform_customer_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Version-1 customer records fitted to the flat schema."""
     records = read_table(spark, root, TABLE).where(F.col("schema_version") == 1)
     return accepted(conform_customers(records, nested=False), nested=False)
 
 
 def conform_customer_v2(spark: SparkSession, root: str) -> DataFrame:
+    """Version-2 customer records fitted to the nested schema."""
     records = read_table(spark, root, TABLE).where(F.col("schema_version") == 2)
     return accepted(conform_customers(records, nested=True), nested=True)
 
 
 def upgrade_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    """All customer records read as version 2, with no backfill."""
     return accepted(conform_customers(read_table(spark, root, TABLE), nested=True), nested=True)
 
 
 def customer_record_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records the version-2 upgrade refuses, with the reason."""
     return rejected(conform_customers(read_table(spark, root, TABLE), nested=True))
 
 

@@ -50,18 +50,22 @@ def latest_locations(records: DataFrame) -> DataFrame:
 # Entry points -------------------------------------------------------------------------------
 
 def driver_locations_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed driver locations from JSON whose field names vary in case."""
     return typed_locations(read_table(spark, root, TABLE)).select("driverId", *TEXT_FIELDS, "partition", "offset")
 
 
 def driver_location_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Driver records whose value is not a JSON object, with the reason."""
     return location_rejects(read_table(spark, root, TABLE))
 
 
 def driver_latest_location(spark: SparkSession, root: str) -> DataFrame:
+    """The typed latest location per driver key; deleted keys absent."""
     return latest_locations(read_table(spark, root, TABLE))
 
 
 def compact_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """The driver topic compacted: last record per key in each partition."""
     records = read_table(spark, root, TABLE).select("key", "value", "topic", "partition", "offset", "timestamp")
     return compact_log(records)
 

@@ -105,45 +105,55 @@ def with_country_asof(profiles: DataFrame, changes: DataFrame) -> DataFrame:
 # Entry points -------------------------------------------------------------------------------
 
 def profile_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """A one-line description of each profile with its rating band."""
     return describe_profiles(read_table(spark, root, PROFILES))
 
 
 def rating_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile's rating with its band: Poor, Good or Excellent."""
     df = read_table(spark, root, PROFILES)
     return df.select("partition", "offset", "rating", rating_band(F.col("rating")).alias("band"))
 
 
 def profile_text_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Upper-cased last names and rating text, the parts of a description."""
     df = read_table(spark, root, PROFILES)
     return df.select("partition", "offset", upper_text(F.col("lastname")).alias("lastname_upper"),
                      double_text(F.col("rating")).alias("rating_text"))
 
 
 def distinct_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes seen in exactly one profile record."""
     return codes_seen_once(read_table(spark, root, PROFILES))
 
 
 def first_seen_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Each country code once, with the position and time of its first record."""
     return first_sightings(read_table(spark, root, PROFILES))
 
 
 def country_code_once_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each code enters and leaves the seen-once table."""
     return once_changes(read_table(spark, root, PROFILES))
 
 
 def country_table(spark: SparkSession, root: str) -> DataFrame:
+    """The country table: latest name per code, deleted codes absent."""
     return country_table_of(read_table(spark, root, COUNTRIES))
 
 
 def country_name_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Validity ranges of each country name, for as-of lookups."""
     return name_validity(read_table(spark, root, COUNTRIES))
 
 
 def profiles_with_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile with its country's current name (left join)."""
     return with_current_country(read_table(spark, root, PROFILES), read_table(spark, root, COUNTRIES))
 
 
 def profiles_with_country_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile with its country's name as of the profile's time."""
     return with_country_asof(read_table(spark, root, PROFILES), read_table(spark, root, COUNTRIES))
 
 

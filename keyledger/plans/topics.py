@@ -27,6 +27,7 @@ def delivery_summary(records: DataFrame) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, root: str, tables: tuple[str, ...] = ENVELOPE_TABLES) -> DataFrame:
+    """Per topic and partition: records written and their offset and time ranges."""
     frames = [read_table(spark, root, t).select("topic", "partition", "offset", "timestamp") for t in tables]
     return delivery_summary(reduce(DataFrame.unionByName, frames))
 

@@ -73,22 +73,27 @@ def whitespace_words(line: str | None) -> list[str]:
 # Entry points -------------------------------------------------------------------------------
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every lower-cased, space-separated token over all lines."""
     return word_counts(read_table(spark, root, TABLE))
 
 
 def word_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each token with its word's running total right after it."""
     return word_count_updates(read_table(spark, root, TABLE))
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each line's tokens with their position."""
     return line_tokens(read_table(spark, root, TABLE))
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """An estimate of the number of distinct tokens, within a few percent."""
     return distinct_word_estimate(read_table(spark, root, TABLE))
 
 
 def line_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines as keyless records with their source position."""
     return raw_line_records(read_table(spark, root, TABLE))
 
 
