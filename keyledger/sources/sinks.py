@@ -52,17 +52,12 @@ def write_changelog_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 def changelog_writer(path: str):
     """A ``foreachBatch`` function that writes each batch's changed rows with ``write_changelog_batch``.
 
-    An empty batch writes nothing.  The batch is persisted while it is used,
-    so the stateful plan that produced it runs once per batch, not once per action.
+    The batch is written in a single action, so the stateful plan that
+    produced it runs once per batch; a batch with no changed rows leaves an
+    empty folder, which readers of the changelog skip.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            write_changelog_batch(batch, batch_id, path)
-        finally:
-            batch.unpersist()
+        write_changelog_batch(batch, batch_id, path)
     return write
 
 

@@ -116,14 +116,9 @@ def _balance_batch(path: str, topic: str):
     write_changes = changelog_writer(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            write_changes(batch, batch_id)
-            bank.balance_records(batch).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        write_changes(batch, batch_id)
+        written = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
+        bank.balance_records(written).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
     return write
 
 
@@ -132,9 +127,10 @@ def bank_balance_job(spark: SparkSession, source_root: str, out_root: str, name:
     """Per-customer balance state kept under the query's checkpoint, with a dead-letter table.
 
     The aggregate has no watermark: late records always count and nothing
-    expires.  Each batch writes the changed customers to the changelog and to
-    the balance topic (key = customerId, value = JSON), replacing any earlier
-    attempt of the same batch.
+    expires.  Each batch writes the changed customers to the changelog, then
+    derives the balance topic's records (key = customerId, value = JSON) from
+    what it wrote, so the stateful plan runs once per batch; both folders
+    replace any earlier attempt of the same batch.
     """
     records = read_stream(spark, source_root, bank.TABLE, max_files_per_trigger=files_per_batch)
     classified = bank.classify_transactions(records)
@@ -346,6 +342,28 @@ def read_asof_output(spark: SparkSession, out_root: str, name: str = "profiles_w
     return spark.read.parquet(_out(out_root, name, "topic")).drop("batch_id")
 
 
+def latest_table_job(spark: SparkSession, source_root: str, out_root: str, table: str, keys: list[str],
+                     value: str, order: tuple[str, ...] = ("timestamp", "partition", "offset"),
+                     name: str | None = None, files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Keep a changelog topic as a table: per key, the value of its latest record, deletes included.
+
+    The streaming aggregate keeps each key's latest (order, value) in state and
+    writes changed keys to a changelog each batch; a null value is written
+    too, so applying the changelog removes deleted keys (``read_latest_table``).
+    """
+    name = name or f"{table}_latest"
+    src = read_stream(spark, source_root, table, max_files_per_trigger=files_per_batch)
+    latest = src.groupBy(*keys).agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(value))
+    return [batch_writer(latest, name, out_root, changelog_writer(_out(out_root, name, "changelog")))]
+
+
+def read_latest_table(spark: SparkSession, changelog_path: str, keys: list[str], value: str) -> DataFrame:
+    """Apply a latest-table changelog: each key's latest row, without keys whose value is deleted."""
+    current = current_from_changelog(spark, changelog_path, keys)
+    return current.where(F.col(value).isNotNull()).select(*keys, value)
+
+
 # Drivers ---------------------------------------------------------------------------------------
 
 def register_driver_stream(spark: SparkSession, source_root: str, view: str = "driver_locations") -> DataFrame:

@@ -176,6 +176,13 @@ def test_filtered_index_stream_equals_batch(spark, staged, scratch):
                 posts.high_follower_index(spark, scale_dir("odd")))
 
 
+def test_country_table_stream_applies_deletes(spark, staged, scratch):
+    run(SJ.latest_table_job(spark, staged, scratch, "country_changes", ["countrycode"], "countryname",
+                            order=("timestamp", "offset"), files_per_batch=1))
+    current = SJ.read_latest_table(spark, f"{scratch}/country_changes_latest/changelog", ["countrycode"], "countryname")
+    assert same(current, profiles.country_table(spark, scale_dir("odd")))
+
+
 def test_stream_source_returns_the_whole_topic(spark):
     got = SJ.stream_source(spark, scale_dir("sf0.001"))
     want = spark.read.parquet(f"{scale_dir('sf0.001')}/post_feed.parquet")
