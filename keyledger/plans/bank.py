@@ -132,10 +132,11 @@ BALANCE_ZERO = {"customerName": None, "count": 0, "balance": 0, "transactionTime
 
 
 def _latest(a, b):
-    if a is None or pd.isna(a):
-        return b
-    if b is None or pd.isna(b):
-        return a
+    """The later of two instants given as datetime, numpy or pandas values; missing ones ignored."""
+    a = None if a is None or pd.isna(a) else pd.Timestamp(a)
+    b = None if b is None or pd.isna(b) else pd.Timestamp(b)
+    if a is None or b is None:
+        return b if a is None else a
     return max(a, b)
 
 

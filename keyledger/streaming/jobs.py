@@ -364,6 +364,35 @@ def read_latest_table(spark: SparkSession, changelog_path: str, keys: list[str],
     return current.where(F.col(value).isNotNull()).select(*keys, value)
 
 
+def fold_job(spark: SparkSession, records: DataFrame, out_root: str, keys: list[str], acc_schema: str,
+             zero: dict, fold, name: str = "fold",
+             order: tuple[str, ...] = ("timestamp", "partition", "offset")) -> list[DataStreamWriter]:
+    """A caller's ordered fold over a stream: per key, the accumulator after each batch, as a changelog.
+
+    ``fold(acc, rows)`` gets a key's new records of a batch as numpy columns in
+    ``order``; the accumulator lives in the query's state, so a restart
+    continues from it.  Records are applied in arrival order across batches.
+    """
+    acc_fields = [f.strip().split(" ")[0] for f in acc_schema.split(",")]
+    data_cols = [c for c in records.columns if c not in keys]
+    key_types = ", ".join(f"{k} {records.schema[k].dataType.simpleString()}" for k in keys)
+    output = f"{key_types}, {acc_schema}"
+    folded = records.groupBy(*keys).applyInPandasWithState(
+        S.fold_state(fold, zero, acc_fields, list(order), data_cols, keys), output, acc_schema, "update",
+        GroupStateTimeout.NoTimeout)
+    return [batch_writer(folded, name, out_root, changelog_writer(_out(out_root, name, "changelog")))]
+
+
+def balance_fold_job(spark: SparkSession, source_root: str, out_root: str, name: str = "balance_fold",
+                     files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """The balance state as a streaming fold of the accepted transactions (the caller-fold form)."""
+    src = read_stream(spark, source_root, bank.TABLE, max_files_per_trigger=files_per_batch)
+    accepted = bank.classify_transactions(src).where(F.col("reason").isNull()).select(
+        "customerId", "customerName", "amount", "transactionTimestamp", "timestamp", "partition", "offset")
+    return fold_job(spark, accepted, out_root, ["customerId"], bank.BALANCE_ACCUMULATOR, bank.BALANCE_ZERO,
+                    bank.fold_balance, name=name)
+
+
 # Drivers ---------------------------------------------------------------------------------------
 
 def register_driver_stream(spark: SparkSession, source_root: str, view: str = "driver_locations") -> DataFrame:
