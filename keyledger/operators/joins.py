@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and about ``max_bytes``, else unchanged.
+
+    One small job measures the side: it stops reading after ``max_rows + 1``
+    rows and sums the text length of each row's values, an estimate of the
+    bytes every executor would receive.
+    """
+    width = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    measured = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
+                                          F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    if measured["rows"] <= max_rows and measured["bytes"] <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -105,6 +105,9 @@ def test_broadcast_only_under_the_row_limit(spark):
     joined_big = spark.range(100).join(broadcast_if_small(big, 20), "id")
     assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
     assert joined_small.count() == 10 and joined_big.count() == 50
+    wide = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("pad"))
+    assert broadcast_if_small(wide, 20, max_bytes=5000) is wide
+    assert broadcast_if_small(wide, 20, max_bytes=50000) is not wide
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
