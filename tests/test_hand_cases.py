@@ -224,3 +224,21 @@ def test_bulk_target_rules_and_outcomes(spark):
     out = {r["offset"]: (r["status"], r["version"]) for r in bulk.request_outcomes(df).collect()}
     assert out[0] == ("created", 1) and out[1] == ("updated", 2)
     assert all(out[i][0] == "failed" for i in range(2, 11))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    values = [_tx("c1", "Ann", 10, "2020-11-01 01:30:00 EDT"), _tx("c1", "Ann", 5, "2020-03-08 02:30:00 CET")]
+    df = records(spark, values)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            state = bank.balances(bank.accepted_transactions(df))
+            row = bank.balance_records(state).first()
+            micros = state.select(F.unix_micros("transactionTimestamp")).first()[0]
+            seen.append((row["value"], micros))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(set(seen)) == 1
+    assert json.loads(seen[0][0])["transactionTimestamp"] == "2020-11-01 05:30:00 UTC"
