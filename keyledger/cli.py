@@ -1,10 +1,13 @@
 """Run one job from the command line and write its result.
 
     python -m keyledger.cli <job> <root> <output> [--format parquet|json|csv] [--mode errorifexists|overwrite]
+    python -m keyledger.cli --stream [--once] <job> <root> <state_and_output_root>
     python -m keyledger.cli --list
 
 ``root`` is the folder holding the topic tables (``<table>.parquet``);
-``output`` receives the job's result.  Under ``spark-submit`` the session
+``output`` receives the job's result.  With ``--stream`` the job's named
+continuous queries are started over ``root`` and keep their checkpoints and
+outputs below the last argument; ``--once`` processes what is there and stops.  Under ``spark-submit`` the session
 comes from the submit settings; run directly, a local session is created.
 """
 
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import bank, bulk, colors, customers, drivers, posts, profiles, topics, words
 from keyledger.streaming import jobs as stream_jobs
+from keyledger.streaming.runner import drain, start
 
 MODULES = (bank, words, colors, posts, profiles, drivers, customers, bulk, topics, stream_jobs)
 
@@ -35,6 +39,35 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+def streaming_jobs() -> dict[str, Callable]:
+    """Every ``<name>_job(spark, source_root, out_root)`` builder of the streaming module, by name.
+
+    Builders that need further arguments (such as ``latest_table_job``) are
+    called from Python instead.
+    """
+    found = {}
+    for name, fn in vars(stream_jobs).items():
+        if not name.endswith("_job") or not inspect.isfunction(fn) or fn.__module__ != stream_jobs.__name__:
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[3:])
+        if [p.name for p in params[:3]] == ["spark", "source_root", "out_root"] and rest_defaulted:
+            found[name[: -len("_job")]] = fn
+    return found
+
+
+def run_stream(spark: SparkSession, job: str, root: str, out_root: str, once: bool) -> None:
+    """Start the job's named queries; with ``once``, process what is available and return."""
+    writers = streaming_jobs()[job](spark, root, out_root)
+    if once:
+        for writer in writers:
+            drain(writer)
+        return
+    for writer in writers:
+        start(writer)
+    spark.streams.awaitAnyTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="keyledger", description="Run a keyledger job and write its result.")
     parser.add_argument("job", nargs="?")
@@ -43,13 +76,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--stream", action="store_true", help="run the job's continuous queries")
+    parser.add_argument("--once", action="store_true", help="with --stream: process what is available, then stop")
     args = parser.parse_args(argv)
-    jobs = available_jobs()
+    jobs = streaming_jobs() if args.stream else available_jobs()
     if args.list:
         print("\n".join(sorted(jobs)))
         return 0
     if not (args.job and args.root and args.output):
         parser.error("job, root and output are required")
+    if args.stream:
+        if args.job not in jobs:
+            parser.error(f"unknown streaming job {args.job!r}; use --stream --list")
+        spark = SparkSession.builder.appName(f"keyledger-{args.job}").getOrCreate()
+        run_stream(spark, args.job, args.root, args.output, args.once)
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"keyledger-{args.job}").getOrCreate()

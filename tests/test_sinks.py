@@ -94,3 +94,13 @@ def test_command_line_runs_a_job(spark, scratch):
     assert cli.main(["word_count", scale_dir("odd"), f"{scratch}/wc"]) == 0
     from keyledger.plans import words
     assert same(spark.read.parquet(f"{scratch}/wc"), words.word_count(spark, scale_dir("odd")))
+
+
+def test_command_line_runs_a_named_continuous_query(spark, scratch):
+    from keyledger import cli
+    from keyledger.plans import words
+
+    assert "word_count" in cli.streaming_jobs() and "bank_balance" in cli.streaming_jobs()
+    assert cli.main(["--stream", "--once", "word_count", scale_dir("odd"), scratch]) == 0
+    current = SJ.current_from_changelog(spark, f"{scratch}/word_count/changelog", ["word"]).select("word", "count")
+    assert same(current, words.word_count(spark, scale_dir("odd")))
