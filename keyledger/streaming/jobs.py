@@ -10,6 +10,8 @@ are reused unchanged wherever Spark can run them on a stream.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +35,16 @@ def _out(out_root: str, name: str, part: str) -> str:
     return f"{out_root.rstrip('/')}/{name}/{part}"
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder an intermediate topic lives in, so its reader can start before its writer."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    except AttributeError:
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+
+
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All changelog batches written by ``changelog_writer``, with their ``batch_id``."""
     return spark.read.parquet(path)
@@ -177,6 +189,14 @@ def favorite_color_count_job(spark: SparkSession, out_root: str, name: str = "fa
                          changelog_writer(_out(out_root, name, "color_counts")))]
 
 
+def favorite_color_job(spark: SparkSession, source_root: str, out_root: str, name: str = "favorite_color",
+                       files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Both stages of the colour pipeline: clean votes to their topic, then counts from that topic."""
+    _ensure_folder(spark, _out(out_root, name, "clean_votes"))
+    return [*favorite_color_clean_job(spark, source_root, out_root, name, files_per_batch),
+            *favorite_color_count_job(spark, out_root, name, files_per_batch)]
+
+
 # Posts -----------------------------------------------------------------------------------------
 
 def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name: str = "index_posts",
@@ -247,6 +267,15 @@ def high_follower_job(spark: SparkSession, topic_path: str, out_root: str, name:
     ]
 
 
+def tracked_high_follower_job(spark: SparkSession, source_root: str, out_root: str,
+                              files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Both stages of the post chain: tracked-term ingest to its topic, then the follower filter on it."""
+    topic = _out(out_root, "tracked_ingest", "topic")
+    _ensure_folder(spark, topic)
+    return [*tracked_ingest_job(spark, source_root, out_root, files_per_batch=files_per_batch),
+            *high_follower_job(spark, topic, out_root, files_per_batch=files_per_batch)]
+
+
 # Profiles --------------------------------------------------------------------------------------
 
 def profile_descriptions_job(spark: SparkSession, source_root: str, out_root: str,

@@ -193,6 +193,22 @@ def test_streaming_fold_keeps_the_accumulator_across_batches(spark, staged, scra
     assert SJ.read_changelog(spark, f"{scratch}/balance_fold/changelog").select("batch_id").distinct().count() == 3
 
 
+def test_two_stage_jobs_run_as_concurrent_queries(spark, staged, scratch):
+    from keyledger.streaming.runner import start
+
+    queries = [start(w, "1 second") for w in SJ.favorite_color_job(spark, staged, scratch, files_per_batch=1)]
+    try:
+        for _ in range(3):
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    current = SJ.current_from_changelog(spark, f"{scratch}/favorite_color/color_counts", ["color"]).select(
+        "color", "count")
+    assert same(current, colors.favorite_color_counts(spark, scale_dir("odd")))
+
+
 def test_stream_source_returns_the_whole_topic(spark):
     got = SJ.stream_source(spark, scale_dir("sf0.001"))
     want = spark.read.parquet(f"{scale_dir('sf0.001')}/post_feed.parquet")
