@@ -61,13 +61,24 @@ FIRST_SEEN_OUTPUT = "key string, first_partition int, first_offset long, first_t
 
 
 def first_seen_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a key once, with its earliest record of the first batch that has it; never retract."""
+    """Emit a key once, with its earliest record of the first batch that has it; never retract.
+
+    Only the earliest row of each incoming frame is kept, so a hot key's batch
+    is never gathered in one place.
+    """
     if state.exists:
         for _ in frames:
             pass
         yield pd.DataFrame(columns=["key", "first_partition", "first_offset", "first_timestamp"])
         return
-    first = _gather(frames).iloc[0]
+    first, first_order = None, None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        row = pdf.sort_values(ORDER, kind="stable").iloc[0]
+        order = tuple(int(row[c]) for c in ORDER)
+        if first_order is None or order < first_order:
+            first, first_order = row, order
     state.update((True,))
     yield pd.DataFrame([{"key": key[0], "first_partition": first["partition"], "first_offset": first["offset"],
                          "first_timestamp": first["timestamp"]}])
