@@ -1,11 +1,11 @@
 """Run one job from the command line and write its result.
 
-    python -m keyledger.cli <job> <root> <output> [--format parquet|json|csv] [--mode errorifexists|overwrite]
+    python -m keyledger.cli <job> <root> <output> [--format parquet|json|csv]
     python -m keyledger.cli --stream [--once] <job> <root> <state_and_output_root>
     python -m keyledger.cli --list
 
 ``root`` is the folder holding the topic tables (``<table>.parquet``);
-``output`` receives the job's result.  With ``--stream`` the job's named
+``output`` receives the job's result and must not exist yet.  With ``--stream`` the job's named
 continuous queries are started over ``root`` and keep their checkpoints and
 outputs below the last argument; ``--once`` processes what is there and stops.  Under ``spark-submit`` the session
 comes from the submit settings; run directly, a local session is created.
@@ -74,7 +74,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--stream", action="store_true", help="run the job's continuous queries")
     parser.add_argument("--once", action="store_true", help="with --stream: process what is available, then stop")
@@ -94,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"keyledger-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.root).write.mode(args.mode).format(args.format).save(args.output)
+    jobs[args.job](spark, args.root).write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 
 

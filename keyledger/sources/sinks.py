@@ -1,13 +1,15 @@
 """Sinks: append to a topic, batch changelogs, upserts by id, console lines.
 
 Writes are idempotent per batch: a changelog batch goes to its own
-``batch_id=N`` folder in overwrite mode, and an upsert writes a new version of
-the store.  A retried batch therefore replaces its earlier attempt instead of
-adding to it.
+``batch_id=N`` folder, written once (a replay finds the completed folder and
+keeps it), and an upsert writes a new version of the store.  A retried batch
+therefore never adds to its earlier attempt, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,43 @@ def write_keyed_topic(records: DataFrame, path: str, partitions: int, key: str =
      .write.mode(mode).partitionBy("key_partition").parquet(path))
 
 
+def _listing(spark, path: str) -> list[str] | None:
+    """Names in folder ``path`` on the cluster's file system, or None when it does not exist."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return None
+        return [status.getPath().getName() for status in fs.listStatus(hpath)]
+    except AttributeError:
+        local = path.removeprefix("file:")
+        return sorted(os.listdir(local)) if os.path.isdir(local) else None
+
+
+def write_batch_once(batch: DataFrame, path: str) -> bool:
+    """Write one micro-batch's output to its own folder, once; returns whether it wrote.
+
+    A replayed batch recomputes the same rows, so a folder that already holds
+    a completed write (its ``_SUCCESS`` marker) is kept as it is.  A folder
+    left empty by a failed attempt is written into; one holding data files
+    without the marker is reported, since nothing here deletes files.
+    """
+    names = _listing(batch.sparkSession, path)
+    if names is None:
+        batch.write.mode("errorifexists").parquet(path)
+        return True
+    if "_SUCCESS" in names:
+        return False
+    if any(not n.startswith(("_", ".")) for n in names):
+        raise RuntimeError(f"{path} holds files of an incomplete earlier write; inspect it before replaying")
+    batch.write.mode("append").parquet(path)
+    return True
+
+
 def write_changelog_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of changed rows to ``path/batch_id=N``, replacing a retried attempt."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch of changed rows to ``path/batch_id=N``, once per batch id."""
+    write_batch_once(batch, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def changelog_writer(path: str):
@@ -54,7 +90,8 @@ def changelog_writer(path: str):
 
     The batch is written in a single action, so the stateful plan that
     produced it runs once per batch; a batch with no changed rows leaves an
-    empty folder, which readers of the changelog skip.
+    empty folder, which readers of the changelog skip.  A replayed batch id
+    finds its completed folder and writes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_changelog_batch(batch, batch_id, path)

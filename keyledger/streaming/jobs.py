@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyledger.operators.latest import latest_by_key
 from keyledger.plans import bank, colors, drivers, posts, profiles, words
 from keyledger.session import run_dir
-from keyledger.sources.sinks import changelog_writer
+from keyledger.sources.sinks import changelog_writer, write_batch_once
 from keyledger.sources.topics import read_stream, read_table
 from keyledger.streaming import state as S
 from keyledger.sources.sinks import format_log_line
@@ -72,16 +72,16 @@ def line_ingest_job(spark: SparkSession, source_root: str, out_root: str, name:
     """Append raw lines as keyless records to the named topic, in line order.
 
     Each micro-batch is written sorted by source position into its own
-    ``batch_id=N`` folder, so batches follow each other in order and a
-    replayed batch replaces its earlier attempt.
+    ``batch_id=N`` folder, once, so batches follow each other in order and a
+    replayed batch adds nothing.
     """
     lines = read_stream(spark, source_root, words.TABLE, max_files_per_trigger=files_per_batch)
     records = words.raw_line_records(lines)
     topic = _out(out_root, name, "topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-         .write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}"))
+        ordered = batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+        write_batch_once(ordered, f"{topic}/batch_id={batch_id}")
 
     return [batch_writer(records, name, out_root, write, output_mode="append")]
 
@@ -130,7 +130,7 @@ def _balance_batch(path: str, topic: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id)
         written = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
-        bank.balance_records(written).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+        write_batch_once(bank.balance_records(written), f"{topic}/batch_id={batch_id}")
     return write
 
 
@@ -205,8 +205,9 @@ def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name:
     """Upsert post documents by id, one index version folder per batch, rejects to a dead-letter table.
 
     The read position is saved only after the batch's writes succeed; a failed
-    write fails the batch, which is replayed on restart and overwrites its own
-    folders.  An empty batch writes nothing.  ``prepare`` transforms the
+    write fails the batch, which is replayed on restart; folders an earlier
+    attempt completed are kept, so nothing is written twice.  An empty batch
+    writes nothing.  ``prepare`` transforms the
     records first (for example the follower filter).
     """
     records = read_stream(spark, source_root, source, max_files_per_trigger=files_per_batch)
@@ -222,8 +223,8 @@ def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name:
             with_id = posts.with_document_id(batch)
             docs = latest_by_key(with_id.where(F.col("id").isNotNull()), ["id"],
                                  ["value", "timestamp", "partition", "offset"])
-            docs.write.mode("overwrite").parquet(f"{index_path}/batch_id={batch_id}")
-            posts.index_rejects(batch).write.mode("overwrite").parquet(f"{dead_path}/batch_id={batch_id}")
+            write_batch_once(docs, f"{index_path}/batch_id={batch_id}")
+            write_batch_once(posts.index_rejects(batch), f"{dead_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -339,8 +340,8 @@ def profiles_asof_job(spark: SparkSession, source_root: str, out_root: str,
     change at or before its time can still arrive, so its name is final and
     later changes never revise it.  Unsettled profiles wait in a pending table
     (one folder per batch, read back by the next batch), a distributed buffer
-    that no single key or task has to hold.  Every batch replaces its own
-    output and pending folders, so a replayed batch writes the same rows.
+    that no single key or task has to hold.  Each batch writes its output and
+    pending folders once; a replay keeps what an earlier attempt completed.
     """
     prof = read_stream(spark, source_root, profiles.PROFILES, max_files_per_trigger=files_per_batch)
     topic, pending = _out(out_root, name, "topic"), _out(out_root, name, "pending")
@@ -359,8 +360,8 @@ def profiles_asof_job(spark: SparkSession, source_root: str, out_root: str,
             if newest is not None:
                 settled = settled | (F.unix_micros("timestamp") <= F.lit(newest - lateness_us))
             enriched = profiles.with_country_asof(rows.where(settled), changes)
-            enriched.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
-            rows.where(~settled).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+            write_batch_once(enriched, f"{topic}/batch_id={batch_id}")
+            write_batch_once(rows.where(~settled), f"{pending}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
