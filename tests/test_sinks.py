@@ -104,3 +104,23 @@ def test_command_line_runs_a_named_continuous_query(spark, scratch):
     assert cli.main(["--stream", "--once", "word_count", scale_dir("odd"), scratch]) == 0
     current = SJ.current_from_changelog(spark, f"{scratch}/word_count/changelog", ["word"]).select("word", "count")
     assert same(current, words.word_count(spark, scale_dir("odd")))
+
+
+def test_batch_folders_are_written_once_and_never_deleted(spark, scratch):
+    import pytest
+
+    from keyledger.sources.sinks import write_batch_once
+
+    df = spark.range(5)
+    assert write_batch_once(df, f"{scratch}/b0") is True
+    assert write_batch_once(spark.range(50), f"{scratch}/b0") is False
+    assert spark.read.parquet(f"{scratch}/b0").count() == 5
+    os.makedirs(f"{scratch}/b1")
+    assert write_batch_once(df, f"{scratch}/b1") is True
+    assert spark.read.parquet(f"{scratch}/b1").count() == 5
+    os.makedirs(f"{scratch}/b2")
+    with open(f"{scratch}/b2/part-00000.parquet", "wb") as handle:
+        handle.write(b"partial")
+    with pytest.raises(RuntimeError):
+        write_batch_once(df, f"{scratch}/b2")
+    assert os.path.exists(f"{scratch}/b2/part-00000.parquet")
