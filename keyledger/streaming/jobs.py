@@ -24,7 +24,7 @@ from keyledger.sources.sinks import changelog_writer, write_batch_once
 from keyledger.sources.topics import read_stream, read_table
 from keyledger.streaming import state as S
 from keyledger.sources.sinks import format_log_line
-from keyledger.streaming.runner import append_writer, batch_writer, console_writer, drain
+from keyledger.streaming.runner import append_writer, batch_writer, console_writer, drain, drain_all
 
 CLEAN_VOTES_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, user STRING, color STRING"
 RECORD_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -447,8 +447,7 @@ def stream_source(spark: SparkSession, root: str) -> DataFrame:
 def balance_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the balance query over the topic and return the per-batch changelog of customer states."""
     out = run_dir(spark, "balance_changelog_stream")
-    for writer in bank_balance_job(spark, root, out):
-        drain(writer)
+    drain_all(bank_balance_job(spark, root, out))
     return read_changelog(spark, _out(out, "bank_balance", "changelog")).select(
         "batch_id", "customerId", "customerName", "count", "balance", "transactionTimestamp")
 

@@ -50,6 +50,20 @@ def drain(writer: DataStreamWriter, timeout_seconds: float | None = None) -> Str
     return query
 
 
+def drain_all(writers: list[DataStreamWriter], timeout_seconds: float | None = None) -> list[StreamingQuery]:
+    """Run independent queries over everything available now, side by side, then stop them.
+
+    Queries that read another query's output must be drained after it instead.
+    """
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    for query in queries:
+        query.awaitTermination(timeout_seconds)
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+    return queries
+
+
 def start(writer: DataStreamWriter, interval: str = "10 seconds") -> StreamingQuery:
     """Start a continuous query that processes new records every ``interval``."""
     return writer.trigger(processingTime=interval).start()
