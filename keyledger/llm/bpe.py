@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 200_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_WORDS = 150_000
+CHARS_AT_ONCE = 1_000_000
 SHORT = 48
 NEVER = 1 << 40
 
@@ -69,13 +69,18 @@ class Vocabulary:
         pairs = np.array([a << 32 | b for a, b in self.joined], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.pair_ranks = pairs[order], order.astype(np.int64)
+        self.ids = ids
+        self.cache: dict[str, bytes] = {}
 
-        self.matcher = ahocorasick.Automaton()
-        for token, i in ids.items():
+    @cached_property
+    def matcher(self) -> ahocorasick.Automaton:
+        """Finds the longest token at each place; only encoding needs it."""
+        matcher = ahocorasick.Automaton()
+        for token, i in self.ids.items():
             if token not in self.special:
-                self.matcher.add_word(token, i)
-        self.matcher.make_automaton()
-        self.cache: dict[str, bytes] = {}
+                matcher.add_word(token, i)
+        matcher.make_automaton()
+        return matcher
 
     def compatible(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether merging would keep each two neighbours apart.
