@@ -11,22 +11,23 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.llm.texts import pieces
+
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_WORDS = 150_000
-CHARS_AT_ONCE = 1_000_000
+AT_ONCE = 1 << 20  # bytes
 SHORT = 48
 NEVER = 1 << 40
 
@@ -223,19 +224,11 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 def encoded(text: Column, shared: Broadcast) -> Column:
     """The packed token ids of a text column, as binary; a null text has none."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         own = vocabulary(shared.value)
-        for texts in batches:
-            texts = texts.fillna("").tolist()
-            out: list[bytes] = []
-            while len(out) < len(texts):
-                end, chars = len(out), 0
-                while end < len(texts) and chars < CHARS_AT_ONCE:
-                    chars += len(texts[end])
-                    end += 1
-                out += own.encode(texts[len(out):end])
-            yield pd.Series(out, dtype=object)
+        parts = [pa.array(own.encode(part.fill_null("").to_pylist()), pa.binary()) for part in pieces(texts, AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return encode(text)
 
@@ -243,10 +236,10 @@ def encoded(text: Column, shared: Broadcast) -> Column:
 def decoded(ids: Column, shared: Broadcast) -> Column:
     """The text of a column of packed token ids; null has the empty text."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(packed: pa.Array) -> pa.Array:
         own = vocabulary(shared.value)
-        for packed in batches:
-            yield pd.Series([own.decode(p or b"") for p in packed], dtype=object)
+        parts = [pa.array([own.decode(p or b"") for p in part.to_pylist()], pa.string()) for part in pieces(packed, AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)

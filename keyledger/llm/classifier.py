@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.tables import sample_by_hash
-from keyledger.llm.texts import SPACE, bytes_of, slices, word_bounds, word_hashes
+from keyledger.llm.texts import SPACE, bytes_of, pieces, slices, word_bounds, word_hashes
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -112,11 +112,11 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         odds = [np.zeros(0)]
-        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-            total, n = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for buckets, first in features(*bytes_of(batch.column("text"))):
+        for part in pieces(texts):
+            total, n = np.zeros(len(part)), np.zeros(len(part))
+            for buckets, first in features(*bytes_of(part)):
                 weights = model.weights[buckets].astype(np.float64)
-                total += np.bincount(np.repeat(np.arange(batch.num_rows), np.diff(first)), weights, batch.num_rows)
+                total += np.bincount(np.repeat(np.arange(len(part)), np.diff(first)), weights, len(part))
                 n += np.diff(first)
             odds.append(total / np.maximum(n, 1) + model.constant)
         return pa.array(1 / (1 + np.exp(-np.concatenate(odds))))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.tables import fresh_dir
-from keyledger.llm.texts import LOWER, bytes_of, slices, word_bounds, word_hashes
+from keyledger.llm.texts import LOWER, bytes_of, pieces, slices, word_bounds, word_hashes
 
 END = np.uint64(0x5EED_0F_7E87_E4D1)
 HALF = np.uint64(32)
@@ -291,7 +291,7 @@ def likelihood(text: Column, model: WordPairModel) -> Column:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(b.column("text")) for b in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        parts = [model.score(part) for part in pieces(texts)]
         names = ["n_tokens", "n_known", "base_score", "score"]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([p[c].to_numpy() for p in parts]) if parts else []) for c in names], names)

@@ -23,16 +23,23 @@ _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that its powers never vanish
 
 
+def pieces(column: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
+    """Consecutive values of a text or binary column of about ``limit`` bytes each, one value at least."""
+    if len(column):
+        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes.astype(np.int64)) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(column)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield column.slice(a, b - a)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of the batches whose ``column`` holds about ``limit`` bytes, one row at least."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            yield batch.slice(a, b - a)
+        at = 0
+        for piece in pieces(batch.column(column), limit):
+            yield batch.slice(at, len(piece))
+            at += len(piece)
 
 
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
