@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -225,10 +226,11 @@ def encoded(text: Column, shared: Broadcast) -> Column:
     """The packed token ids of a text column, as binary; a null text has none."""
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary(shared.value)
-        parts = [pa.array(own.encode(part.fill_null("").to_pylist()), pa.binary()) for part in pieces(texts, AT_ONCE)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        for texts in batches:
+            parts = (pa.array(own.encode(p.fill_null("").to_pylist()), pa.binary()) for p in pieces(texts, AT_ONCE))
+            yield pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return encode(text)
 
@@ -237,9 +239,10 @@ def decoded(ids: Column, shared: Broadcast) -> Column:
     """The text of a column of packed token ids; null has the empty text."""
 
     @F.arrow_udf("string")
-    def decode(packed: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = vocabulary(shared.value)
-        parts = [pa.array([own.decode(p or b"") for p in part.to_pylist()], pa.string()) for part in pieces(packed, AT_ONCE)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        for packed in batches:
+            parts = (pa.array([own.decode(i or b"") for i in p.to_pylist()], pa.string()) for p in pieces(packed, AT_ONCE))
+            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return decode(ids)
