@@ -152,33 +152,37 @@ class WordPairModel:
                 held[own] = found
         return out
 
-    def score(self, texts: pa.Array) -> pd.DataFrame:
-        """Per text: n_tokens, n_known, base_score and score."""
-        tokens, first = tokens_of(texts)
+    def seen(self, tokens: np.ndarray) -> np.ndarray:
+        """How often the training texts have each token."""
         words, which = np.unique(tokens, return_inverse=True)
-        seen = self.counts("words", words, (words % np.uint64(self.files)).astype(np.int64))[0]
-        base = np.log10((seen + 1) / (self.tokens + self.words + 1))
+        return self.counts("words", words, (words % np.uint64(self.files)).astype(np.int64))[0][which]
 
-        short, of_word = np.unique(words >> HALF, return_inverse=True)
+    def chances(self, tokens: np.ndarray) -> np.ndarray:
+        """The probability of each token after the one before it; the first follows an end."""
+        short = np.unique(np.append(tokens, END) >> HALF)
         total, once, twice, more, led = self.counts("context", short, (short % np.uint64(self.files)).astype(np.int64), 5)
+        ones, twos, _, _, every = self.word_kinds
         lose = discounts(self.word_kinds[:4])
-        left = (lose[1] * self.word_kinds[0] + lose[2] * self.word_kinds[1]
-                + lose[3] * (self.word_kinds[4] - self.word_kinds[0] - self.word_kinds[1])) / max(self.pairs, 1)
-        alone = (led - lose[np.minimum(led, 3)]) / max(self.pairs, 1) + (left if self.pairs else 1.0) / (self.words + 1)
+        left = (lose[1] * ones + lose[2] * twos + lose[3] * (every - ones - twos)) / self.pairs if self.pairs else 1.0
+        alone = (led - lose[np.minimum(led, 3)]) / max(self.pairs, 1) + left / (self.words + 1)
         lose = discounts(self.pair_kinds)
         spare = np.where(total > 0, (lose[1] * once + lose[2] * twice + lose[3] * more) / np.maximum(total, 1), 1.0)
 
-        pairs, of_pair = np.unique(pairs_of(tokens), return_inverse=True)
+        pairs, which = np.unique(pairs_of(tokens), return_inverse=True)
         count = self.counts("pairs", pairs, file_of(pairs, self.files, self.frequent))[0]
-        before = np.searchsorted(short, pairs >> HALF)  # every context but END is a token of the same slice
-        before = np.minimum(before, len(short) - 1)
+        before = np.searchsorted(short, pairs >> HALF)
         own = np.searchsorted(short, pairs & np.uint64(0xFFFFFFFF))
-        chance = (count - lose[np.minimum(count, 3)]) / np.maximum(total[before], 1) + spare[before] * alone[own]
+        return ((count - lose[np.minimum(count, 3)]) / np.maximum(total[before], 1) + spare[before] * alone[own])[which]
+
+    def score(self, texts: pa.Array) -> pd.DataFrame:
+        """Per text: n_tokens, n_known, base_score and score."""
+        tokens, first = tokens_of(texts)
+        seen = self.seen(tokens)
         return pd.DataFrame({
             "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat((seen > 0)[which].astype(np.int64), first[:-1]),
-            "base_score": np.add.reduceat(base[which], first[:-1]),
-            "score": np.add.reduceat(np.log10(chance)[of_pair], first[:-1]),
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64), first[:-1]),
+            "base_score": np.add.reduceat(np.log10((seen + 1) / (self.tokens + self.words + 1)), first[:-1]),
+            "score": np.add.reduceat(np.log10(self.chances(tokens)), first[:-1]),
         })
 
 
