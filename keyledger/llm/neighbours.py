@@ -21,7 +21,8 @@ from keyledger.llm.tables import sample_by_hash, stored
 
 BRANCHES = 8
 LEAF_ROWS = 512
-CHUNK_ROWS = 4096
+SHARD_ROWS = 8192
+QUERIES_AT_ONCE = 256
 
 
 class MeansTree:
@@ -84,25 +85,36 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def best_of(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """Rows (query_id, vec_id, score, leaf): each query's ``k`` best among ``rows``, ties to the smaller id.
 
-    A matrix product finds the candidates; each gets its score from a sum in
-    fixed order, so that equal vectors always tie.
+    ``queries`` may name the ``leaves`` that each one visits.  Of equal vectors
+    only the first ``k + 1`` ids can be among the best, so the others are left
+    out at once.  A matrix product finds the candidates; each gets its score from
+    a sum in fixed order, so that equal vectors always tie.
     """
-    out = []
+    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "leaf": []}).astype(
+        {"query_id": int, "vec_id": int, "leaf": int})]
     if len(rows) and len(queries):
-        vectors, ids, leaf = np.stack(rows["vector"]), rows["id"].to_numpy(), rows["leaf"].to_numpy()
-        asked, names = np.stack(queries["vector"]), queries["id"].to_numpy()
-        for at in range(0, len(asked), 512):
-            rough = asked[at:at + 512] @ vectors.T
-            least = np.partition(rough, -min(k + 1, len(ids)), 1)[:, -min(k + 1, len(ids))]
-            slack = 1e-9 * (1 + np.abs(rough).max())
-            for i, name in enumerate(names[at:at + 512]):
-                near = np.flatnonzero((rough[i] >= least[i] - slack) & (ids != name))
-                score = (vectors[near] * asked[at + i]).sum(1)
-                order = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": name, "vec_id": ids[near[order]], "score": score[order],
-                                         "leaf": leaf[near[order]]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "leaf": []}).astype(
-        {"query_id": int, "vec_id": int, "leaf": int})
+        rows = rows.sort_values("id", ignore_index=True)
+        vectors = np.stack(rows["vector"])
+        kind = pd.Series(np.unique(vectors, axis=0, return_inverse=True)[1].ravel())
+        first = (kind.groupby(kind).cumcount() <= k).to_numpy()
+        vectors, ids, leaf = vectors[first], rows["id"].to_numpy()[first], rows["leaf"].to_numpy()[first]
+        held, of_leaf = np.unique(leaf, return_inverse=True)
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            block = queries.iloc[at:at + QUERIES_AT_ONCE]
+            asked, names = np.stack(block["vector"]), block["id"].to_numpy()
+            open_to = ids != names[:, None]
+            if "leaves" in block:
+                open_to &= np.stack([np.isin(held, own) for own in block["leaves"]])[:, of_leaf]
+            rough = np.where(open_to, asked @ vectors.T, -np.inf)
+            slack = 1e-9 * (1 + np.abs(rough, where=open_to, out=np.zeros_like(rough)).max())
+            least = np.partition(rough, -min(k, len(ids)), 1)[:, -min(k, len(ids))]
+            query, row = np.nonzero(open_to & (rough >= least[:, None] - slack))
+            score = (vectors[row] * asked[query]).sum(1)
+            order = np.lexsort((ids[row], -score, query))
+            place = np.arange(len(order)) - np.searchsorted(query, query[order])
+            query, row, score = (x[order[place < k]] for x in (query, row, score))
+            found.append(pd.DataFrame({"query_id": names[query], "vec_id": ids[row], "score": score, "leaf": leaf[row]}))
+    return pd.concat(found)
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
@@ -139,8 +151,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     Vectors that are null, zero or hold a null or non-finite component take no
     part.  The tree is fitted on about ``sample_rows`` vectors and its visits are
     calibrated for ``recall`` with about ``calibration_rows`` of the queries.
-    Leaves are searched in chunks, so one with very many vectors is spread over
-    tasks.
+    Each task searches a shard of some thousand vectors.
     """
     vectors, queries = stored(usable(vectors), "vectors"), stored(usable(queries), "vector-queries")
     size = vectors.count()
@@ -156,15 +167,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     filed = stored(vectors.mapInPandas(filed_in, "id long, vector array<double>, leaf long"), "filed-vectors")
     most = calibrated_visits(tree, filed, sample_by_hash(queries, "id", calibration_rows), k, recall)
 
+    # neighbouring leaves share a shard, and a leaf with very many vectors is spread over several
+    sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
+    rows_of = np.array([sizes.get(i, 0) for i in range(tree.leaves)], np.int64)
+    shard, parts = (np.cumsum(rows_of) - rows_of) // SHARD_ROWS, rows_of // SHARD_ROWS + 1
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            leaf = batch["leaf"].to_numpy()
+            yield batch.assign(shard=shard[leaf] + batch["id"].to_numpy() % parts[leaf])
+
     def walked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaf=[tree.visits(v, most) for v in batch["vector"]]).explode("leaf")
-
-    chunks = filed.groupBy("leaf").agg(F.ceil(F.count("id") / CHUNK_ROWS).alias("chunks"))
-    chunks = stored(chunks, "leaf-chunks")
-    rows = filed.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
-    visits = queries.mapInPandas(walked, "id long, vector array<double>, leaf long").join(chunks, "leaf").select(
-        "id", "vector", "leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
-    found = visits.groupBy("leaf", "chunk").cogroup(rows.groupBy("leaf", "chunk")).applyInPandas(
+            rows = []
+            for name, vector in zip(batch["id"], batch["vector"]):
+                leaves = np.array(tree.visits(vector, most))
+                at = np.concatenate([np.arange(shard[i], shard[i] + parts[i]) for i in leaves])
+                of = np.repeat(leaves, parts[leaves])
+                rows += [(name, vector, of[at == s], s) for s in np.unique(at)]
+            yield pd.DataFrame(rows, columns=["id", "vector", "leaves", "shard"])
+
+    rows = filed.mapInPandas(dealt, "id long, vector array<double>, leaf long, shard long")
+    visits = queries.mapInPandas(walked, "id long, vector array<double>, leaves array<long>, shard long")
+    found = visits.groupBy("shard").cogroup(rows.groupBy("shard")).applyInPandas(
         lambda asked, own: best_of(asked, own, k), "query_id long, vec_id long, score double, leaf long")
     return ranked(found, k).select("query_id", "rank", "vec_id", "score")
