@@ -23,7 +23,7 @@ from keyledger.llm.texts import mixed
 
 ORDER = 4
 BITS = np.uint64(16)
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 300_000
 UNDETERMINED = "und"
 
 

@@ -295,7 +295,7 @@ def likelihood(text: Column, model: WordPairModel) -> Column:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(part) for part in pieces(texts)]
+        parts = [model.score(part) for part in pieces(texts, 1 << 21)]
         names = ["n_tokens", "n_known", "base_score", "score"]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([p[c].to_numpy() for p in parts]) if parts else []) for c in names], names)

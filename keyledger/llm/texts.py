@@ -23,7 +23,7 @@ _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that its powers never vanish
 
 
-def pieces(column: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
+def pieces(column: pa.Array, limit: int = 1 << 19) -> Iterator[pa.Array]:
     """Consecutive values of a text or binary column of about ``limit`` bytes each, one value at least."""
     if len(column):
         sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -33,7 +33,7 @@ def pieces(column: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
             yield column.slice(a, b - a)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of the batches whose ``column`` holds about ``limit`` bytes, one row at least."""
     for batch in batches:
         at = 0
