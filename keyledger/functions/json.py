@@ -16,8 +16,18 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(raw: Column) -> Column:
-    """Variant of valid JSON text; null for null or malformed text."""
-    return F.try_parse_json(raw)
+    """Variant of text that is one JSON value and nothing more; null for null or malformed text.
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    text is therefore parsed as the first element of an array whose second one
+    is the text's hash: anything after the value moves or breaks that element.
+    """
+    seal = F.xxhash64(raw).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), seal, F.lit('"]')))
+    # the lambda keeps the parse to one evaluation although its result is used twice
+    values = F.transform(F.array(sealed), lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "string") == seal, F.try_variant_get(a, "$[0]", "variant")))
+    return F.get(values, F.lit(0))
 
 
 def with_parsed(df: DataFrame, raw: str = "value", name: str = "__doc") -> DataFrame:
@@ -27,7 +37,10 @@ def with_parsed(df: DataFrame, raw: str = "value", name: str = "__doc") -> DataF
     through projections by inlining their expressions, which would repeat the
     parse once per use in every pushed predicate; a predicate on a
     generator's output stays above it, so the text is parsed exactly once.
+    Of a repeated field name the last value holds, for which the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is switched on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse(F.col(raw)))).alias(name))
 
 
@@ -67,8 +80,13 @@ def is_number_kind(k: Column) -> Column:
 
 
 def text_to_long(text: Column) -> Column:
-    """A numeric string as a 64-bit integer, fractions truncated toward zero."""
-    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+    """Text in the form of a JSON number as a 64-bit integer, fractions truncated toward zero.
+
+    Only numbers with an exponent go through a double.
+    """
+    whole = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), whole).when(
+        text.rlike(r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"), text.try_cast("double").try_cast("bigint"))
 
 
 def value_to_long(value: Column, accept_strings: bool = True) -> Column:
@@ -78,10 +96,9 @@ def value_to_long(value: Column, accept_strings: bool = True) -> Column:
     else, including numbers outside the 64-bit range, is null.
     """
     k = kind_of(value)
-    out = F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint")).when(
-        k.startswith("DECIMAL") | (k == "DOUBLE"),
-        F.try_variant_get(value, "$", "double").try_cast("bigint"),
-    )
+    out = (F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
+           .when(k.startswith("DECIMAL"), text_to_long(F.try_variant_get(value, "$", "string")))
+           .when(k == "DOUBLE", F.try_variant_get(value, "$", "double").try_cast("bigint")))
     if accept_strings:
         out = out.when(k == "STRING", text_to_long(F.try_variant_get(value, "$", "string")))
     return out
@@ -97,7 +114,7 @@ def value_to_strict_long(value: Column) -> Column:
     k = kind_of(value)
     text = F.try_variant_get(value, "$", "string")
     return F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint")).when(
-        (k == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")
+        (k == "STRING") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")
     )
 
 

@@ -21,7 +21,7 @@ ZONE_OFFSETS = {
     "CEST": "+02:00",
 }
 
-_ZONED = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Za-z]+)$"
+_ZONED = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Za-z]+)\z"
 
 
 def zoned_text_to_instant(text: Column, offsets: dict[str, str] | None = None) -> Column:

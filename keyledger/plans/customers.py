@@ -28,8 +28,9 @@ TABLE = "customer_feed"
 ADDRESS_TYPES = ("PO BOX", "RESIDENTIAL", "ENTERPRISE")
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range a timestamp holds.
-MILLIS_MIN, MILLIS_MAX = -62_135_596_800_000, 253_402_300_799_999
+# The epoch milliseconds that a timestamp holds: it counts microseconds in 64 bits.
+MILLIS_MAX = (2 ** 63 - 1) // 1000
+MILLIS_MIN = -MILLIS_MAX
 
 V1_COLUMNS = ["first_name", "last_name", "age", "height", "weight", "automated_email"]
 V2_COLUMNS = [*V1_COLUMNS, "customer_emails", "customer_address", "signup_ts"]
@@ -107,7 +108,8 @@ def conform_customers(records: DataFrame, nested: bool, address_backfill: Column
         typed = typed.withColumn("__address_given", F.lit(True))
         typed = typed.withColumn("__address_object", F.col("__address_object") | F.col("customer_address").isNotNull())
     if nested and signup_backfill is not None:
-        typed = typed.withColumn("signup_ts", F.coalesce(F.col("signup_ts"), signup_backfill.cast("timestamp")))
+        typed = typed.withColumn("signup_ts", F.when(F.col("__signup_given"), F.col("signup_ts"))
+                                 .otherwise(signup_backfill.cast("timestamp")))
         typed = typed.withColumn("__signup_given", F.lit(True))
 
     c = F.col

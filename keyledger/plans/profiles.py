@@ -8,11 +8,11 @@ stream, so enrichment broadcasts it after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions.text import double_text, upper_text
-from keyledger.operators.joins import asof_left_join, broadcast_if_small, left_join_table, validity_ranges
+from keyledger.operators.joins import asof_left_join, left_join_table, validity_ranges
 from keyledger.operators.latest import first_by_key, table_from_changelog
 from keyledger.sources.topics import read_table
 
@@ -61,19 +61,13 @@ def first_sightings(profiles: DataFrame) -> DataFrame:
 def once_changes(profiles: DataFrame) -> DataFrame:
     """When each code enters the seen-once table (first record) and leaves it (second record).
 
-    Only a code's first two records matter, so no running count is needed:
-    the first is one grouped minimum, and the second is the minimum over the
-    records later than the first, found by joining to the (small, size-checked)
-    table of firsts.  Both minimums aggregate partially before any shuffle.
+    Only a code's first two records matter.  Spark drops later ones before the
+    shuffle, so a frequent code sends two records from each task.
     """
-    codes = profiles.where(F.col("countrycode").isNotNull()).select(
-        "countrycode", F.struct("timestamp", "partition", "offset").alias("at"))
-    firsts = codes.groupBy("countrycode").agg(F.min("at").alias("first"))
-    later = codes.join(broadcast_if_small(firsts), "countrycode").where(F.col("at") > F.col("first"))
-    seconds = later.groupBy("countrycode").agg(F.min("at").alias("second"))
-    entries = firsts.select("countrycode", "first.partition", "first.offset", F.lit(True).alias("in_result"))
-    leaves = seconds.select("countrycode", "second.partition", "second.offset", F.lit(False).alias("in_result"))
-    return entries.unionByName(leaves)
+    order = Window.partitionBy("countrycode").orderBy("timestamp", "partition", "offset")
+    ranked = profiles.where(F.col("countrycode").isNotNull()).withColumn("__place", F.row_number().over(order))
+    return ranked.where(F.col("__place") <= 2).select(
+        "countrycode", "partition", "offset", (F.col("__place") == 1).alias("in_result"))
 
 
 def country_table_of(changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ therefore never adds to its earlier attempt, and nothing is deleted.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,37 +46,31 @@ def write_keyed_topic(records: DataFrame, path: str, partitions: int, key: str =
      .write.mode(mode).partitionBy("key_partition").parquet(path))
 
 
-def _listing(spark, path: str) -> list[str] | None:
-    """Names in folder ``path`` on the cluster's file system, or None when it does not exist."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return None
-        return [status.getPath().getName() for status in fs.listStatus(hpath)]
-    except AttributeError:
-        local = path.removeprefix("file:")
-        return sorted(os.listdir(local)) if os.path.isdir(local) else None
-
-
 def write_batch_once(batch: DataFrame, path: str) -> bool:
     """Write one micro-batch's output to its own folder, once; returns whether it wrote.
 
-    A replayed batch recomputes the same rows, so a folder that already holds
-    a completed write (its ``_SUCCESS`` marker) is kept as it is.  A folder
-    left empty by a failed attempt is written into; one holding data files
-    without the marker is reported, since nothing here deletes files.
+    Each attempt writes to a hidden folder beside ``path``, which takes its
+    place when the write is complete.  A crash at any point thus leaves either
+    the whole output or none that readers see, and a replayed batch keeps a
+    folder that an earlier attempt completed.  A folder that holds no data yet is
+    written into; one with data but no completion marker did not come from here
+    and is reported.
     """
-    names = _listing(batch.sparkSession, path)
-    if names is None:
-        batch.write.mode("errorifexists").parquet(path)
-        return True
-    if "_SUCCESS" in names:
+    context = batch.sparkSession.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+    final = hadoop_path(path)
+    files = final.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(hadoop_path(final, "_SUCCESS")):
         return False
-    if any(not n.startswith(("_", ".")) for n in names):
-        raise RuntimeError(f"{path} holds files of an incomplete earlier write; inspect it before replaying")
-    batch.write.mode("append").parquet(path)
+    if files.exists(final):
+        if any(not s.getPath().getName().startswith(("_", ".")) for s in files.listStatus(final)):
+            raise RuntimeError(f"{path} holds files of an incomplete earlier write; inspect it before replaying")
+        batch.write.mode("append").parquet(path)
+        return True
+    attempt = hadoop_path(final.getParent(), f"_attempt-{final.getName().replace('=', '-')}-{uuid.uuid4().hex}")
+    batch.write.parquet(attempt.toString())
+    if not files.rename(attempt, final):
+        raise RuntimeError(f"{attempt.toString()} could not take the place of {path}")
     return True
 
 

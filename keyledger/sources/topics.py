@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +36,9 @@ def read_records(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system (any Hadoop URI)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-    except AttributeError:
-        return os.path.isdir(path.removeprefix("file:"))
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema: StructType | None = None,

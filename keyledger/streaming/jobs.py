@@ -10,8 +10,6 @@ are reused unchanged wherever Spark can run them on a stream.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,12 +35,8 @@ def _out(out_root: str, name: str, part: str) -> str:
 
 def _ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the folder an intermediate topic lives in, so its reader can start before its writer."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-    except AttributeError:
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
@@ -336,40 +330,51 @@ def profiles_asof_job(spark: SparkSession, source_root: str, out_root: str,
 
     Each micro-batch reads the country changelog as currently stored (a small
     table, joined through a checked broadcast).  A profile is settled once its
-    time is at least ``lateness_seconds`` older than the newest change: no
-    change at or before its time can still arrive, so its name is final and
-    later changes never revise it.  Unsettled profiles wait in a pending table
-    (one folder per batch, read back by the next batch), a distributed buffer
-    that no single key or task has to hold.  Each batch writes its output and
-    pending folders once; a replay keeps what an earlier attempt completed.
+    time is ``lateness_seconds`` older than the newest record of either input:
+    its name is then final.  The others wait for the next batch.  Settled and
+    waiting rows of a batch are written together in one folder, so a replay finds
+    either both or neither.  ``read_asof_output`` returns every profile.
     """
     prof = read_stream(spark, source_root, profiles.PROFILES, max_files_per_trigger=files_per_batch)
-    topic, pending = _out(out_root, name, "topic"), _out(out_root, name, "pending")
-    lateness_us = lateness_seconds * 1_000_000
+    topic = _out(out_root, name, "topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes = read_table(spark, source_root, profiles.COUNTRIES)
-        newest = changes.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        rows = batch.select("firstname", "lastname", "countrycode", "partition", "offset", "timestamp")
+        rows = batch.select(*ASOF_WAITING)
         if batch_id > 0:
-            held = spark.read.schema(rows.schema).parquet(f"{pending}/batch_id={batch_id - 1}")
-            rows = rows.unionByName(held)
+            rows = rows.unionByName(_waiting(spark, topic, batch_id - 1))
         rows = rows.persist()
         try:
-            settled = F.col("countrycode").isNull()
-            if newest is not None:
-                settled = settled | (F.unix_micros("timestamp") <= F.lit(newest - lateness_us))
-            enriched = profiles.with_country_asof(rows.where(settled), changes)
-            write_batch_once(enriched, f"{topic}/batch_id={batch_id}")
-            write_batch_once(rows.where(~settled), f"{pending}/batch_id={batch_id}")
+            times = changes.select("timestamp").union(rows.select("timestamp"))
+            newest = times.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+            final = F.unix_micros("timestamp") <= F.lit((newest or 0) - lateness_seconds * 1_000_000)
+            settled = profiles.with_country_asof(rows.where(final), changes).withColumn("settled", F.lit(True))
+            waiting = rows.where(~final).withColumn("settled", F.lit(False))
+            write_batch_once(settled.unionByName(waiting, allowMissingColumns=True), f"{topic}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
     return [batch_writer(prof, name, out_root, write, output_mode="append")]
 
 
-def read_asof_output(spark: SparkSession, out_root: str, name: str = "profiles_with_country_asof") -> DataFrame:
-    return spark.read.parquet(_out(out_root, name, "topic")).drop("batch_id")
+ASOF_WAITING = ("firstname", "lastname", "countrycode", "partition", "offset", "timestamp")
+
+
+def _waiting(spark: SparkSession, topic: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{topic}/batch_id={batch_id}").where(~F.col("settled")).select(*ASOF_WAITING)
+
+
+def read_asof_output(spark: SparkSession, source_root: str, out_root: str,
+                     name: str = "profiles_with_country_asof") -> DataFrame:
+    """Every profile read so far: settled ones as written, those still waiting by the changelog as it is now."""
+    topic = _out(out_root, name, "topic")
+    written = spark.read.parquet(topic)
+    last = written.agg(F.max("batch_id")).first()[0]
+    settled = written.where("settled").select("partition", "offset", "firstname", "lastname", "countrycode", "countryname")
+    if last is None:
+        return settled
+    changes = read_table(spark, source_root, profiles.COUNTRIES)
+    return settled.unionByName(profiles.with_country_asof(_waiting(spark, topic, last), changes))
 
 
 def latest_table_job(spark: SparkSession, source_root: str, out_root: str, table: str, keys: list[str],

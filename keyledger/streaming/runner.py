@@ -41,12 +41,22 @@ def console_writer(df: DataFrame, name: str, state_root: str, truncate: bool = F
             .option("checkpointLocation", checkpoint_path(state_root, name)))
 
 
+def _finish(queries: list[StreamingQuery], timeout_seconds: float | None) -> None:
+    """Wait for the queries; raise what failed, or stop them and raise if the time runs out."""
+    for query in queries:
+        ended = query.awaitTermination(timeout_seconds)
+        if query.exception() is not None:
+            raise query.exception()
+        if timeout_seconds is not None and not ended:
+            for other in queries:
+                other.stop()
+            raise TimeoutError(f"query {query.name} did not finish within {timeout_seconds} seconds")
+
+
 def drain(writer: DataStreamWriter, timeout_seconds: float | None = None) -> StreamingQuery:
     """Run the query over everything available now, then stop it."""
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination(timeout_seconds)
-    if query.exception() is not None:
-        raise query.exception()
+    _finish([query], timeout_seconds)
     return query
 
 
@@ -56,11 +66,7 @@ def drain_all(writers: list[DataStreamWriter], timeout_seconds: float | None = N
     Queries that read another query's output must be drained after it instead.
     """
     queries = [w.trigger(availableNow=True).start() for w in writers]
-    for query in queries:
-        query.awaitTermination(timeout_seconds)
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+    _finish(queries, timeout_seconds)
     return queries
 
 

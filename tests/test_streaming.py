@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,17 +73,12 @@ def test_seen_once_first_seen_and_changes_streams(spark, staged, scratch):
                 profiles.country_code_once_changes(spark, odd))
 
 
-def test_asof_stream_settles_profiles_and_holds_the_rest(spark, staged, scratch):
-    odd = scale_dir("odd")
+def test_asof_stream_returns_every_profile_as_the_batch_job_does(spark, staged, scratch):
     run(SJ.profiles_asof_job(spark, staged, scratch, lateness_seconds=6 * 3600, files_per_batch=1))
-    got = SJ.read_asof_output(spark, scratch)
-    want = profiles.profiles_with_country_asof(spark, odd)
-    assert same(got, want.join(got.select("partition", "offset"), ["partition", "offset"]).select(*got.columns))
-    held = spark.read.parquet(f"{scratch}/profiles_with_country_asof/pending/batch_id=2")
-    assert got.count() + held.count() == want.count()
-    changes = spark.read.parquet(f"{odd}/country_changes.parquet")
-    newest = changes.agg(F.max("timestamp")).first()[0]
-    assert held.where(F.col("timestamp") <= F.lit(newest - timedelta(hours=6))).count() == 0
+    want = profiles.profiles_with_country_asof(spark, scale_dir("odd"))
+    assert same(SJ.read_asof_output(spark, staged, scratch), want)
+    written = spark.read.parquet(f"{scratch}/profiles_with_country_asof/topic")
+    assert written.where("settled").count() > 0.9 * want.count()
 
 
 def test_restart_resumes_without_repeating_output(spark, staged, scratch):
