@@ -211,7 +211,7 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
@@ -246,3 +246,20 @@ def decoded(ids: Column, shared: Broadcast) -> Column:
             yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return decode(ids)
+
+
+def round_trip(text: Column, shared: Broadcast) -> Column:
+    """A struct (ids, text): the packed token ids of each text and what they decode to, from one pass in Python."""
+
+    @F.arrow_udf("ids binary, text string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = vocabulary(shared.value)
+        for texts in batches:
+            ids, back = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+            for part in pieces(texts, AT_ONCE):
+                packed = own.encode(part.fill_null("").to_pylist())
+                ids.append(pa.array(packed, pa.binary()))
+                back.append(pa.array(map(own.decode, packed), pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(back)], ["ids", "text"])
+
+    return encode_and_decode(text)

@@ -31,12 +31,12 @@ def vocabulary_path() -> str:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again; token counts and SHA-256 digests of ids and texts."""
     vocabulary = bpe.share_vocabulary(spark, vocabulary_path())
-    ids = documents(spark, root).select("id", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    trip = documents(spark, root).select("id", bpe.round_trip(F.col("text"), vocabulary).alias("trip"))
+    return trip.select(
         F.col("id").alias("doc_id"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )
 
 
