@@ -53,9 +53,9 @@ def target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids, packed in four bytes each, and whether they decode to exactly its text."""
     vocabulary = bpe.share_vocabulary(spark, queries.vocabulary_path())
-    encoded = docs.select("doc_id", "source", "text", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          (bpe.decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("exact"))
+    trip = docs.select("doc_id", "source", "text", bpe.round_trip(F.col("text"), vocabulary).alias("trip"))
+    return trip.select("doc_id", "source", "trip.ids", (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+                       (F.col("trip.text") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES: list[tuple[str, Stage]] = [
