@@ -27,8 +27,8 @@ from keyledger.llm.texts import pieces
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 150_000
-AT_ONCE = 1 << 20  # bytes
+CACHED_WORDS = 60_000
+AT_ONCE = 1 << 19  # bytes
 SHORT = 48
 NEVER = 1 << 40
 

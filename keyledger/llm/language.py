@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.tables import stored
-from keyledger.llm.texts import mixed
+from keyledger.llm.texts import mixed, pieces
 
 ORDER = 4
 BITS = np.uint64(16)
-CHARS_AT_ONCE = 300_000
+BYTES_AT_ONCE = 300_000
 UNDETERMINED = "und"
 
 
@@ -180,14 +180,17 @@ def judged(text: Column, learned: LanguageModels) -> Column:
     and is not accepted; so has every text if no language was learned.
     """
 
-    @F.pandas_udf("lang string, score double, nats double, accepted boolean")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    names = ["lang", "score", "nats", "accepted"]
+
+    @F.arrow_udf("lang string, score double, nats double, accepted boolean")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = texts.fillna("")
-            if not learned.models:
-                yield pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "nats": 0.0, "accepted": False}, texts.index)
-                continue
-            group = texts.str.len().cumsum() // CHARS_AT_ONCE
-            yield pd.concat([learned.judge(own.tolist()) for _, own in texts.groupby(group)], ignore_index=True)
+            told = [pd.DataFrame({"lang": "", "score": 0.0, "nats": 0.0, "accepted": False}, index=range(0))]
+            for part in pieces(texts, BYTES_AT_ONCE):
+                told.append(learned.judge(part.fill_null("").to_pylist()) if learned.models else pd.DataFrame(
+                    {"lang": UNDETERMINED, "score": 0.0, "nats": 0.0, "accepted": False}, index=range(len(part))))
+            columns = [np.concatenate([t[name].to_numpy() for t in told]) for name in names]
+            kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
+            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return judge(text)

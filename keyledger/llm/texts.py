@@ -31,6 +31,7 @@ def pieces(column: pa.Array, limit: int = 1 << 19) -> Iterator[pa.Array]:
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(column)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield column.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # idle workers live on and would keep it
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
