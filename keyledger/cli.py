@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyledger.plans import bank, bulk, colors, customers, drivers, posts, profiles, topics, words
+from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, topics, words
 from keyledger.streaming import jobs as stream_jobs
 from keyledger.streaming.runner import drain, start
 
-MODULES = (bank, words, colors, posts, profiles, drivers, customers, bulk, topics, stream_jobs)
+MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, topics, stream_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyledger.operators.scan import Running, running_aggregates
+
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -82,3 +84,21 @@ def asof_left_join(facts: DataFrame, ranges: DataFrame, fact_key: str, range_key
     )
     joined = facts.join(right, cond, "left")
     return joined.select(*facts.columns, "__rk", *[F.col(f"__r_{c}").alias(c) for c in range_cols])
+
+
+def asof_from_changelog(facts: DataFrame, changes: DataFrame, key: str, value: str,
+                        bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``value`` to each fact: that of its key's last change up to the fact's ``timestamp``.
+
+    For changelogs that grow with the facts.  Both sides need ``key`` (not null),
+    ``timestamp``, ``partition`` and ``offset``; they are put in one order, changes
+    before facts of the same instant, and each fact takes the last change before
+    it.  No fact meets more than one change, and a key with many of either is
+    spread over tasks.  Facts without an earlier change get null.
+    """
+    known = changes.select(key, "timestamp", "partition", "offset", F.lit(False).alias("__fact"),
+                           F.struct(F.col(value)).alias("__change"))
+    both = facts.withColumn("__fact", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    found = running_aggregates(both, [key], [Running("__last", "known", "__change")],
+                               order=("timestamp", "__fact", "partition", "offset"), bucket_seconds=bucket_seconds)
+    return found.where("__fact").select(*facts.columns, F.col("__last")[value].alias(value))

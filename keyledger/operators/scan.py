@@ -12,8 +12,9 @@ buckets and works in two levels:
    bucket's records and sorted before them, so one window over
    (key, bucket) gives every record the prefix plus its in-bucket value.
 
-The records are shuffled once, by (key, bucket), together with the small head
-rows; no join and no second sort of the records are needed.  Buckets come
+The input is computed once and stored, since both the totals and the records
+are read from it; callers pass only the columns they need.  The records are
+shuffled once, by (key, bucket), together with the small head rows; no join and no second sort of the records are needed.  Buckets come
 from the first order column (a timestamp), so bucket order agrees with
 record order.
 """
@@ -26,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators.ordering import RECORD_ORDER, order_struct
+from keyledger.session import stored
 
-KINDS = ("count", "sum", "max", "last")
+KINDS = ("count", "sum", "max", "last", "known")
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class Running:
     """One running aggregate.
 
     ``kind`` is ``count`` (rows), ``sum`` or ``max`` of ``column``, or ``last``
-    (the value of ``column`` on the latest row).  ``inclusive=False`` leaves the
+    (the value of ``column`` on the latest row) or ``known`` (its latest value
+    that is not null).  ``inclusive=False`` leaves the
     current row out, so ``last`` then means "previous value".
     """
 
@@ -67,7 +70,7 @@ def running_aggregates(df: DataFrame, keys: list[str], specs: list[Running],
     """
     order = list(order)
     b = "__bucket"
-    data = df.withColumn(b, bucket if bucket is not None else time_bucket(order[0], bucket_seconds))
+    data = stored(df.withColumn(b, bucket if bucket is not None else time_bucket(order[0], bucket_seconds)), "running-scan")
     part = [*keys, b]
 
     per_bucket = []
@@ -79,6 +82,9 @@ def running_aggregates(df: DataFrame, keys: list[str], specs: list[Running],
             per_bucket.append(F.sum(s.column).alias(name))
         elif s.kind == "max":
             per_bucket.append(F.max(s.column).alias(name))
+        elif s.kind == "known":
+            position = F.when(F.col(s.column).isNotNull(), order_struct(order))
+            per_bucket.append(F.max_by(F.col(s.column), position).alias(name))
         else:
             per_bucket.append(F.max_by(F.col(s.column), order_struct(order)).alias(name))
     stats = data.groupBy(*part).agg(*per_bucket)
@@ -92,7 +98,7 @@ def running_aggregates(df: DataFrame, keys: list[str], specs: list[Running],
         elif s.kind == "max":
             prior = F.max(col).over(before)
         else:
-            prior = F.last(col).over(before)
+            prior = F.last(col, ignorenulls=s.kind == "known").over(before)
         prior_cols.append(prior.alias(f"__p_{s.name}"))
     prior = stats.select(*part, *prior_cols)
 
@@ -119,6 +125,6 @@ def running_aggregates(df: DataFrame, keys: list[str], specs: list[Running],
         elif s.kind == "max":
             v = F.max(weight).over(w)
         else:
-            v = F.last(weight).over(w)
+            v = F.last(weight, ignorenulls=s.kind == "known").over(w)
         out.append(v.alias(s.name))
     return both.select("*", *out).where(F.col("__is_row") == 1).select(*df.columns, *[s.name for s in specs])

@@ -96,7 +96,8 @@ def balances(accepted: DataFrame) -> DataFrame:
 def balance_history_of(accepted: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """The customer's state after each accepted record, using the skew-safe running scan."""
     running = running_aggregates(
-        accepted, ["customerId"],
+        accepted.select("timestamp", "partition", "offset", "customerId", "customerName", "amount", "transactionTimestamp"),
+        ["customerId"],
         [Running("count", "count"), Running("balance", "sum", "amount"),
          Running("latest", "max", "transactionTimestamp")],
         bucket_seconds=bucket_seconds,
@@ -227,7 +228,7 @@ def record_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
-_PARSED_TRANSACTIONS = r"""
+PARSED_TRANSACTIONS = r"""
 WITH src AS (
   SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
   FROM bank_transactions
@@ -266,12 +267,12 @@ WITH src AS (
 )
 """
 
-PARSE_TRANSACTIONS_SQL = _PARSED_TRANSACTIONS + """
+PARSE_TRANSACTIONS_SQL = PARSED_TRANSACTIONS + """
 SELECT "partition", "offset", key, customerId, customerName, amount, transactionTimestamp
 FROM parsed WHERE is_object
 """
 
-TRANSACTION_REJECTS_SQL = _PARSED_TRANSACTIONS + """
+TRANSACTION_REJECTS_SQL = PARSED_TRANSACTIONS + """
 SELECT "partition", "offset", value,
   CASE WHEN value IS NULL THEN 'null value'
        WHEN NOT is_object THEN 'value is not a JSON object'
@@ -283,7 +284,7 @@ SELECT "partition", "offset", value,
 FROM parsed WHERE NOT accepted
 """
 
-BANK_BALANCE_SQL = _PARSED_TRANSACTIONS + """
+BANK_BALANCE_SQL = PARSED_TRANSACTIONS + """
 SELECT customerId,
        arg_max(customerName, ("timestamp", "partition", "offset")) AS customerName,
        count(*) AS count,
@@ -293,7 +294,7 @@ FROM parsed WHERE accepted
 GROUP BY customerId
 """
 
-BALANCE_HISTORY_SQL = _PARSED_TRANSACTIONS + """
+BALANCE_HISTORY_SQL = PARSED_TRANSACTIONS + """
 SELECT "partition", "offset", customerId, customerName,
   count(*) OVER w AS count,
   CAST(sum(amount) OVER w AS BIGINT) AS balance,
@@ -303,7 +304,7 @@ WINDOW w AS (PARTITION BY customerId ORDER BY "timestamp", "partition", "offset"
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-BALANCE_JSON_RECORDS_SQL = _PARSED_TRANSACTIONS + """
+BALANCE_JSON_RECORDS_SQL = PARSED_TRANSACTIONS + """
 , state AS (
   SELECT customerId,
          arg_max(customerName, ("timestamp", "partition", "offset")) AS customerName,

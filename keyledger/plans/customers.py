@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions import json as J
+from keyledger.operators.latest import latest_by_key
 from keyledger.sources.topics import read_table
 
 TABLE = "customer_feed"
@@ -148,6 +149,15 @@ def rejected(conformed: DataFrame) -> DataFrame:
         "partition", "offset", "schema_version", "value", "reason")
 
 
+def mailing_list(conformed: DataFrame) -> DataFrame:
+    """Addresses whose latest accepted record allows automated mail, with the name on that record."""
+    listed = conformed.where(F.col("reason").isNull()).select(
+        F.explode(F.array_distinct("customer_emails")).alias("email"), "first_name", "last_name", "automated_email",
+        "timestamp", "partition", "offset")
+    return latest_by_key(listed, ["email"], ["first_name", "last_name", "automated_email"]).where(
+        "automated_email").drop("automated_email")
+
+
 # Entry points -------------------------------------------------------------------------------
 
 def conform_customer_v1(spark: SparkSession, root: str) -> DataFrame:
@@ -172,6 +182,11 @@ def customer_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected(conform_customers(read_table(spark, root, TABLE), nested=True))
 
 
+def marketing_email_list(spark: SparkSession, root: str) -> DataFrame:
+    """The addresses that may receive marketing mail, by the latest record that lists each."""
+    return mailing_list(conform_customers(read_table(spark, root, TABLE), nested=True))
+
+
 # The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 _CUSTOMERS = r"""
@@ -273,3 +288,14 @@ UPGRADE_CUSTOMER_RECORDS_SQL = _CUSTOMERS + _V2_SELECT
 CUSTOMER_RECORD_REJECTS_SQL = _CUSTOMERS + """
 SELECT "partition", "offset", schema_version, value, v2_reason AS reason FROM customers WHERE v2_reason IS NOT NULL
 """
+
+MARKETING_EMAIL_LIST_SQL = _CUSTOMERS + """
+, listed AS (
+  SELECT unnest(customer_emails) AS email, first_name, last_name, automated_email, "timestamp", "partition", "offset"
+  FROM customers WHERE v2_reason IS NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS place
+  FROM listed
+)
+SELECT email, first_name, last_name FROM ranked WHERE place = 1 AND automated_email
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions import json as J
+from keyledger.operators.joins import left_join_table
 from keyledger.operators.latest import compact_log, latest_by_key
+from keyledger.plans import profiles
 from keyledger.sources.topics import read_table
 
 TABLE = "driver_feed"
@@ -47,6 +49,14 @@ def latest_locations(records: DataFrame) -> DataFrame:
     return typed_locations(last).select("key", "driverId", *TEXT_FIELDS)
 
 
+def drivers_per_country(latest: DataFrame, countries: DataFrame) -> DataFrame:
+    """How many of the latest locations lie in each country, with its name where the table has one."""
+    counts = latest.where(F.col("countryCode").isNotNull()).groupBy(F.col("countryCode").alias("countrycode")).agg(
+        F.count(F.lit(1)).alias("drivers"))
+    return left_join_table(counts, countries, "countrycode", "countrycode", ["countryname"]).select(
+        "countrycode", "countryname", "drivers")
+
+
 # Entry points -------------------------------------------------------------------------------
 
 def driver_locations_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +74,11 @@ def driver_latest_location(spark: SparkSession, root: str) -> DataFrame:
     return latest_locations(read_table(spark, root, TABLE))
 
 
+def drivers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """How many drivers are in each country now, with the country's current name."""
+    return drivers_per_country(driver_latest_location(spark, root), profiles.country_table(spark, root))
+
+
 def compact_changelog(spark: SparkSession, root: str) -> DataFrame:
     """The driver topic compacted: last record per key in each partition."""
     records = read_table(spark, root, TABLE).select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -111,16 +126,30 @@ FROM driver_feed
 WHERE value IS NOT NULL AND NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
 
-DRIVER_LATEST_LOCATION_SQL = _TYPED + """
+_LATEST = _TYPED + """
 , last AS (
   SELECT key, arg_max_null("offset", ("timestamp", "partition", "offset")) AS off,
          arg_max_null("partition", ("timestamp", "partition", "offset")) AS part
   FROM driver_feed WHERE key IS NOT NULL GROUP BY key
 )
+"""
+
+DRIVER_LATEST_LOCATION_SQL = _LATEST + """
 SELECT l.key, t.driverId, t.countryCode, t.city, t.driverName
 FROM last l JOIN typed t ON t."partition" = l.part AND t."offset" = l.off
 """
 
+DRIVERS_BY_COUNTRY_SQL = _LATEST + """
+, names AS (
+  SELECT countrycode, arg_max_null(countryname, ("timestamp", "offset")) AS countryname
+  FROM country_changes GROUP BY countrycode
+)
+SELECT t.countryCode AS countrycode, any_value(n.countryname) AS countryname, count(*) AS drivers
+FROM last l JOIN typed t ON t."partition" = l.part AND t."offset" = l.off
+LEFT JOIN names n ON n.countrycode = t.countryCode
+WHERE t.countryCode IS NOT NULL GROUP BY t.countryCode
+"""
+
 COMPACT_CHANGELOG_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn

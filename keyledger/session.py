@@ -9,9 +9,10 @@ they survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "keyledger", cores: int | str = "*", shuffle_partitions: int = 8,
@@ -41,8 +42,9 @@ def local_session(app: str = "keyledger", cores: int | str = "*", shuffle_partit
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
-    Raises when the session names none: a machine-local fallback would not
-    survive executor loss on a cluster, so the caller must set one.
+    A local session that names none gets a temporary folder, which its single
+    machine shares with itself.  On a cluster that is an error: a machine-local
+    folder would not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,9 +52,24 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyledger-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written below the shared folder and read back.
+
+    Several reads of it then neither repeat the work nor depend on an executor
+    that may be lost, and Spark knows the table's size when it chooses a join.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyledger.plans import bank, bulk, colors, customers, drivers, posts, profiles, topics, words
+from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, topics, words
 from tests.conftest import scale_dir
 
 BUILT_IN_JOBS = [
@@ -24,6 +24,8 @@ BUILT_IN_JOBS = [
     drivers.compact_changelog,
     customers.conform_customer_v1, customers.conform_customer_v2, customers.upgrade_customer_records,
     customers.customer_record_rejects, bulk.routed_bulk_upsert, bulk.write_outcomes, topics.delivery_report,
+    accounts.customer_accounts, accounts.transactions_with_customer, accounts.location_balances,
+    drivers.drivers_by_country, customers.marketing_email_list,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
