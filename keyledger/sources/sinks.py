@@ -31,22 +31,23 @@ def key_partition(key: Column, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def write_keyed_topic(records: DataFrame, path: str, partitions: int, key: str = "key",
-                      writers_per_partition: int = 4, mode: str = "append") -> None:
-    """Write records to ``partitions`` key partitions so that a key's records land together.
+def in_key_partitions(records: DataFrame, partitions: int, key: str = "key") -> DataFrame:
+    """Records with their ``key_partition``, dealt to tasks and sorted by it and their source position.
 
-    A hot key fills one partition; its rows are spread over
-    ``writers_per_partition`` write tasks (by source offset) so no single task
-    writes all of them.  Readers restore the order from the kept offsets.
+    The tasks take ranges, so a partition with a hot key is shared by several
+    tasks, whose files follow each other in order.
     """
-    part = key_partition(F.col(key), partitions)
-    spread = F.pmod(F.xxhash64(F.col("offset")), F.lit(writers_per_partition))
-    (records.withColumn("key_partition", part)
-     .repartition(partitions * writers_per_partition, "key_partition", spread)
-     .write.mode(mode).partitionBy("key_partition").parquet(path))
+    order = ["key_partition", "partition", "offset"]
+    placed = records.withColumn("key_partition", key_partition(F.col(key), partitions))
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def write_batch_once(batch: DataFrame, path: str) -> bool:
+def write_keyed_topic(records: DataFrame, path: str, partitions: int, key: str = "key", mode: str = "append") -> None:
+    """Write records to ``partitions`` key partitions: a key's records land together, in their order."""
+    in_key_partitions(records, partitions, key).write.mode(mode).partitionBy("key_partition").parquet(path)
+
+
+def write_batch_once(batch: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write one micro-batch's output to its own folder, once; returns whether it wrote.
 
     Each attempt writes to a hidden folder beside ``path``, which takes its
@@ -65,10 +66,10 @@ def write_batch_once(batch: DataFrame, path: str) -> bool:
     if files.exists(final):
         if any(not s.getPath().getName().startswith(("_", ".")) for s in files.listStatus(final)):
             raise RuntimeError(f"{path} holds files of an incomplete earlier write; inspect it before replaying")
-        batch.write.mode("append").parquet(path)
+        batch.write.mode("append").partitionBy(*partition_by).parquet(path)
         return True
     attempt = hadoop_path(final.getParent(), f"_attempt-{final.getName().replace('=', '-')}-{uuid.uuid4().hex}")
-    batch.write.parquet(attempt.toString())
+    batch.write.partitionBy(*partition_by).parquet(attempt.toString())
     if not files.rename(attempt, final):
         raise RuntimeError(f"{attempt.toString()} could not take the place of {path}")
     return True

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyledger.operators.latest import latest_by_key
-from keyledger.plans import bank, colors, drivers, posts, profiles, words
+from keyledger.plans import bank, colors, customers, drivers, posts, profiles, words
 from keyledger.session import run_dir
-from keyledger.sources.sinks import changelog_writer, write_batch_once
+from keyledger.sources.sinks import changelog_writer, in_key_partitions, write_batch_once
 from keyledger.sources.topics import read_stream, read_table
 from keyledger.streaming import state as S
 from keyledger.sources.sinks import format_log_line
@@ -39,6 +39,15 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the records of a topic folder that another job writes, which may not exist yet."""
+    _ensure_folder(spark, path)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(path)
+
+
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All changelog batches written by ``changelog_writer``, with their ``batch_id``."""
     return spark.read.parquet(path)
@@ -149,6 +158,18 @@ def bank_balance_job(spark: SparkSession, source_root: str, out_root: str, name:
     ]
 
 
+def rekey_transactions_job(spark: SparkSession, source_root: str, out_root: str, name: str = "rekey_transactions",
+                           partitions: int = 16, files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Write transactions keyed by their customer to a topic partitioned by that key, in their order."""
+    records = bank.rekeyed(read_stream(spark, source_root, bank.TABLE, max_files_per_trigger=files_per_batch))
+    topic = _out(out_root, name, "topic")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(in_key_partitions(batch, partitions), f"{topic}/batch_id={batch_id}", ("key_partition",))
+
+    return [batch_writer(records, name, out_root, write, output_mode="append")]
+
+
 # Colours ---------------------------------------------------------------------------------------
 
 def favorite_color_clean_job(spark: SparkSession, source_root: str, out_root: str,
@@ -166,8 +187,8 @@ def favorite_color_count_job(spark: SparkSession, out_root: str, name: str = "fa
                              files_per_batch: int | None = None) -> list[DataStreamWriter]:
     """Stage 2: read the cleaned topic as a per-user table and count users per colour with retractions.
 
-    A state function keeps each user's colour and emits (-1 old, +1 new) per
-    vote; the colour counts are a streaming sum of those deltas, written as a
+    A state function keeps each user's colour and emits what each batch of
+    votes changes; the colour counts are a streaming sum of those deltas, written as a
     changelog.  Colours everyone left keep their row at 0.
     """
     reader = spark.readStream.schema(CLEAN_VOTES_SCHEMA)
@@ -193,20 +214,14 @@ def favorite_color_job(spark: SparkSession, source_root: str, out_root: str, nam
 
 # Posts -----------------------------------------------------------------------------------------
 
-def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name: str = "index_posts",
-                    files_per_batch: int | None = None, source: str = posts.TABLE,
-                    prepare=None) -> list[DataStreamWriter]:
-    """Upsert post documents by id, one index version folder per batch, rejects to a dead-letter table.
+def index_job(records: DataFrame, out_root: str, name: str) -> list[DataStreamWriter]:
+    """Upsert the documents of a post stream by id, one index version folder per batch, rejects set aside.
 
     The read position is saved only after the batch's writes succeed; a failed
     write fails the batch, which is replayed on restart; folders an earlier
     attempt completed are kept, so nothing is written twice.  An empty batch
-    writes nothing.  ``prepare`` transforms the
-    records first (for example the follower filter).
+    writes nothing.
     """
-    records = read_stream(spark, source_root, source, max_files_per_trigger=files_per_batch)
-    if prepare is not None:
-        records = prepare(records)
     index_path, dead_path = _out(out_root, name, "index"), _out(out_root, name, "rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -225,19 +240,59 @@ def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name:
     return [batch_writer(records, name, out_root, write, output_mode="append")]
 
 
+def index_posts_job(spark: SparkSession, source_root: str, out_root: str, name: str = "index_posts",
+                    files_per_batch: int | None = None, source: str = posts.TABLE,
+                    prepare=None) -> list[DataStreamWriter]:
+    """Index the posts of a topic; ``prepare`` transforms the records first."""
+    records = read_stream(spark, source_root, source, max_files_per_trigger=files_per_batch)
+    return index_job(prepare(records) if prepare is not None else records, out_root, name)
+
+
+def _compacted(index_path: str, batch_id: int) -> str:
+    return f"{index_path}-compacted/upto={batch_id}"
+
+
+def compacted_upto(spark: SparkSession, index_path: str) -> int | None:
+    """The last batch that the newest compacted index holds; None before the first compaction."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{index_path}-compacted")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(n.removeprefix("upto=")) for n in names if n.startswith("upto=")), default=None)
+
+
+def index_versions(spark: SparkSession, index_path: str) -> DataFrame:
+    """The stored document versions that count: the newest compacted index and the batches after it."""
+    batches = spark.read.parquet(index_path)
+    done = compacted_upto(spark, index_path)
+    if done is None:
+        return batches
+    return spark.read.parquet(_compacted(index_path, done)).withColumn("batch_id", F.lit(done)).unionByName(
+        batches.where(F.col("batch_id") > done))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions, ["id"], ["value", "timestamp", "partition", "offset"],
+                         order=("timestamp", "partition", "offset", "batch_id"))
+
+
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The index as (id, document): per id, the latest document over all batch folders."""
-    versions = spark.read.parquet(index_path)
-    latest = latest_by_key(versions, ["id"], ["value"], order=("timestamp", "partition", "offset", "batch_id"))
-    return latest.select("id", F.col("value").alias("document"))
+    """The index as (id, document): per id, the latest document over all batches."""
+    return _latest_versions(index_versions(spark, index_path)).select("id", F.col("value").alias("document"))
 
 
-def compact_index(spark: SparkSession, index_path: str, target_path: str) -> None:
-    """Rewrite the index as one version in a new folder; readers can switch to it atomically."""
-    versions = spark.read.parquet(index_path)
-    latest = latest_by_key(versions, ["id"], ["value", "timestamp", "partition", "offset"],
-                           order=("timestamp", "partition", "offset", "batch_id"))
-    latest.withColumn("batch_id", F.lit(0)).write.mode("errorifexists").partitionBy("batch_id").parquet(target_path)
+def compact_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """Rewrite the versions stored so far as one per id, and return them.
+
+    The running index job goes on writing its batches; readers take the compacted
+    index and only the batches after it.  Older batch folders are no longer read
+    and may be removed by whoever keeps the store.
+    """
+    versions = index_versions(spark, index_path)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return _latest_versions(versions)
+    write_batch_once(_latest_versions(versions.where(F.col("batch_id") <= last)), _compacted(index_path, last))
+    return spark.read.parquet(_compacted(index_path, last))
 
 
 def tracked_ingest_job(spark: SparkSession, source_root: str, out_root: str, name: str = "tracked_ingest",
@@ -251,10 +306,10 @@ def tracked_ingest_job(spark: SparkSession, source_root: str, out_root: str, nam
 def high_follower_job(spark: SparkSession, topic_path: str, out_root: str, name: str = "high_follower",
                       files_per_batch: int | None = None) -> list[DataStreamWriter]:
     """Pass on posts by authors with more than 10000 followers; set unreadable counts aside."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    records = reader.parquet(topic_path)
+    return _follower_filter(topic_stream(spark, topic_path, files_per_batch), out_root, name)
+
+
+def _follower_filter(records: DataFrame, out_root: str, name: str) -> list[DataStreamWriter]:
     kept = posts.high_follower(records).select(*RECORD_COLUMNS)
     return [
         append_writer(kept, name, _out(out_root, name, "topic"), out_root),
@@ -262,13 +317,47 @@ def high_follower_job(spark: SparkSession, topic_path: str, out_root: str, name:
     ]
 
 
+def high_follower_posts_job(spark: SparkSession, source_root: str, out_root: str, name: str = "high_follower_posts",
+                            files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """The follower filter over the raw post topic."""
+    raw = read_stream(spark, source_root, posts.TABLE, max_files_per_trigger=files_per_batch)
+    return _follower_filter(raw, out_root, name)
+
+
 def tracked_high_follower_job(spark: SparkSession, source_root: str, out_root: str,
                               files_per_batch: int | None = None) -> list[DataStreamWriter]:
     """Both stages of the post chain: tracked-term ingest to its topic, then the follower filter on it."""
-    topic = _out(out_root, "tracked_ingest", "topic")
-    _ensure_folder(spark, topic)
     return [*tracked_ingest_job(spark, source_root, out_root, files_per_batch=files_per_batch),
-            *high_follower_job(spark, topic, out_root, files_per_batch=files_per_batch)]
+            *high_follower_job(spark, _out(out_root, "tracked_ingest", "topic"), out_root, files_per_batch=files_per_batch)]
+
+
+def tracked_post_index_job(spark: SparkSession, source_root: str, out_root: str,
+                           files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Tracked-term ingest to its topic, then an index of that topic."""
+    topic = topic_stream(spark, _out(out_root, "tracked_ingest", "topic"), files_per_batch)
+    return [*tracked_ingest_job(spark, source_root, out_root, files_per_batch=files_per_batch),
+            *index_job(topic, out_root, "tracked_post_index")]
+
+
+def high_follower_index_job(spark: SparkSession, source_root: str, out_root: str,
+                            files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """The follower filter to its topic, then an index of that topic."""
+    topic = topic_stream(spark, _out(out_root, "high_follower_posts", "topic"), files_per_batch)
+    return [*high_follower_posts_job(spark, source_root, out_root, files_per_batch=files_per_batch),
+            *index_job(topic, out_root, "high_follower_index")]
+
+
+# Customers -------------------------------------------------------------------------------------
+
+def customer_records_job(spark: SparkSession, source_root: str, out_root: str, name: str = "customer_records",
+                         files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Customer records read as version 2 to their topic, refused ones to a dead-letter table."""
+    records = read_stream(spark, source_root, customers.TABLE, max_files_per_trigger=files_per_batch)
+    conformed = customers.conform_customers(records, nested=True)
+    return [
+        append_writer(customers.accepted(conformed, nested=True), name, _out(out_root, name, "topic"), out_root),
+        append_writer(customers.rejected(conformed), f"{name}-rejects", _out(out_root, name, "rejects"), out_root),
+    ]
 
 
 # Profiles --------------------------------------------------------------------------------------
@@ -457,6 +546,21 @@ def balance_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
         "batch_id", "customerId", "customerName", "count", "balance", "transactionTimestamp")
 
 
+def balance_topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """Run the balance query over the topic and return the records of its balance topic, batch by batch."""
+    out = run_dir(spark, "balance_topic_records")
+    drain_all(bank_balance_job(spark, root, out))
+    return spark.read.parquet(_out(out, "bank_balance", "balance_topic")).select("batch_id", "key", "value")
+
+
+def color_count_changelog_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run both stages of the colour job and return the changed counts, batch by batch."""
+    out = run_dir(spark, "color_count_changelog_stream")
+    drain_all(favorite_color_clean_job(spark, root, out))
+    drain_all(favorite_color_count_job(spark, out))
+    return read_changelog(spark, _out(out, "favorite_color", "color_counts")).select("batch_id", "color", "count")
+
+
 # The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
 STREAM_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM post_feed'

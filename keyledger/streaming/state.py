@@ -1,10 +1,9 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 Within a micro-batch a key's rows may come in several pandas frames and in
-any order, so each function gathers them and sorts by the record order
-(``__ts`` = microseconds of the timestamp, then partition, then offset).  The
-last applied order is kept in the state, so a row older than what the state
-already reflects cannot move it back.
+any order.  The record order is ``__ts`` (microseconds of the timestamp), then
+partition, then offset.  Only the caller's fold needs all new rows of a key at
+once; the other functions keep a row or two of each frame.
 """
 
 from __future__ import annotations
@@ -22,38 +21,38 @@ def _gather(frames: Iterator[pd.DataFrame], order: list[str] = ORDER) -> pd.Data
     return pdf.sort_values(order, kind="stable")
 
 
-def _newer(order: tuple, last: tuple | None) -> bool:
-    return last is None or order > last
-
-
 CURRENT_GROUP_STATE = "group string, last_ts long, last_partition int, last_offset long"
-GROUP_DELTA_OUTPUT = "partition int, offset long, step int, delta_group string, delta int"
+GROUP_DELTA_OUTPUT = "delta_group string, delta int"
 
 
 def regroup_deltas_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a key's current group; emit (-1 old, +1 new) for every applied update.
+    """Keep a key's current group; emit what its new updates change in the size of each group.
 
-    Every update emits its pair, even within one batch, so a group chosen and
-    left again inside a batch still gets its row (with count 0 after summing).
-    Expects columns ``__ts, partition, offset, group``.
+    Every group named by an update is emitted, with 0 if the key does not end up
+    in it or was there before, so groups that are only passed through, or only
+    named by a late update, are known too.  Frames are taken one at a time and
+    only the latest row is kept.  Expects columns ``__ts, partition, offset, group``.
     """
-    pdf = _gather(frames)
-    current, last = None, None
+    before, last = None, None
     if state.exists:
-        current, ts, part, off = state.get
-        last = (ts, part, off)
-    out = []
-    for ts, part, off, group in pdf[["__ts", "partition", "offset", "group"]].itertuples(index=False):
-        order = (int(ts), int(part), int(off))
-        if not _newer(order, last):
+        before, *position = state.get
+        last = tuple(position)
+    current, deltas = before, {}
+    for pdf in frames:
+        if pdf.empty:
             continue
-        if current is not None:
-            out.append((part, off, 1, current, -1))
-        out.append((part, off, 2, group, 1))
-        current, last = group, order
+        deltas.update(dict.fromkeys(pdf["group"], 0))
+        row = pdf.sort_values(ORDER, kind="stable").iloc[-1]
+        order = tuple(int(row[c]) for c in ORDER)
+        if last is None or order > last:
+            current, last = row["group"], order
     if last is not None:
         state.update((current, *last))
-    yield pd.DataFrame(out, columns=["partition", "offset", "step", "delta_group", "delta"])
+    if current != before:
+        deltas[current] += 1
+        if before is not None:
+            deltas[before] = deltas.get(before, 0) - 1
+    yield pd.DataFrame(list(deltas.items()), columns=["delta_group", "delta"])
 
 
 FIRST_SEEN_STATE = "seen boolean"
@@ -84,39 +83,26 @@ def first_seen_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Itera
                          "first_timestamp": first["timestamp"]}])
 
 
-ONCE_STATE = "seen long, last_ts long, last_partition int, last_offset long"
+ONCE_STATE = "seen int"
 ONCE_OUTPUT = "key string, partition int, offset long, in_result boolean"
 
 
 def seen_once_changes_state(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A key enters the seen-once table at its first record and leaves at its second.
+    """A key enters the seen-once table at its first record and leaves at its second to arrive.
 
-    After the second record nothing can change, so later records of the key
-    are passed over without being gathered.
+    A record counts whatever its time, so a late one removes the key as well.
+    Frames are taken one at a time and at most two rows are kept.
     """
-    seen, last = 0, None
-    if state.exists:
-        seen, ts, part, off = state.get
-        last = (ts, part, off)
-    if seen >= 2:
-        for _ in frames:
-            pass
-        yield pd.DataFrame(columns=["key", "partition", "offset", "in_result"])
-        return
-    pdf = _gather(frames)
-    out = []
-    for ts, part, off in pdf[["__ts", "partition", "offset"]].itertuples(index=False):
-        order = (int(ts), int(part), int(off))
-        if not _newer(order, last):
-            continue
-        seen, last = seen + 1, order
-        if seen == 1:
-            out.append((key[0], part, off, True))
-        elif seen == 2:
-            out.append((key[0], part, off, False))
-    if last is not None:
-        state.update((seen, *last))
-    yield pd.DataFrame(out, columns=["key", "partition", "offset", "in_result"])
+    seen = state.get[0] if state.exists else 0
+    first = pd.DataFrame(columns=[*ORDER])
+    for pdf in frames:
+        if seen < 2 and not pdf.empty:
+            rows = pdf[ORDER] if first.empty else pd.concat([first, pdf[ORDER]])
+            first = rows.sort_values(ORDER, kind="stable").head(2 - seen)
+    state.update((seen + len(first),))
+    yield pd.DataFrame([(key[0], int(part), int(off), seen + i == 0)
+                        for i, (part, off) in enumerate(zip(first["partition"], first["offset"]))],
+                       columns=["key", "partition", "offset", "in_result"])
 
 
 def _to_state_value(v):

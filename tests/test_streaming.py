@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from keyledger.plans import bank, colors, posts, profiles, words
+from keyledger.plans import bank, colors, customers, posts, profiles, words
 from keyledger.streaming import jobs as SJ
 from keyledger.streaming.runner import drain
 from tests.conftest import scale_dir
@@ -207,3 +209,79 @@ def test_stream_source_returns_the_whole_topic(spark):
     got = SJ.stream_source(spark, scale_dir("sf0.001"))
     want = spark.read.parquet(f"{scale_dir('sf0.001')}/post_feed.parquet")
     assert same(got, want)
+
+
+def test_index_job_continues_on_a_compacted_index(spark, staged, scratch):
+    source, index_path = f"{scratch}/source", f"{scratch}/index_posts/index"
+    folder = f"{source}/post_feed.parquet"
+    os.makedirs(folder)
+    parts = sorted(glob.glob(f"{staged}/post_feed.parquet/part-*.parquet"))
+    for some in (parts[:2], parts[2:]):
+        for part in some:
+            os.link(part, f"{folder}/{os.path.basename(part)}")
+        run(SJ.index_posts_job(spark, source, scratch, files_per_batch=1))
+        before = spark_rows(SJ.read_index(spark, index_path))
+        compacted = SJ.compact_index(spark, index_path)
+        assert compacted.count() == compacted.select("id").distinct().count()
+        assert spark_rows(SJ.read_index(spark, index_path)) == before
+        assert same(SJ.compact_index(spark, index_path), compacted)
+    assert same(SJ.read_index(spark, index_path), posts.index_posts(spark, scale_dir("odd")))
+
+
+def test_filtered_topics_are_indexed(spark, staged, scratch):
+    odd = scale_dir("odd")
+    run(SJ.tracked_post_index_job(spark, staged, scratch, files_per_batch=1))
+    assert same(SJ.read_index(spark, f"{scratch}/tracked_post_index/index"), posts.tracked_post_index(spark, odd))
+    run(SJ.high_follower_index_job(spark, staged, scratch, files_per_batch=1))
+    assert same(SJ.read_index(spark, f"{scratch}/high_follower_index/index"), posts.high_follower_index(spark, odd))
+
+
+def test_rekeyed_topic_keeps_each_customers_order(spark, staged, scratch):
+    run(SJ.rekey_transactions_job(spark, staged, scratch, files_per_batch=1))
+    topic = f"{scratch}/rekey_transactions/topic"
+    written = spark.read.parquet(topic)
+    assert same(written.select("key", "value", "partition", "offset"), bank.rekey_transactions(spark, scale_dir("odd")))
+    assert written.groupBy("key").agg(F.countDistinct("key_partition").alias("n")).where("n > 1").count() == 0
+    for folder in glob.glob(f"{topic}/batch_id=*/key_partition=*"):
+        rows = [r for file in sorted(glob.glob(f"{folder}/part-*")) for r in
+                pq.read_table(file, columns=["partition", "offset"]).to_pylist()]
+        positions = [(r["partition"], r["offset"]) for r in rows]
+        assert positions == sorted(positions)
+
+
+def test_customer_records_are_split_into_topic_and_dead_letters(spark, scratch):
+    odd = scale_dir("odd")
+    run(SJ.customer_records_job(spark, odd, scratch))
+    assert same(spark.read.parquet(f"{scratch}/customer_records/topic"), customers.upgrade_customer_records(spark, odd))
+    assert same(spark.read.parquet(f"{scratch}/customer_records/rejects"), customers.customer_record_rejects(spark, odd))
+
+
+def late_second_file(spark, root, table, rows, schema):
+    """Two files of a topic, one row each; the second row has the earlier time."""
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        yield i
+
+
+def test_late_votes_and_profiles_count_in_later_batches(spark, scratch):
+    early, late = datetime(2026, 3, 2, 9), datetime(2026, 3, 2, 10)
+    votes = [(None, "ann,red", "votes", 0, 1, late), (None, "ann,blue", "votes", 0, 2, early)]
+    schema = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    for _ in late_second_file(spark, scratch, "color_votes", votes, schema):
+        run(SJ.favorite_color_clean_job(spark, scratch, scratch))
+        run(SJ.favorite_color_count_job(spark, scratch))
+    counts = SJ.current_from_changelog(spark, f"{scratch}/favorite_color/color_counts", ["color"])
+    assert {r["color"]: r["count"] for r in counts.collect()} == {"red": 1, "blue": 0}
+
+    profile = "firstname string, lastname string, countrycode string, rating double, partition int, offset long, timestamp timestamp"
+    seen = [("Ann", "Lee", "NZ", 3.0, 0, 1, late), ("Bo", "Ray", "NZ", 3.0, 0, 2, early)]
+    for _ in late_second_file(spark, scratch, "user_profiles", seen, profile):
+        run(SJ.once_changes_job(spark, scratch, scratch))
+    changes = spark.read.parquet(f"{scratch}/country_code_once_changes/topic")
+    assert sorted((r["offset"], r["in_result"]) for r in changes.collect()) == [(1, True), (2, False)]
+
+
+def test_stream_results_by_batch_agree_with_the_batch_jobs(spark):
+    root = scale_dir("sf0.001")
+    assert same(SJ.balance_topic_records(spark, root).drop("batch_id"), bank.balance_json_records(spark, root))
+    assert same(SJ.color_count_changelog_stream(spark, root).drop("batch_id"), colors.favorite_color_counts(spark, root))
