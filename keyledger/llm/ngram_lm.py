@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.llm.tables import fresh_dir
 from keyledger.llm.texts import LOWER, bytes_of, pieces, slices, word_bounds, word_hashes
+from keyledger.session import run_dir
 
 END = np.uint64(0x5EED_0F_7E87_E4D1)
 HALF = np.uint64(32)
@@ -195,7 +195,7 @@ def learned_model(docs: DataFrame) -> WordPairModel:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = 4 * parts
-    arrays = SharedArrays(fresh_dir(spark, "word-pairs"))
+    arrays = SharedArrays(run_dir(spark, "word-pairs"))
     texts = docs.select("text")
 
     def counted(of: str, frequent: np.ndarray) -> DataFrame:

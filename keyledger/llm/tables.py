@@ -1,39 +1,10 @@
-"""Intermediate tables in the cluster's shared folder, and bounded samples of labelled rows."""
+"""Folds and bounded samples of rows, chosen by hashes of their keys."""
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.session import run_dir
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run, below the shared folder that ``spark.checkpoint.dir`` names.
-
-    A local session without that setting gets a temporary folder, which its
-    single machine shares with itself; a cluster session must name one.
-    """
-    context = spark.sparkContext
-    unset = not spark.conf.get("spark.checkpoint.dir", None) and not context.getCheckpointDir()
-    if unset and context.master.startswith("local["):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="keyledger-"))
-    return run_dir(spark, name)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, written to the shared folder and read back.
-
-    Later reads neither repeat the work nor depend on an executor that may be
-    lost, and Spark knows the table's size when it chooses a join.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def fold(key: str, parts: int) -> Column:
     """The part, from 0 to ``parts - 1``, that a row's key belongs to: CRC-32 of the key as text."""
