@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm import bpe, language, mixing, queries, simhash
@@ -35,18 +35,43 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(quality_score(F.col("text"), model) >= queries.GOOD)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Rows (document, row): all columns of each document, and its id with a hash of its text.
+
+    Ids may repeat or be missing; only rows that repeat both id and text share a ``row``.
+    """
+    return docs.select(F.struct(*docs.columns).alias("document"), row_of(docs))
+
+
+def row_of(docs: DataFrame) -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    found = simhash.near_duplicates(operands(docs), width=3, bits=2)
-    copies = found.where("component <> id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that share the smallest id one stays too.  A document without an id
+    goes if a group with ids holds it; others without an id stay once.
+    """
+    found = simhash.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text", row_of(docs)), 3, 2, ("row",))
+    found = stored(found, "groups")
+    first = (found.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "row")).alias("first"))
+             .select("first.row", F.lit(True).alias("first")))
+    rows = stored(found.groupBy("row").agg(F.count("print").alias("times")).join(first, "row", "left"), "group-rows")
+    repeated = rows.where("first and times > 1").select("row")
+    others = told_apart(docs).join(rows.where("first is null or times > 1").select("row"), "row", "left_anti")
+    once = told_apart(docs).join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return others.select("document.*").union(once.select("document.*"))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat each document as often as the mix takes it; documents it never takes, or without words, go."""
-    taken = mixing.mixed(operands(docs), (5, 2, 1), 3).where("taken > 0")
-    times = taken.select(F.col("id").alias("doc_id"), F.expr("cast(taken / size as int)").alias("times"))
-    repeated = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(times, "doc_id")
+    """Repeat each document as often as the mix takes it; documents it never takes, or without words, go.
+
+    Rows that repeat both id and text are all taken equally often.
+    """
+    taken = mixing.mixed(docs.select(row_of(docs).alias("id"), "text", "source"), (5, 2, 1), 3).where("size > 0")
+    times = taken.groupBy(F.col("id").alias("row")).agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    repeated = told_apart(docs).join(times.where("times > 0"), "row")
     return repeated.select("document", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("document.*")
 
 

@@ -110,7 +110,6 @@ def united(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def shard_links(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
     """Links (a, b) that connect whatever is within ``bits`` bits in a shard: at most one for each fingerprint."""
-    rows = rows.sort_values("id", ignore_index=True)
     prints, home = rows["print"].to_numpy().view(np.uint64), np.flatnonzero(~rows["guest"].to_numpy())
     root = np.arange(len(rows))
     width = min(len(home), COMPARED_AT_ONCE)
@@ -123,21 +122,23 @@ def shard_links(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
             if (i != j).any():
                 root = united(len(rows), np.concatenate([i, np.arange(len(rows))]), np.concatenate([j, root]))
     linked = np.flatnonzero(root != np.arange(len(rows)))
-    ids = rows["id"].to_numpy()
-    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+    return pd.DataFrame({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
 
-def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2) -> DataFrame:
-    """Rows (id, print, component) for ``docs`` with ``id`` (long) and ``text``.
+def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (id, print, group, component) and the ``carried`` columns for ``docs`` with ``id`` (long) and ``text``.
 
-    ``component`` is the smallest id that can be reached over links between
-    texts whose fingerprints differ in at most ``bits`` bits, itself included.
-    Texts without words all have the fingerprint 0 and link like any others; a
-    repeated id keeps all its rows.  The tree is built from a bounded sample of
-    fingerprints and only decides where pairs meet, never which are found.
+    Texts are linked if their fingerprints differ in at most ``bits`` bits.
+    ``group`` is a fingerprint that all texts within reach of each other share,
+    and ``component`` their smallest id, or null if none has an id.  Texts
+    without words all have the fingerprint 0 and link like any others; a repeated
+    id keeps all its rows and links nothing by itself.  The tree is built from a
+    bounded sample of fingerprints and only decides where pairs meet, never which
+    are found.
     """
-    prints = stored(docs.select(F.col("id").cast("long"), fingerprints(F.col("text"), width).alias("print")), "prints")
-    distinct = stored(prints.groupBy("print").agg(F.min("id").alias("id")).where("id is not null"), "distinct-prints")
+    prints = docs.select(F.col("id").cast("long"), *carried, fingerprints(F.col("text"), width).alias("print"))
+    prints = stored(prints, "prints")
+    distinct = stored(prints.groupBy("print").agg(F.min("id").alias("id")), "distinct-prints")
     size = distinct.count()
     depth = min(MOST_SHARDS, max(1, size // SHARD_ROWS)).bit_length() - 1 + (size > SHARD_ROWS)
     sample = sample_by_hash(distinct, "print", SAMPLE_PER_SHARD << depth, size).select("print").toPandas()["print"]
@@ -145,13 +146,13 @@ def near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2) -> DataFrame
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            row, shard, guest = tree.shards(batch["print"].to_numpy().view(np.uint64), bits)
-            yield pd.DataFrame({"shard": shard, "guest": guest, "id": batch["id"].to_numpy()[row],
-                                "print": batch["print"].to_numpy()[row]})
+            own = batch["print"].to_numpy()
+            row, shard, guest = tree.shards(own.view(np.uint64), bits)
+            yield pd.DataFrame({"shard": shard, "guest": guest, "print": own[row]})
 
-    links = (distinct.mapInPandas(dealt, "shard long, guest boolean, id long, print long")
+    links = (distinct.select("print").mapInPandas(dealt, "shard long, guest boolean, print long")
              .groupBy("shard").applyInPandas(lambda rows: shard_links(rows, bits), "a long, b long"))
-    groups = components(stored(links, "print-links"))
-    merged = distinct.join(groups, "id", "left").select(
-        F.col("print"), F.coalesce("component", "id").alias("component"))
-    return prints.join(merged, "print", "left").select("id", "print", "component")
+    reached = components(stored(links, "print-links")).select(F.col("id").alias("print"), F.col("component").alias("group"))
+    grouped = stored(distinct.join(reached, "print", "left").withColumn("group", F.coalesce("group", "print")), "print-groups")
+    least = grouped.groupBy("group").agg(F.min("id").alias("component"))
+    return prints.join(grouped.drop("id").join(least, "group"), "print").select("id", *carried, "print", "group", "component")

@@ -271,6 +271,22 @@ def test_pipeline_keeps_columns_and_digests(spark):
     assert held["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_stages_tell_rows_apart_whose_ids_repeat(spark):
+    a, b, c, d = (prose("xx", 40, seed) for seed in range(4))
+    rows = [(1, a, "s"), (1, a, "s"), (1, b, "s"), (2, b, "s"), (3, c, None), (None, c, "s"), (None, d, None), (None, d, "s"),
+            (4, None, "s"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("row", F.lit("clash"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(r["text"] for r in kept.collect()) == Counter([a, b, c, d, None])
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (1, b), (3, c), (None, d), (4, None)}
+    one_source = docs.withColumn("source", F.lit("s"))  # its target is its size, so each document is taken once
+    taken = corpus_pipeline.target_mix(spark, one_source, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in taken) == Counter((i, t) for i, t, _ in rows if t)
+    assert corpus_pipeline.one_of_each_group(spark, docs.where("false"), "").count() == 0
+    assert corpus_pipeline.target_mix(spark, docs.where("false"), "").count() == 0
+
+
 def test_folds_follow_crc32(spark):
     from keyledger.llm.tables import fold
     found = spark.range(50).select("id", fold("id", 7).alias("f")).collect()
