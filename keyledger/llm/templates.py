@@ -23,45 +23,91 @@ from keyledger.llm.urls import host_of
 from keyledger.session import stored
 
 #: Elements that never hold an article's text.
-SIDE_TAGS = frozenset("head script style noscript template nav header footer aside form button select textarea menu dialog "
+SIDE_TAGS = frozenset("head script style noscript template nav header footer aside button select textarea menu dialog "
                       "iframe object svg canvas audio video".split())
-#: Words in an element's class, id or role that mark it as something beside the article.
-SIDE_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
-                       "complementary contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation "
-                       "newsletter notice notices popup promo promotion related search share sharing sidebar signup social "
-                       "sponsor sponsored subscribe toolbar widget widgets".split())
+#: Names given as class, id or role to elements beside the article.
+SIDE_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comment-list comments "
+                       "comments-area complementary contentinfo cookie cookie-banner cookie-notice cookies disqus footer form "
+                       "header menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
+                       "related-posts search share share-buttons sharing sidebar signup site-footer site-header social sponsor "
+                       "sponsored subscribe toolbar widget widget-area widgets".split())
 #: Elements inside a line; all others begin a new block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = ("article", "main")
+#: Elements that no name puts beside the article.
+ENCLOSING = ("html", "body", *ARTICLES)
+
+
+class Element:
+    """An open or closed element; ``side`` is the outermost element beside the article that it lies in."""
+
+    __slots__ = ("tag", "path", "outer", "hidden", "named", "side")
+
+    def __init__(self, tag: str, path: str, outer: Element | None, named: bool) -> None:
+        self.tag, self.path, self.outer, self.named = tag, path, outer, named
+        self.hidden = tag in SIDE_TAGS or outer is not None and outer.hidden
+        self.side: Element | None = None
 
 
 class Page(HTMLParser):
-    """One pass over a page: the path, side mark and text of each stretch of text."""
+    """One pass over a page: the path, side mark and text of each stretch of text.
+
+    Forms and elements with a side name lie beside the article unless they
+    enclose it.  The article is the first main element, else the first article
+    element; on a page with neither, an element encloses it that holds nine
+    tenths of the text outside other side elements.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether beside the article
+        self.open = [Element("", "", None, False)]
+        self.all = self.open[:]
+        self.article: Element | None = None
         self.elements: dict[str, int] = defaultdict(int)
-        self.texts: list[tuple[str, bool, str]] = []
+        self.pieces: list[tuple[Element, str]] = []
         self.feed(html)
         self.close()
+        self.free_article()
+        self.texts = [(e.path, e.hidden or e.side is not None, text) for e, text in self.pieces]
+
+    def free_article(self) -> None:
+        """Take the side marks from the elements that enclose the article."""
+        outer = self.article
+        while outer:
+            outer.named, outer = False, outer.outer
+        while True:
+            for e in self.all:  # outer elements come first
+                e.side = e.outer and e.outer.side or (e if e.named else None)
+            sizes: dict[Element | None, int] = defaultdict(int)
+            for e, text in self.pieces:
+                if not e.hidden:
+                    sizes[e.side] += len(text.strip())
+            free = sizes.pop(None, 0)
+            largest = max(sizes, key=sizes.__getitem__, default=None)
+            if self.article or not largest or sizes[largest] <= 9 * free:
+                return
+            largest.named = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, path, side = self.open[-1]
+        outer = self.open[-1]
         if tag not in INLINE:
-            self.texts.append((path, side, " "))
+            self.pieces.append((outer, " "))
         if tag in EMPTY:
             return
         label, names = tag, [v for k, v in attrs if k in ("class", "id", "role") and v]
         if names:
             label += "." + re.sub(r"[\s/\d]+", ".", ".".join(names))
-            side = side or not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", " ".join(names).lower()))
+        named = tag == "form" or tag not in ENCLOSING and not SIDE_NAMES.isdisjoint(" ".join(names).lower().split())
         # a paragraph or line element that is never closed does not make what follows a part of it
-        path = path if tag in INLINE or tag == "p" else f"{path}/{label}"
+        path = outer.path if tag in INLINE or tag == "p" else f"{outer.path}/{label}"
         self.elements[path] += 1
-        self.open.append((tag, path, side or tag in SIDE_TAGS))
+        inner = Element(tag, path, outer, named)
+        if tag in ARTICLES and not inner.hidden and (not self.article or (self.article.tag, tag) == ("article", "main")):
+            self.article = inner
+        self.open.append(inner)
+        self.all.append(inner)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -70,14 +116,14 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
         if tag not in INLINE:
-            self.texts.append((*self.open[-1][1:], " "))
+            self.pieces.append((self.open[-1], " "))
 
     def handle_data(self, data: str) -> None:
-        self.texts.append((*self.open[-1][1:], data))
+        self.pieces.append((self.open[-1], data))
 
 
 def within(path: str, outer: str) -> bool:

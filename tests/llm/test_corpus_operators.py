@@ -233,6 +233,15 @@ def test_page_text(spark):
     assert templates.extracted(pages.where("false")).count() == 0
 
 
+def test_side_names_do_not_hide_what_encloses_the_article():
+    article = "<article class='post comments-open'><h1>Title</h1><p>Text</article>"
+    for body in (f"<body class='single no-sidebar'>{article}", f"<body class='sidebar'><div class='content has-header'>{article}</div>",
+                 f"<div class='widget'>{article}</div><div class='ad'>Buy</div>", f"<form id='page'>{article}</form><form>Mail</form>",
+                 "<div class='widget'><h1>Title</h1><div class='entry'>Text</div></div><div class='ad'>Buy</div>",
+                 "<main class='search'><h1>Title</h1>Text<div class='share'>Share</div></main>"):
+        assert templates.main_text(f"<html class='menu'>{body}</html>", None) == "Title Text"
+
+
 def test_neighbours_against_brute_force(spark):
     own = np.random.default_rng(1)
     centres = own.normal(size=(20, 16))
