@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.mixing import words
-from keyledger.llm.tables import sample_by_hash
 
 BUCKETS = 1 << 13
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30
+#: So many ids of trusted documents are sent to every executor; more are joined by a shuffle.
+MOST_SENT = 4_000_000
 
 
 def held(df: DataFrame, **columns: Column) -> DataFrame:
@@ -64,32 +65,35 @@ def hashed(docs: DataFrame) -> DataFrame:
     return held(docs, __two=pairs(F.col("__one"), 1))
 
 
-def wording_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """The log-likelihood ratio of each bucket, from all ``docs`` and the ``trusted`` ones (both id, text).
+def wording_weights(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
+    """The log-likelihood ratio of each bucket, from all ``docs`` (id, text) and those of them that ``trusted_ids`` names.
 
-    Every bucket has one occurrence more than counted, in either model.
+    Every bucket has one occurrence more than counted, in either model.  One
+    pass over the texts counts for both.
     """
-    def counts(rows: DataFrame) -> dict[int, int]:
-        bucket = hashed(rows).select(F.explode(buckets(F.col("__one"), F.col("__two"))).alias("bucket"))
-        return {r["bucket"]: r["count"] for r in bucket.groupBy("bucket").count().collect()}  # one row a bucket
-
-    raw, target = counts(docs), counts(trusted)
+    named = trusted_ids.select("id").distinct().withColumn("trusted", F.lit(True))
+    size = named.count()
+    if size == 0:
+        return [0.0] * BUCKETS
+    rows = hashed(docs.join(F.broadcast(named) if size <= MOST_SENT else named, "id", "left"))
+    bucket = rows.select("trusted", F.explode(buckets(F.col("__one"), F.col("__two"))).alias("bucket"))
+    counts = bucket.groupBy("bucket").agg(F.count("bucket").alias("raw"), F.count("trusted").alias("target")).collect()
+    raw, target = ({r["bucket"]: r[name] for r in counts} for name in ("raw", "target"))  # one row a bucket
     all_raw, all_target = sum(raw.values()) + BUCKETS, sum(target.values()) + BUCKETS
     return [math.log((target.get(b, 0) + 1) / all_target) - math.log((raw.get(b, 0) + 1) / all_raw)
             for b in range(BUCKETS)]
 
 
-def judged(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = -0.1, trusted_rows: int = 20_000) -> DataFrame:
+def judged(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = -0.1) -> DataFrame:
     """Rows (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, ratio, kept).
 
-    ``docs`` has ``id`` and ``text``; ``trusted_ids`` names trusted documents, of
-    which about ``trusted_rows`` make the target model.  The raw model counts
-    every document.  A null text has no words and fails; without trusted
-    documents only the plain measures decide.
+    ``docs`` has ``id`` and ``text``; ``trusted_ids`` names trusted documents,
+    all of which make the target model.  The raw model counts every document.
+    A null text has no words and fails; without trusted documents only the
+    plain measures decide.
     """
     docs = docs.select("id", "text")
-    chosen = sample_by_hash(trusted_ids.select("id"), "id", trusted_rows)
-    weights = wording_weights(docs, docs.join(F.broadcast(chosen), "id", "left_semi")) if not chosen.isEmpty() else [0.0] * BUCKETS
+    weights = wording_weights(docs, trusted_ids)
     weight = F.lit(weights)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))

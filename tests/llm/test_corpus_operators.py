@@ -193,6 +193,12 @@ def test_quality_measures_and_wording(spark, docs, texts):
     assert quality_rules.judged(docs.where("false"), docs.where("false")).count() == 0
 
 
+def test_wording_counts_every_trusted_document(spark):
+    docs = spark.range(25_000).select("id", F.concat(F.lit("word"), "id").alias("text"))
+    assert set(quality_rules.wording_weights(docs, docs)) == {0.0}  # both models count the same texts
+    assert quality_rules.judged(docs, docs).where("ratio <> 0").count() == 0
+
+
 RULES = [("allow", "com/"), ("block", "shop.com/sale/"), ("allow", "www.shop.com/sale/")]
 
 
