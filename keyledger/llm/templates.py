@@ -1,22 +1,23 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Elements are told apart by their path from the root.  Elements that occur
-equally often on every page of a host form an equivalence class; a class that
-occurs once a page is part of the template, and since a path contains the paths
-of the elements around it, the classes nest.  The template element that holds
-the article is the slot to extract; what a page puts into menus, adverts and
-other side elements inside it is left out.
+The tokens of a page are its elements and its blocks of text, each told apart by
+the path of tags around it.  Tokens that occur equally often on every page of a
+host form an equivalence class; a class found on nearly all pages is part of the
+template.  The smallest element that holds all other text of a page is the slot
+to extract.  A repeated text between the varying ones stays, as it may belong to
+the articles.  Elements that by their tag or name hold menus, adverts and the
+like are left out.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.urls import host_of
@@ -38,21 +39,25 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ARTICLES = ("article", "main")
 #: Elements that no name puts beside the article.
 ENCLOSING = ("html", "body", *ARTICLES)
+#: The template is deduced from so many pages of a host at least, and its tokens are on this share of them.
+LEAST_PAGES = 3
+LEAST_SHARE = 0.9
 
 
 class Element:
     """An open or closed element; ``side`` is the outermost element beside the article that it lies in."""
 
-    __slots__ = ("tag", "path", "outer", "hidden", "named", "side")
+    __slots__ = ("tag", "path", "outer", "hidden", "named", "side", "article")
 
     def __init__(self, tag: str, path: str, outer: Element | None, named: bool) -> None:
         self.tag, self.path, self.outer, self.named = tag, path, outer, named
         self.hidden = tag in SIDE_TAGS or outer is not None and outer.hidden
         self.side: Element | None = None
+        self.article = tag in ARTICLES or outer is not None and outer.article
 
 
 class Page(HTMLParser):
-    """One pass over a page: the path, side mark and text of each stretch of text.
+    """One pass over a page: its elements and its blocks of text, each a list of (element, text).
 
     Forms and elements with a side name lie beside the article unless they
     enclose it.  The article is the first main element, else the first article
@@ -65,12 +70,10 @@ class Page(HTMLParser):
         self.open = [Element("", "", None, False)]
         self.all = self.open[:]
         self.article: Element | None = None
-        self.elements: dict[str, int] = defaultdict(int)
-        self.pieces: list[tuple[Element, str]] = []
+        self.blocks: list[list[tuple[Element, str]]] = [[]]
         self.feed(html)
         self.close()
         self.free_article()
-        self.texts = [(e.path, e.hidden or e.side is not None, text) for e, text in self.pieces]
 
     def free_article(self) -> None:
         """Take the side marks from the elements that enclose the article."""
@@ -81,9 +84,10 @@ class Page(HTMLParser):
             for e in self.all:  # outer elements come first
                 e.side = e.outer and e.outer.side or (e if e.named else None)
             sizes: dict[Element | None, int] = defaultdict(int)
-            for e, text in self.pieces:
-                if not e.hidden:
-                    sizes[e.side] += len(text.strip())
+            for block in self.blocks:
+                for e, text in block:
+                    if not e.hidden:
+                        sizes[e.side] += len(text.strip())
             free = sizes.pop(None, 0)
             largest = max(sizes, key=sizes.__getitem__, default=None)
             if self.article or not largest or sizes[largest] <= 9 * free:
@@ -93,16 +97,13 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         outer = self.open[-1]
         if tag not in INLINE:
-            self.pieces.append((outer, " "))
+            self.blocks.append([])
         if tag in EMPTY:
             return
-        label, names = tag, [v for k, v in attrs if k in ("class", "id", "role") and v]
-        if names:
-            label += "." + re.sub(r"[\s/\d]+", ".", ".".join(names))
-        named = tag == "form" or tag not in ENCLOSING and not SIDE_NAMES.isdisjoint(" ".join(names).lower().split())
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        named = tag == "form" or tag not in ENCLOSING and not SIDE_NAMES.isdisjoint(names.lower().split())
         # a paragraph or line element that is never closed does not make what follows a part of it
-        path = outer.path if tag in INLINE or tag == "p" else f"{outer.path}/{label}"
-        self.elements[path] += 1
+        path = outer.path if tag in INLINE or tag == "p" else f"{outer.path}/{tag}"
         inner = Element(tag, path, outer, named)
         if tag in ARTICLES and not inner.hidden and (not self.article or (self.article.tag, tag) == ("article", "main")):
             self.article = inner
@@ -120,73 +121,92 @@ class Page(HTMLParser):
                 del self.open[i:]
                 break
         if tag not in INLINE:
-            self.pieces.append((self.open[-1], " "))
+            self.blocks.append([])
 
     def handle_data(self, data: str) -> None:
-        self.pieces.append((self.open[-1], data))
+        self.blocks[-1].append((self.open[-1], data))
 
 
-def within(path: str, outer: str) -> bool:
-    return path == outer or path.startswith(outer + "/")
+def shown(page: Page) -> Iterator[tuple[int, Element, str]]:
+    """The token, element and text of each block, without side elements."""
+    for block in page.blocks:
+        parts = [(e, text) for e, text in block if not e.hidden and not e.side]
+        text = " ".join("".join(text for _, text in parts).split())
+        if text:
+            yield token(parts[0][0].path, text), parts[0][0], text
 
 
-def tag_of(path: str) -> str:
-    return path.rpartition("/")[2].partition(".")[0]
+def around(e: Element | None) -> list[Element]:
+    """The elements that hold a text, innermost first, without paragraphs and line elements."""
+    found = []
+    while e:
+        if e.tag not in INLINE and e.tag != "p":
+            found.append(e)
+        e = e.outer
+    return found
 
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """The text in the elements at ``slot``, without side elements; white space and block borders become one space.
+def token(path: str, text: str = "") -> int:
+    """A signed 64-bit number for an element's path or a text at that path."""
+    return xxhash.xxh64_intdigest(f"{path}\0{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
-    A page without that element gives the text of its article or main element,
-    and one without either gives all its text beside side elements.
-    """
-    page = Page(html or "")
-    slots = [slot] if slot in page.elements else [p for p in page.elements if tag_of(p) in ARTICLES] or [""]
-    kept = "".join(text if not side and any(within(path, s) for s in slots) else " " for path, side, text in page.texts)
-    return " ".join(kept.split())
 
+def main_text(html: str | None, template: Collection[int] = ()) -> str:
+    """The text, without side elements, of the smallest element that holds all texts outside the ``template``.
 
-def page_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (host, page, path, n, chars): how often a page has an element and how much article text lies in it."""
+    If article and main elements hold most of those texts, they are the slot.
+    White space and block borders become one space.
+    """
+    blocks = list(shown(Page(html or "")))
+    own = [(e, len(text)) for key, e, text in blocks if key not in template]
+    if 2 * sum(n for e, n in own if e.article) > sum(n for _, n in own):
+        return " ".join(text for _, e, text in blocks if e.article)
+    if len(own) < len(blocks):
+        shared = set.intersection(*[set(around(e)) for e, _ in own]) if own else set()
+        slot = next((e for e in around(own[0][0]) if e in shared), None) if own else None
+        blocks = [b for b in blocks if slot in around(b[1])]
+    return " ".join(text for _, _, text in blocks)
+
+
+def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (host, page, token, n, is_text, longest): how often a page has a token, and the page's longest text."""
     for batch in batches:
         rows = []
-        for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
-            found = Page(html or "")
-            chars: dict[str, int] = defaultdict(int)
-            for path, side, text in found.texts:
-                if not side:
-                    chars[path] += len(text)
-            rows += [(host, page, path, n, sum(c for p, c in chars.items() if within(p, path)))
-                     for path, n in found.elements.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "path", "n", "chars"])
-
-
-def host_slots(pages: DataFrame) -> DataFrame:
-    """Rows (host, slot): the template element of each host that holds the article.
-
-    Two elements have the same occurrence vector if the sums of their counts,
-    each times a random number of its page, are equal; no task ever sees all
-    pages of a host.  Of the template's elements an article or main element
-    comes first, else the innermost one that holds half of the host's text.
+        for host, number, html in zip(batch["host"], batch["page"], batch["html"]):
+            page = Page(html or "")
+            texts: dict[int, int] = defaultdict(int)
+            longest = (0, 0)
+            for key, _, text in shown(page):
+                texts[key] += 1
+                longest = max(longest, (len(text), key))
+            elements = Counter(e.path for e in page.all if e.tag not in INLINE and e.tag != "p")
+            rows += [(host, number, token(path), n, False, longest[1]) for path, n in elements.items()]
+            rows += [(host, number, key, n, True, longest[1]) for key, n in texts.items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "is_text", "longest"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Rows (host, template): the texts, as tokens, that belong to the template of each host.
+
+    Two tokens have the same occurrence vector if the sums of their counts, each
+    times a random number of its page, are equal; no task ever sees all pages of
+    a host.  A text that always comes with the same longest text is no template
+    but part of an article that the host shows on several pages.
     """
     number = F.pmod(F.xxhash64("page"), F.lit(1 << 40)).cast("decimal(20,0)")
-    pages = pages.withColumn("page", F.xxhash64("page", "html"))
-    elements = (pages.select("host", "page", "html")
-                .mapInPandas(page_elements, "host string, page long, path string, n long, chars long")
-                .groupBy("host", "path").agg(F.sum(F.col("n") * number).alias("vector"), F.sum(number).alias("once"),
-                                             F.count("path").alias("pages"), F.sum("chars").alias("chars")))
-    elements = stored(elements, "page-elements")
-    of_class = Window.partitionBy("host", "vector")
-    of_host = Window.partitionBy("host")
-    tag = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
-    template = (elements.withColumn("members", F.count("path").over(of_class))
-                .withColumn("text", F.max("chars").over(of_host)).withColumn("most", F.max("pages").over(of_host))
-                .where((F.col("vector") == F.col("once")) & (2 * F.col("pages") >= F.col("most"))
-                       & (2 * F.col("chars") >= F.col("text")) & (F.col("members") > 1)))
-    depth = F.size(F.split("path", "/"))
-    article = tag.isin(*ARTICLES)
-    best = F.struct(article, F.when(article, -depth).otherwise(depth), "chars", "path")
-    return template.groupBy("host").agg(F.max_by("path", best).alias("slot"))
+    pages = pages.select(F.xxhash64("host").alias("host"), F.xxhash64("page", "html").alias("page"), "html")
+    tokens = (pages.mapInPandas(page_tokens, "host long, page long, token long, n long, is_text boolean, longest long")
+              .groupBy("host", "token", "is_text")
+              .agg(F.sum(F.col("n") * number).alias("vector"), F.count("page").alias("pages"),
+                   (F.min("longest") != F.max("longest")).alias("varied"))
+              .where(F.col("pages") >= LEAST_PAGES))
+    tokens = stored(tokens, "page-tokens")
+    root = tokens.where(~F.col("is_text") & (F.col("token") == token(""))).select("host", F.col("pages").alias("all"))
+    common = tokens.join(F.broadcast(root), "host").where(F.col("pages") >= LEAST_SHARE * F.col("all"))
+    classes = common.groupBy("host", "vector").agg(
+        F.count("token").alias("members"), F.collect_list(F.when(F.col("is_text") & F.col("varied"), F.col("token"))).alias("texts"))
+    return (classes.where((F.col("members") > 1) & (F.size("texts") > 0))
+            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -195,10 +215,11 @@ def extracted(pages: DataFrame) -> DataFrame:
     Pages without a url count as one host.
     """
     pages = pages.select("id", "url", "html", host_of(F.col("url")).alias("host"))
-    slots = stored(host_slots(pages.select("host", F.col("id").alias("page"), "html")), "page-slots")
+    templates = stored(host_templates(pages.select("host", F.col("id").alias("page"), "html")), "page-templates")
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, s) for h, s in zip(html, slot)], dtype=object)
+    def text(html: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, () if t is None else set(t)) for h, t in zip(html, template)], dtype=object)
 
-    return pages.join(slots, "host", "left").select("id", "url", text("html", "slot").alias("text"))
+    pages = pages.withColumn("host", F.xxhash64("host"))
+    return pages.join(templates, "host", "left").select("id", "url", text("html", "template").alias("text"))

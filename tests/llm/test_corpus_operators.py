@@ -245,7 +245,17 @@ def test_side_names_do_not_hide_what_encloses_the_article():
                  f"<div class='widget'>{article}</div><div class='ad'>Buy</div>", f"<form id='page'>{article}</form><form>Mail</form>",
                  "<div class='widget'><h1>Title</h1><div class='entry'>Text</div></div><div class='ad'>Buy</div>",
                  "<main class='search'><h1>Title</h1>Text<div class='share'>Share</div></main>"):
-        assert templates.main_text(f"<html class='menu'>{body}</html>", None) == "Title Text"
+        assert templates.main_text(f"<html class='menu'>{body}</html>") == "Title Text"
+
+
+def test_page_text_keeps_every_varying_part(spark):
+    parts = [(prose("xx", 60, i), prose("yy", 40, i)) for i in range(6)]
+    rows = [(i, "http://a.com/x", f"<div><h1>Title {i}</h1><div class='entry'>{a}</div></div>") for i, (a, b) in enumerate(parts)]
+    rows += [(10 + i, "http://b.com/x", f"<div class='first'>{a}</div><div class='second'>{b}</div>") for i, (a, b) in enumerate(parts)]
+    pages = spark.createDataFrame(rows, "id long, url string, html string")
+    found = {r["id"]: r["text"] for r in templates.extracted(pages).collect()}
+    for i, (a, b) in enumerate(parts):
+        assert (found[i], found[10 + i]) == (f"Title {i} {a}", f"{a} {b}")
 
 
 def test_neighbours_against_brute_force(spark):
