@@ -258,6 +258,17 @@ def test_page_text_keeps_every_varying_part(spark):
         assert (found[i], found[10 + i]) == (f"Title {i} {a}", f"{a} {b}")
 
 
+def test_texts_that_a_host_repeats_around_its_articles_are_left_out(spark):
+    parts = [(prose("xx", 60, i), prose("yy", 40, i)) for i in range(6)]
+    rows = [(i, "http://a.com/x", f"<p>Read <b>our</b> terms</p><div><p>{a}</p><p>{b}</div><p>Bye") for i, (a, b) in enumerate(parts)]
+    same = " ".join(parts[0])  # one article on every page of a host is no template
+    rows += [(10 + i, "http://b.com/x", f"<div><p>{same}</div><p>{i}") for i in range(6)]
+    pages = spark.createDataFrame(rows, "id long, url string, html string")
+    found = {r["id"]: r["text"] for r in templates.extracted(pages).collect()}
+    for i, (a, b) in enumerate(parts):
+        assert (found[i], found[10 + i]) == (f"{a} {b}", f"{same} {i}")
+
+
 def test_neighbours_against_brute_force(spark):
     own = np.random.default_rng(1)
     centres = own.normal(size=(20, 16))
