@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm import bpe, classifier, language, mixing, neighbours, ngram_lm, quality_rules, simhash, templates, urls
+from keyledger.llm import archives, bpe, classifier, language, mixing, neighbours, ngram_lm, quality_rules, simhash, templates, urls
 from keyledger.llm.tables import fold, sample_by_hash
+from keyledger.session import run_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: The least probability of good quality at which a document counts as good.
@@ -124,3 +126,17 @@ def corpus_likelihood(spark: SparkSession, root: str) -> DataFrame:
     told = docs.select("id", held_out.alias("held_out"), ngram_lm.likelihood(F.col("text"), model).alias("told"))
     return told.select(F.col("id").alias("doc_id"), "held_out", "told.n_tokens", "told.n_known",
                        F.lit(model.tokens).cast("long").alias("train_tokens"), "told.base_score", "told.score")
+
+
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives and list the captures read back, ordered by url.
+
+    Pages carry no capture time; their number stands in for it, in seconds, which keeps their order.
+    """
+    pages = table(spark, root, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"),
+                                               F.timestamp_seconds("page_id").alias("captured"))
+    folder, crawl = run_dir(spark, "archives"), str(uuid.uuid4())
+    archives.write_archives(pages, folder, crawl)
+    found = archives.capture_histories(archives.read_archives(spark, folder, crawl))
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured")
