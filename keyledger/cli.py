@@ -20,9 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, topics, words
-from keyledger.streaming import jobs as stream_jobs
+from keyledger.streaming import jobs as stream_jobs, locations, stored
 from keyledger.streaming.runner import drain, start
 
+STREAM_MODULES = (stream_jobs, stored, locations)
 MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, topics, stream_jobs)
 
 
@@ -40,15 +41,15 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def streaming_jobs() -> dict[str, Callable]:
-    """Every ``<name>_job(spark, source_root, out_root)`` builder of the streaming module, by name.
+    """Every ``<name>_job(spark, source_root, out_root)`` builder of the streaming modules, by name.
 
     Builders that need further arguments (such as ``latest_table_job``) are
     called from Python instead.
     """
     found = {}
-    for name, fn in vars(stream_jobs).items():
-        if not name.endswith("_job") or not inspect.isfunction(fn) or fn.__module__ != stream_jobs.__name__:
-            continue
+    builders = [(name, fn) for module in STREAM_MODULES for name, fn in vars(module).items()
+                if name.endswith("_job") and inspect.isfunction(fn) and fn.__module__ == module.__name__]
+    for name, fn in builders:
         params = list(inspect.signature(fn).parameters.values())
         rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[3:])
         if [p.name for p in params[:3]] == ["spark", "source_root", "out_root"] and rest_defaulted:

@@ -86,7 +86,6 @@ def fold_by_key(df: DataFrame, keys: list[str], acc_schema: str, zero: dict, fol
     key_fields = [df.schema[k] for k in keys]
     bucket = "__bucket"
     partial_schema = StructType([*key_fields, StructField(bucket, LongType()), *acc_type.fields])
-    final_schema = StructType([*key_fields, *acc_type.fields])
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     level1_cols = [*keys, bucket]
 
@@ -96,6 +95,21 @@ def fold_by_key(df: DataFrame, keys: list[str], acc_schema: str, zero: dict, fol
         yield from _runs_folded(batches, level1_cols, [*level1_cols, *acc_fields],
                                 lambda: dict(zero), fold, data_cols)
 
+    bucketed = df.withColumn(bucket, time_bucket(order[0], bucket_seconds))
+    partial = (bucketed.repartition(n, *level1_cols)
+               .sortWithinPartitions(*level1_cols, *order)
+               .mapInPandas(fold_runs, schema=partial_schema))
+    return merge_in_order(partial, keys, acc_schema, zero, merge, bucket, n)
+
+
+def merge_in_order(partials: DataFrame, keys: list[str], acc_schema: str, zero: dict, merge: Merge, order: str,
+                   partitions: int | None = None) -> DataFrame:
+    """One row per key from accumulators of consecutive runs of its records, merged by ascending ``order``."""
+    acc_type = _parse_datatype_string(acc_schema)
+    acc_fields = [f.name for f in acc_type.fields]
+    schema = StructType([*(partials.schema[k] for k in keys), *acc_type.fields])
+    n = partitions or int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def merge_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def step(acc: dict, run: dict) -> dict:
             for i in range(len(run[acc_fields[0]])):
@@ -103,10 +117,4 @@ def fold_by_key(df: DataFrame, keys: list[str], acc_schema: str, zero: dict, fol
             return acc
         yield from _runs_folded(batches, keys, [*keys, *acc_fields], lambda: dict(zero), step, acc_fields)
 
-    bucketed = df.withColumn(bucket, time_bucket(order[0], bucket_seconds))
-    partial = (bucketed.repartition(n, *level1_cols)
-               .sortWithinPartitions(*level1_cols, *order)
-               .mapInPandas(fold_runs, schema=partial_schema))
-    return (partial.repartition(n, *keys)
-            .sortWithinPartitions(*keys, bucket)
-            .mapInPandas(merge_runs, schema=final_schema))
+    return partials.repartition(n, *keys).sortWithinPartitions(*keys, order).mapInPandas(merge_runs, schema=schema)

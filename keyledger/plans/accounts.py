@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.functions.time import not_before_epoch
+from keyledger.functions.time import not_before_epoch, utc_text
 from keyledger.operators.joins import asof_from_changelog
 from keyledger.operators.latest import latest_by_key
 from keyledger.plans import bank
@@ -35,13 +35,18 @@ def accounts(accepted: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce("transactionTimestamp", F.timestamp_seconds(F.lit(0))).alias("transactionTimestamp"))
 
 
+FACTS = ("timestamp", "partition", "offset", "customerId", "customerName", "amount", "transactionTimestamp")
+
+
+def moves(changes: DataFrame) -> DataFrame:
+    """Each customer's location after each change; null once the customer is deleted."""
+    location = F.when(F.col("customerName").isNotNull(), F.col("customerLocation"))
+    return changes.select("customerId", "timestamp", "partition", "offset", location.alias("customerLocation"))
+
+
 def with_location(accepted: DataFrame, changes: DataFrame) -> DataFrame:
     """Each transaction with the location its customer had when the record arrived."""
-    facts = accepted.select("timestamp", "partition", "offset", "customerId", "customerName", "amount",
-                            "transactionTimestamp")
-    located = changes.select("customerId", "timestamp", "partition", "offset",
-                             F.when(F.col("customerName").isNotNull(), F.col("customerLocation")).alias("customerLocation"))
-    return asof_from_changelog(facts, located, "customerId", "customerLocation").drop("timestamp")
+    return asof_from_changelog(accepted.select(*FACTS), moves(changes), "customerId", "customerLocation").drop("timestamp")
 
 
 def totals_by_location(located: DataFrame) -> DataFrame:
@@ -51,6 +56,12 @@ def totals_by_location(located: DataFrame) -> DataFrame:
         not_before_epoch(F.max("transactionTimestamp")).alias("transactionTimestamp"))
 
 
+def location_records(totals: DataFrame) -> DataFrame:
+    """The location topic's records: key = location, value = its totals as a JSON object."""
+    value = F.to_json(F.struct("count", "balance", utc_text(F.col("transactionTimestamp")).alias("transactionTimestamp")))
+    return totals.select(F.col("customerLocation").alias("key"), value.alias("value"))
+
+
 # Entry points -------------------------------------------------------------------------------
 
 def customer_accounts(spark: SparkSession, root: str) -> DataFrame:

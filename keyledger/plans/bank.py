@@ -109,6 +109,32 @@ def balance_history_of(accepted: DataFrame, bucket_seconds: int = 60) -> DataFra
     )
 
 
+TOTALS = "customerId string, count long, balance long, transactionTimestamp timestamp"
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row of ``TOTALS`` per customer from those of several sets of transactions."""
+    return totals.groupBy("customerId").agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"),
+                                            F.max("transactionTimestamp").alias("transactionTimestamp"))
+
+
+def continued_history(accepted: DataFrame, totals: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """The customer's state after each accepted record, going on from the ``totals`` of earlier ones."""
+    rows = accepted.select("timestamp", "partition", "offset", "customerId", "customerName", F.lit(1).cast("long").alias("__n"),
+                           "amount", "transactionTimestamp")
+    earlier = totals.join(rows.select("customerId").distinct(), "customerId", "left_semi").select(
+        F.lit("0001-01-01").cast("timestamp").alias("timestamp"), F.lit(-1).alias("partition"),
+        F.lit(-1).cast("long").alias("offset"), "customerId", F.lit("").alias("customerName"), F.col("count").alias("__n"),
+        F.col("balance").alias("amount"), "transactionTimestamp")
+    running = running_aggregates(
+        rows.unionByName(earlier), ["customerId"],
+        [Running("count", "sum", "__n"), Running("balance", "sum", "amount"), Running("latest", "max", "transactionTimestamp")],
+        bucket_seconds=bucket_seconds)
+    return running.where("partition >= 0").select(
+        "partition", "offset", "customerId", "customerName", "count", F.col("balance").cast("bigint").alias("balance"),
+        not_before_epoch(F.col("latest")).alias("transactionTimestamp"))
+
+
 def balance_records(state: DataFrame) -> DataFrame:
     """The balance topic's records: key = customerId, value = the state as a JSON object."""
     value = F.to_json(F.struct(

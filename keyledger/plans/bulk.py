@@ -49,8 +49,30 @@ def routed_documents(requests: DataFrame) -> DataFrame:
     return latest_by_key(valid, ["target", "doc_id"], ["body"])
 
 
-def request_outcomes(requests: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Each request's outcome from empty indexes: created, updated or failed, with the version.
+DOCUMENTS = """target string, doc_id string, body string, version long, created_at timestamp, updated_at timestamp,
+               partition int, offset long"""
+
+
+def document_changes(requests: DataFrame) -> DataFrame:
+    """What the valid requests make of each document they name, as rows of ``DOCUMENTS``."""
+    valid = with_failure(requests).where(F.col("reason").isNull())
+    return valid.select("target", "doc_id", "body", F.lit(1).cast("long").alias("version"),
+                        F.col("timestamp").alias("created_at"), F.col("timestamp").alias("updated_at"), "partition",
+                        "offset").transform(merge_versions)
+
+
+def merge_versions(documents: DataFrame) -> DataFrame:
+    """One row per document from versions of it: the last body, all versions counted, first and last write time."""
+    last = F.max_by(F.struct("body", "updated_at", "partition", "offset"), F.struct("updated_at", "partition", "offset"))
+    return documents.groupBy("target", "doc_id").agg(
+        last.alias("last"), F.sum("version").alias("version"), F.min("created_at").alias("created_at")).select(
+        "target", "doc_id", "last.body", "version", "created_at", "last.updated_at", "last.partition", "last.offset")
+
+
+def request_outcomes(requests: DataFrame, bucket_seconds: int = 60, stored: DataFrame | None = None) -> DataFrame:
+    """Each request's outcome: created, updated or failed, with the version.
+
+    Versions go on from those of the ``stored`` documents, if any.
 
     The version is a running count per (target, doc_id) from the skew-safe
     scan, so a hot document id does not load a single task.  Failed requests
@@ -61,9 +83,17 @@ def request_outcomes(requests: DataFrame, bucket_seconds: int = 60) -> DataFrame
         "timestamp", "partition", "offset", "target", "doc_id", "reason",
         F.col("reason").isNotNull().alias("__failed"),
         F.coalesce(F.col("target"), F.lit("")).alias("__target"),
-        F.coalesce(F.col("doc_id"), F.lit("")).alias("__doc_id"))
-    counted = running_aggregates(checked, ["__failed", "__target", "__doc_id"], [Running("version", "count")],
-                                 bucket_seconds=bucket_seconds)
+        F.coalesce(F.col("doc_id"), F.lit("")).alias("__doc_id"), F.lit(1).cast("long").alias("__writes"))
+    if stored is not None:  # a stored document stands for its earlier requests
+        named = checked.where(~F.col("__failed")).select("target", "doc_id").distinct()
+        earlier = stored.join(named, ["target", "doc_id"], "left_semi").select(
+            F.lit("0001-01-01").cast("timestamp").alias("timestamp"), F.lit(-1).alias("partition"),
+            F.lit(-1).cast("long").alias("offset"), "target", "doc_id", F.lit(None).cast("string").alias("reason"),
+            F.lit(False).alias("__failed"), F.col("target").alias("__target"), F.col("doc_id").alias("__doc_id"),
+            F.col("version").alias("__writes"))
+        checked = checked.unionByName(earlier)
+    counted = running_aggregates(checked, ["__failed", "__target", "__doc_id"], [Running("version", "sum", "__writes")],
+                                 bucket_seconds=bucket_seconds).where("partition >= 0")
     status = (F.when(F.col("__failed"), F.lit("failed"))
               .when(F.col("version") == 1, F.lit("created")).otherwise(F.lit("updated")))
     return counted.select("partition", "offset", "target", "doc_id", status.alias("status"),

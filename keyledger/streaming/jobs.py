@@ -18,10 +18,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyledger.operators.latest import latest_by_key
 from keyledger.plans import bank, colors, customers, drivers, posts, profiles, words
 from keyledger.session import run_dir
-from keyledger.sources.sinks import changelog_writer, in_key_partitions, write_batch_once
+from keyledger.sources.sinks import changelog_writer, format_log_line, in_key_partitions, write_batch_once
 from keyledger.sources.topics import read_stream, read_table
 from keyledger.streaming import state as S
-from keyledger.sources.sinks import format_log_line
 from keyledger.streaming.runner import append_writer, batch_writer, console_writer, drain, drain_all
 
 CLEAN_VOTES_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, user STRING, color STRING"
@@ -33,7 +32,7 @@ def _out(out_root: str, name: str, part: str) -> str:
     return f"{out_root.rstrip('/')}/{name}/{part}"
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
+def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the folder an intermediate topic lives in, so its reader can start before its writer."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
@@ -41,7 +40,7 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
 
 def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the records of a topic folder that another job writes, which may not exist yet."""
-    _ensure_folder(spark, path)
+    ensure_folder(spark, path)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -207,7 +206,7 @@ def favorite_color_count_job(spark: SparkSession, out_root: str, name: str = "fa
 def favorite_color_job(spark: SparkSession, source_root: str, out_root: str, name: str = "favorite_color",
                        files_per_batch: int | None = None) -> list[DataStreamWriter]:
     """Both stages of the colour pipeline: clean votes to their topic, then counts from that topic."""
-    _ensure_folder(spark, _out(out_root, name, "clean_votes"))
+    ensure_folder(spark, _out(out_root, name, "clean_votes"))
     return [*favorite_color_clean_job(spark, source_root, out_root, name, files_per_batch),
             *favorite_color_count_job(spark, out_root, name, files_per_batch)]
 
@@ -488,35 +487,6 @@ def read_latest_table(spark: SparkSession, changelog_path: str, keys: list[str],
     return current.where(F.col(value).isNotNull()).select(*keys, value)
 
 
-def fold_job(spark: SparkSession, records: DataFrame, out_root: str, keys: list[str], acc_schema: str,
-             zero: dict, fold, name: str = "fold",
-             order: tuple[str, ...] = ("timestamp", "partition", "offset")) -> list[DataStreamWriter]:
-    """A caller's ordered fold over a stream: per key, the accumulator after each batch, as a changelog.
-
-    ``fold(acc, rows)`` gets a key's new records of a batch as numpy columns in
-    ``order``; the accumulator lives in the query's state, so a restart
-    continues from it.  Records are applied in arrival order across batches.
-    """
-    acc_fields = [f.strip().split(" ")[0] for f in acc_schema.split(",")]
-    data_cols = [c for c in records.columns if c not in keys]
-    key_types = ", ".join(f"{k} {records.schema[k].dataType.simpleString()}" for k in keys)
-    output = f"{key_types}, {acc_schema}"
-    folded = records.groupBy(*keys).applyInPandasWithState(
-        S.fold_state(fold, zero, acc_fields, list(order), data_cols, keys), output, acc_schema, "update",
-        GroupStateTimeout.NoTimeout)
-    return [batch_writer(folded, name, out_root, changelog_writer(_out(out_root, name, "changelog")))]
-
-
-def balance_fold_job(spark: SparkSession, source_root: str, out_root: str, name: str = "balance_fold",
-                     files_per_batch: int | None = None) -> list[DataStreamWriter]:
-    """The balance state as a streaming fold of the accepted transactions (the caller-fold form)."""
-    src = read_stream(spark, source_root, bank.TABLE, max_files_per_trigger=files_per_batch)
-    accepted = bank.classify_transactions(src).where(F.col("reason").isNull()).select(
-        "customerId", "customerName", "amount", "transactionTimestamp", "timestamp", "partition", "offset")
-    return fold_job(spark, accepted, out_root, ["customerId"], bank.BALANCE_ACCUMULATOR, bank.BALANCE_ZERO,
-                    bank.fold_balance, name=name)
-
-
 # Drivers ---------------------------------------------------------------------------------------
 
 def register_driver_stream(spark: SparkSession, source_root: str, view: str = "driver_locations") -> DataFrame:

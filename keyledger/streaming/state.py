@@ -2,8 +2,7 @@
 
 Within a micro-batch a key's rows may come in several pandas frames and in
 any order.  The record order is ``__ts`` (microseconds of the timestamp), then
-partition, then offset.  Only the caller's fold needs all new rows of a key at
-once; the other functions keep a row or two of each frame.
+partition, then offset.  Every function keeps a row or two of each frame.
 """
 
 from __future__ import annotations
@@ -15,12 +14,6 @@ import pandas as pd
 ORDER = ["__ts", "partition", "offset"]
 
 
-def _gather(frames: Iterator[pd.DataFrame], order: list[str] = ORDER) -> pd.DataFrame:
-    parts = list(frames)
-    pdf = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-    return pdf.sort_values(order, kind="stable")
-
-
 CURRENT_GROUP_STATE = "group string, last_ts long, last_partition int, last_offset long"
 GROUP_DELTA_OUTPUT = "delta_group string, delta int"
 
@@ -103,32 +96,3 @@ def seen_once_changes_state(key: tuple, frames: Iterator[pd.DataFrame], state) -
     yield pd.DataFrame([(key[0], int(part), int(off), seen + i == 0)
                         for i, (part, off) in enumerate(zip(first["partition"], first["offset"]))],
                        columns=["key", "partition", "offset", "in_result"])
-
-
-def _to_state_value(v):
-    """A state field from a numpy or pandas value: plain Python types only."""
-    if v is None:
-        return None
-    if isinstance(v, (pd.Timestamp,)) or str(getattr(v, "dtype", "")).startswith("datetime64"):
-        ts = pd.Timestamp(v)
-        return None if pd.isna(ts) else ts.to_pydatetime()
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def fold_state(fold, zero: dict, acc_fields: list[str], order: list[str], data_cols: list[str], key_names: list[str]):
-    """A state function that folds each key's records into an accumulator kept in the state.
-
-    Records are applied in arrival order: batch by batch, and by ``order``
-    within a batch.  The key's accumulator after the batch is emitted, so the
-    output is the per-key changelog of the fold.
-    """
-    def apply(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = _gather(frames, order)
-        acc = dict(zip(acc_fields, state.get)) if state.exists else dict(zero)
-        acc = fold(acc, {c: pdf[c].to_numpy() for c in data_cols})
-        values = [_to_state_value(acc.get(f)) for f in acc_fields]
-        state.update(tuple(values))
-        yield pd.DataFrame([[*key, *values]], columns=[*key_names, *acc_fields])
-    return apply

@@ -179,16 +179,6 @@ def test_country_table_stream_applies_deletes(spark, staged, scratch):
     assert same(current, profiles.country_table(spark, scale_dir("odd")))
 
 
-def test_streaming_fold_keeps_the_accumulator_across_batches(spark, staged, scratch):
-    run(SJ.balance_fold_job(spark, staged, scratch, files_per_batch=1))
-    current = SJ.current_from_changelog(spark, f"{scratch}/balance_fold/changelog", ["customerId"])
-    batch = bank.bank_balance(spark, scale_dir("odd"))
-    got = current.select("customerId", "count", "balance", F.greatest(
-        "transactionTimestamp", F.timestamp_seconds(F.lit(0))).alias("transactionTimestamp"))
-    assert same(got, batch.select("customerId", "count", "balance", "transactionTimestamp"))
-    assert SJ.read_changelog(spark, f"{scratch}/balance_fold/changelog").select("batch_id").distinct().count() == 3
-
-
 def test_two_stage_jobs_run_as_concurrent_queries(spark, staged, scratch):
     from keyledger.streaming.runner import start
 
