@@ -19,12 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, topics, words
+from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, search, topics, words
 from keyledger.streaming import jobs as stream_jobs, locations, stored
 from keyledger.streaming.runner import drain, start
 
 STREAM_MODULES = (stream_jobs, stored, locations)
-MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, topics, stream_jobs)
+MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, search, topics, stream_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -52,7 +52,7 @@ def streaming_jobs() -> dict[str, Callable]:
     for name, fn in builders:
         params = list(inspect.signature(fn).parameters.values())
         rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[3:])
-        if [p.name for p in params[:3]] == ["spark", "source_root", "out_root"] and rest_defaulted:
+        if [p.name for p in params[:3:2]] == ["spark", "out_root"] and params[1].annotation == "str" and rest_defaulted:
             found[name[: -len("_job")]] = fn
     return found
 

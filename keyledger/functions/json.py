@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The parser behind the Variant type refuses longer strings and deeper nesting.
+MOST_CHARACTERS, MOST_LEVELS = 20_000_000, 1000
+
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -44,6 +47,15 @@ def with_parsed(df: DataFrame, raw: str = "value", name: str = "__doc") -> DataF
     return df.select("*", F.explode(F.array(parse(F.col(raw)))).alias(name))
 
 
+def beyond_limits(raw: Column) -> Column:
+    """Whether text that could not be parsed may be valid JSON that is too long or too deeply nested for the parser."""
+    levels = F.length(raw) - F.length(F.translate(raw, "[{", ""))
+    return (F.length(raw) > MOST_CHARACTERS) | (levels > MOST_LEVELS)
+
+
+BEYOND_LIMITS = "value is malformed JSON or beyond the parser's limits"
+
+
 def is_object(raw: Column, doc: Column | None = None) -> Column:
     """True when ``raw`` is valid JSON whose top level is an object.
 
@@ -82,31 +94,47 @@ def is_number_kind(k: Column) -> Column:
 def text_to_long(text: Column) -> Column:
     """Text in the form of a JSON number as a 64-bit integer, fractions truncated toward zero.
 
-    Only numbers with an exponent go through a double.
+    The point is moved within the digits, so no digit is lost, whatever their
+    number or the exponent.
+    """
+    shift = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+    whole = F.regexp_extract(text, "^-?([0-9]+)", 1)
+    digits = F.concat(whole, F.regexp_extract(text, "\\.([0-9]+)", 1))
+    leading = F.ltrim(digits, F.lit("0"))
+    point = (F.length(whole) - F.length(digits) + F.length(leading)).cast("decimal(38,0)") + F.when(
+        shift == "", F.lit(0)).otherwise(shift.try_cast("decimal(37,0)"))
+    size = F.when((leading == "") | (point <= 0), F.lit("0")).when(
+        point <= 19, F.left(F.rpad(leading, 19, "0"), point.cast("int")))
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.concat(sign, size).try_cast("bigint"))
+
+
+def with_number_texts(raw: Column) -> Column:
+    """Valid JSON text with every number turned into a string of the same characters.
+
+    A number is marked by two control characters, which JSON text never holds;
+    strings are matched whole, so digits inside them stay.
     """
-    whole = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), whole).when(
-        text.rlike(r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"), text.try_cast("double").try_cast("bigint"))
+    token = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+    marked = F.replace(F.regexp_replace(raw, token, "$1\u0001$2\u0002"), F.lit("\u0001\u0002"), F.lit(""))
+    return F.translate(marked, "\u0001\u0002", '""')
 
 
-def value_to_long(value: Column, accept_strings: bool = True) -> Column:
-    """A Variant number as a 64-bit integer, truncated toward zero.
+def long_at(doc: Column, path: str, raw: Column | None = None) -> Column:
+    """The number at ``path``, or a string holding one, as a 64-bit integer truncated toward zero.
 
-    Strings holding a number are accepted when ``accept_strings``; anything
-    else, including numbers outside the 64-bit range, is null.
+    Anything else, including numbers outside the 64-bit range, is null.  ``doc``
+    is the Variant of the text ``raw``.  Numbers with an exponent or very many
+    digits are doubles there, so these are read from the text again, if it is given.
     """
+    value = node(doc, path)
     k = kind_of(value)
-    out = (F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
-           .when(k.startswith("DECIMAL"), text_to_long(F.try_variant_get(value, "$", "string")))
-           .when(k == "DOUBLE", F.try_variant_get(value, "$", "double").try_cast("bigint")))
-    if accept_strings:
-        out = out.when(k == "STRING", text_to_long(F.try_variant_get(value, "$", "string")))
-    return out
-
-
-def long_at(doc: Column, path: str, accept_strings: bool = True) -> Column:
-    """The number at ``path`` as a 64-bit integer (see ``value_to_long``)."""
-    return value_to_long(node(doc, path), accept_strings)
+    as_double = F.try_variant_get(value, "$", "double").try_cast("bigint")
+    exact = as_double if raw is None else text_to_long(
+        F.try_variant_get(F.try_parse_json(with_number_texts(raw)), path, "string"))
+    return (F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
+            .when(k.startswith("DECIMAL") | (k == "STRING"), text_to_long(F.try_variant_get(value, "$", "string")))
+            .when(k == "DOUBLE", exact))
 
 
 def value_to_strict_long(value: Column) -> Column:

@@ -47,9 +47,17 @@ def double_text(col: Column) -> Column:
     """Render a double as the shortest decimal that reads back as the same value.
 
     Spark renders doubles as Java does: at least one digit after the point
-    (``4.0``), scientific notation from 1e7 up (``1.0E7``) and ``NaN``.
+    (``4.0``), scientific notation from 1e7 up (``1.0E7``) and ``NaN``.  Before
+    version 19, Java writes some very large or small values with more digits
+    than needed; the fewest that read back as the same value replace these.
     """
-    return col.cast("string")
+    plain = col.cast("string")
+    tried = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda n: F.call_function(
+        "format_string", F.concat(F.lit("%."), n.cast("string"), F.lit("e")), col))
+    shortest = F.get(F.filter(tried, lambda t: t.cast("double") == col), F.lit(0))
+    digits, power = F.substring_index(shortest, "e", 1), F.substring_index(shortest, "e", -1).cast("int").cast("string")
+    point = F.when(F.contains(digits, F.lit(".")), F.lit("")).otherwise(F.lit(".0"))
+    return F.when(plain.rlike("^-?[0-9][.][0-9]{15,}E"), F.concat(digits, point, F.lit("E"), power)).otherwise(plain)
 
 
 def whole_word_pattern(terms: list[str]) -> str:

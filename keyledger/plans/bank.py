@@ -17,7 +17,7 @@ the reported time never moves back.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions import json as J
@@ -45,12 +45,13 @@ def classify_transactions(records: DataFrame) -> DataFrame:
         *records.columns, "is_object",
         J.string_at(F.col("__doc"), "$.customerId").alias("customerId"),
         J.string_at(F.col("__doc"), "$.customerName").alias("customerName"),
-        J.long_at(F.col("__doc"), "$.amount").alias("amount"),
+        J.long_at(F.col("__doc"), "$.amount", F.col("value")).alias("amount"),
         time_text.alias("__time_text"),
         zoned_text_to_instant(time_text).alias("transactionTimestamp"),
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
+        .when(~F.col("is_object") & J.beyond_limits(F.col("value")), F.lit(J.BEYOND_LIMITS))
         .when(~F.col("is_object"), F.lit("value is not a JSON object"))
         .when(F.col("customerId").isNull(), F.lit("customerId is missing or not a string"))
         .when(F.col("customerName").isNull(), F.lit("customerName is missing or not a string"))
@@ -109,6 +110,33 @@ def balance_history_of(accepted: DataFrame, bucket_seconds: int = 60) -> DataFra
     )
 
 
+def daily_statements(accepted: DataFrame) -> DataFrame:
+    """Per customer and UTC day with a transaction: count, money in and out, and the balance at its end."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("transactionTimestamp") / 86_400_000_000).cast("int"))
+    days = accepted.groupBy("customerId", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.greatest("amount", F.lit(0))).alias("money_in"),
+        F.sum(F.least("amount", F.lit(0))).alias("money_out"))
+    so_far = Window.partitionBy("customerId").orderBy("day")  # one row a day
+    return days.withColumn("closing_balance", F.sum(F.col("money_in") + F.col("money_out")).over(so_far))
+
+
+def reconciled(accepted: DataFrame) -> DataFrame:
+    """Customers with redelivered transactions: count and balance with and without the redeliveries.
+
+    Records with the same key are one transaction, of which the first counts.  A
+    key's records are added up per customer before they meet.
+    """
+    keyless = F.when(F.col("key").isNull(), F.struct("partition", "offset"))
+    parts = accepted.withColumn("own", keyless).groupBy("key", "own", "customerId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.min(order_struct()).alias("first"),
+        F.min_by("amount", order_struct()).alias("amount"))
+    counts = F.col("first") == F.min("first").over(Window.partitionBy("key", "own"))
+    return parts.withColumn("counts", counts).groupBy("customerId").agg(
+        F.sum("n").alias("count"), F.sum("total").alias("balance"), F.count_if("counts").alias("true_count"),
+        F.coalesce(F.sum(F.when(F.col("counts"), F.col("amount"))), F.lit(0)).cast("bigint").alias("true_balance"),
+    ).where("count > true_count")
+
+
 TOTALS = "customerId string, count long, balance long, transactionTimestamp timestamp"
 
 
@@ -234,6 +262,16 @@ def rekey_transactions(spark: SparkSession, root: str) -> DataFrame:
     return rekeyed(read_table(spark, root, TABLE))
 
 
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's daily statements."""
+    return daily_statements(accepted_transactions(read_table(spark, root, TABLE)))
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts that redelivered transactions have distorted, with the balance they should have."""
+    return reconciled(accepted_transactions(read_table(spark, root, TABLE)))
+
+
 def record_ids(spark: SparkSession, root: str) -> DataFrame:
     """A stable unique id for every record, the same on every rerun."""
     df = read_table(spark, root, TABLE)
@@ -293,6 +331,28 @@ WITH src AS (
 )
 """
 
+ACCOUNT_STATEMENTS_SQL = PARSED_TRANSACTIONS + """
+, days AS (
+  SELECT customerId, CAST(local_utc AS DATE) AS day, count(*) AS count,
+    CAST(sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS BIGINT) AS money_in,
+    CAST(sum(CASE WHEN amount < 0 THEN amount ELSE 0 END) AS BIGINT) AS money_out, sum(amount) AS change
+  FROM parsed WHERE accepted GROUP BY ALL
+)
+SELECT customerId, day, count, money_in, money_out,
+  CAST(sum(change) OVER (PARTITION BY customerId ORDER BY day) AS BIGINT) AS closing_balance
+FROM days
+"""
+
+BALANCE_RECONCILIATION_SQL = PARSED_TRANSACTIONS + """
+, placed AS (
+  SELECT *, key IS NULL OR row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") = 1 AS counts
+  FROM parsed WHERE accepted
+)
+SELECT customerId, count(*) AS count, CAST(sum(amount) AS BIGINT) AS balance, count(*) FILTER (WHERE counts) AS true_count,
+  CAST(coalesce(sum(amount) FILTER (WHERE counts), 0) AS BIGINT) AS true_balance
+FROM placed GROUP BY customerId HAVING NOT bool_and(counts)
+"""
+
 PARSE_TRANSACTIONS_SQL = PARSED_TRANSACTIONS + """
 SELECT "partition", "offset", key, customerId, customerName, amount, transactionTimestamp
 FROM parsed WHERE is_object

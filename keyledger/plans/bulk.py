@@ -126,7 +126,7 @@ def write_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 # The same results stated in SQL (DuckDB), which the tests compare with the plans -----------
 
-_CHECKED = r"""
+CHECKED_REQUESTS = r"""
 WITH checked AS (
   SELECT *,
     CASE WHEN target IS NULL OR target = '' THEN 'target is missing or empty'
@@ -141,12 +141,12 @@ WITH checked AS (
 )
 """
 
-ROUTED_BULK_UPSERT_SQL = _CHECKED + """
+ROUTED_BULK_UPSERT_SQL = CHECKED_REQUESTS + """
 SELECT target, doc_id, arg_max(body, ("timestamp", "partition", "offset")) AS body
 FROM checked WHERE reason IS NULL GROUP BY target, doc_id
 """
 
-WRITE_OUTCOMES_SQL = _CHECKED + """
+WRITE_OUTCOMES_SQL = CHECKED_REQUESTS + """
 , versions AS (
   SELECT "partition", "offset", target, doc_id,
     count(*) OVER (PARTITION BY target, doc_id ORDER BY "timestamp", "partition", "offset"

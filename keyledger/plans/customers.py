@@ -182,6 +182,12 @@ def customer_record_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected(conform_customers(read_table(spark, root, TABLE), nested=True))
 
 
+def customer_v1_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Version-1 records that do not fit the flat schema, with the reason."""
+    records = read_table(spark, root, TABLE).where(F.col("schema_version") == 1)
+    return rejected(conform_customers(records, nested=False)).drop("schema_version")
+
+
 def marketing_email_list(spark: SparkSession, root: str) -> DataFrame:
     """The addresses that may receive marketing mail, by the latest record that lists each."""
     return mailing_list(conform_customers(read_table(spark, root, TABLE), nested=True))
@@ -289,6 +295,10 @@ CUSTOMER_RECORD_REJECTS_SQL = _CUSTOMERS + """
 SELECT "partition", "offset", schema_version, value, v2_reason AS reason FROM customers WHERE v2_reason IS NOT NULL
 """
 
+CUSTOMER_V1_REJECTS_SQL = _CUSTOMERS + """
+SELECT "partition", "offset", value, v1_reason AS reason FROM customers WHERE schema_version = 1 AND v1_reason IS NOT NULL
+"""
+
 MARKETING_EMAIL_LIST_SQL = _CUSTOMERS + """
 , listed AS (
   SELECT unnest(customer_emails) AS email, first_name, last_name, automated_email, "timestamp", "partition", "offset"

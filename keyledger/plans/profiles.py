@@ -44,6 +44,19 @@ def describe_profiles(profiles: DataFrame) -> DataFrame:
                                        F.col("rating")).alias("description"))
 
 
+def ratings_by_country(profiles: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per country code: its current name, profiles in all and in each band, and the mean of the usable ratings."""
+    rating = F.col("rating")
+    band = rating_band(rating)
+    finite = F.when(~F.isnan(rating) & (F.abs(rating) != float("inf")), rating)
+    counted = profiles.where(F.col("countrycode").isNotNull()).groupBy("countrycode").agg(
+        F.count(F.lit(1)).alias("profiles"), *(F.count_if(band == b).alias(b.lower()) for b in ("Poor", "Good", "Excellent")),
+        F.avg(finite).alias("mean_rating"))
+    names = table_from_changelog(changes, ["countrycode"], "countryname", CHANGE_ORDER)
+    return counted.join(names, "countrycode", "left").select(
+        "countrycode", "countryname", "profiles", "poor", "good", "excellent", "mean_rating")
+
+
 def codes_seen_once(profiles: DataFrame) -> DataFrame:
     """Codes that occur in exactly one record (exact text; nulls ignored)."""
     return (profiles.where(F.col("countrycode").isNotNull()).groupBy("countrycode")
@@ -136,6 +149,11 @@ def country_table(spark: SparkSession, root: str) -> DataFrame:
     return country_table_of(read_table(spark, root, COUNTRIES))
 
 
+def country_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles, rating bands and mean rating of each country, with its current name."""
+    return ratings_by_country(read_table(spark, root, PROFILES), read_table(spark, root, COUNTRIES))
+
+
 def country_name_validity(spark: SparkSession, root: str) -> DataFrame:
     """Validity ranges of each country name, for as-of lookups."""
     return name_validity(read_table(spark, root, COUNTRIES))
@@ -240,3 +258,14 @@ SELECT m."partition", m."offset", m.firstname, m.lastname,
   CASE WHEN m.countryname IS NOT NULL THEN p.countrycode END AS countrycode, m.countryname
 FROM matched m JOIN user_profiles p ON p."partition" = m."partition" AND p."offset" = m."offset"
 """
+
+COUNTRY_RATINGS_SQL = f"""
+WITH names AS (
+  SELECT countrycode, arg_max({{'name': countryname}}, ("timestamp", "offset")).name AS countryname
+  FROM country_changes GROUP BY countrycode
+), banded AS (SELECT countrycode, rating, ({_BAND}) AS band FROM user_profiles WHERE countrycode IS NOT NULL)
+SELECT b.countrycode, any_value(countryname) AS countryname, count(*) AS profiles,
+  count(*) FILTER (WHERE band = 'Poor') AS poor, count(*) FILTER (WHERE band = 'Good') AS good,
+  count(*) FILTER (WHERE band = 'Excellent') AS excellent, avg(rating) FILTER (WHERE isfinite(rating)) AS mean_rating
+FROM banded b LEFT JOIN names n ON b.countrycode = n.countrycode GROUP BY b.countrycode
+"""

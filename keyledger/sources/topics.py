@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyledger.session import stored
+
 ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
@@ -67,9 +68,29 @@ def lines_as_records(lines: DataFrame, value: str = "value") -> DataFrame:
                         *[c for c in lines.columns if c != value])
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as records with no key, one per line."""
-    return lines_as_records(spark.read.text(path))
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a folder of text files and its subfolders: each line with its ``file`` and where its part begins (``block``).
+
+    Only a line feed ends a line.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select("value", F.col("_metadata.file_path").alias("file"),
+                                      F.col("_metadata.file_block_start").alias("block"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line``, the number of each line in its file from 0, to a batch of ``stream_lines``.
+
+    Files are read in parts by several tasks.  Lines are numbered within their
+    part, and the lines of earlier parts of the file are added.
+    """
+    lines = stored(lines.withColumn("place", F.monotonically_increasing_id()), "text-lines")
+    parts = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("place").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row a part
+    parts = parts.select("file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(parts, ["file", "block"]).select("value", "file", (F.col("place") + F.col("shift")).alias("line"))
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True,

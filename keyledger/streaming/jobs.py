@@ -19,12 +19,14 @@ from keyledger.operators.latest import latest_by_key
 from keyledger.plans import bank, colors, customers, drivers, posts, profiles, words
 from keyledger.session import run_dir
 from keyledger.sources.sinks import changelog_writer, format_log_line, in_key_partitions, write_batch_once
-from keyledger.sources.topics import read_stream, read_table
+from keyledger.sources.store import folder_numbers
+from keyledger.sources.topics import lines_as_records, numbered_lines, read_stream, read_table, stream_lines
 from keyledger.streaming import state as S
 from keyledger.streaming.runner import append_writer, batch_writer, console_writer, drain, drain_all
 
 CLEAN_VOTES_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, user STRING, color STRING"
 RECORD_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+INDEX_SCHEMA = "id string, value string, timestamp timestamp, partition int, offset long, batch_id int"
 RECORD_COLUMNS = ("key", "value", "partition", "offset", "timestamp")
 
 
@@ -47,6 +49,17 @@ def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
+def ordered_topic(path: str):
+    """A ``foreachBatch`` function that writes each batch to its own folder, sorted by source position.
+
+    Batches follow each other in order, and a replayed batch adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+        write_batch_once(ordered, f"{path}/batch_id={batch_id}")
+    return write
+
+
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All changelog batches written by ``changelog_writer``, with their ``batch_id``."""
     return spark.read.parquet(path)
@@ -71,21 +84,26 @@ def word_count_job(spark: SparkSession, source_root: str, out_root: str, name: s
 
 def line_ingest_job(spark: SparkSession, source_root: str, out_root: str, name: str = "line_records",
                     files_per_batch: int | None = None) -> list[DataStreamWriter]:
-    """Append raw lines as keyless records to the named topic, in line order.
-
-    Each micro-batch is written sorted by source position into its own
-    ``batch_id=N`` folder, once, so batches follow each other in order and a
-    replayed batch adds nothing.
-    """
+    """Append raw lines as keyless records to the named topic, in line order."""
     lines = read_stream(spark, source_root, words.TABLE, max_files_per_trigger=files_per_batch)
     records = words.raw_line_records(lines)
+    return [batch_writer(records, name, out_root, ordered_topic(_out(out_root, name, "topic")), output_mode="append")]
+
+
+def text_files_job(spark: SparkSession, folder: str, out_root: str, name: str = "text_files",
+                   files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Append every line of a folder's text files to the topic as a keyless record, in line order.
+
+    Files that arrive later are read once, also across a restart.
+    """
     topic = _out(out_root, name, "topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-        write_batch_once(ordered, f"{topic}/batch_id={batch_id}")
+        records = lines_as_records(numbered_lines(batch))
+        write_batch_once(records.repartitionByRange("file", "line").sortWithinPartitions("file", "line"),
+                         f"{topic}/batch_id={batch_id}")
 
-    return [batch_writer(records, name, out_root, write, output_mode="append")]
+    return [batch_writer(stream_lines(spark, folder, files_per_batch), name, out_root, write, output_mode="append")]
 
 
 def record_log_job(spark: SparkSession, source_root: str, out_root: str, topic: str = bank.TABLE,
@@ -253,14 +271,13 @@ def _compacted(index_path: str, batch_id: int) -> str:
 
 def compacted_upto(spark: SparkSession, index_path: str) -> int | None:
     """The last batch that the newest compacted index holds; None before the first compaction."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{index_path}-compacted")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
-    return max((int(n.removeprefix("upto=")) for n in names if n.startswith("upto=")), default=None)
+    return max(folder_numbers(spark, f"{index_path}-compacted", "upto"), default=None)
 
 
 def index_versions(spark: SparkSession, index_path: str) -> DataFrame:
     """The stored document versions that count: the newest compacted index and the batches after it."""
+    if not folder_numbers(spark, index_path, "batch_id"):
+        return spark.createDataFrame([], INDEX_SCHEMA)
     batches = spark.read.parquet(index_path)
     done = compacted_upto(spark, index_path)
     if done is None:
@@ -294,6 +311,20 @@ def compact_index(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.parquet(_compacted(index_path, last))
 
 
+def posts_by_term_job(spark: SparkSession, source_root: str, out_root: str, name: str = "posts_by_term",
+                      files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Deliver tracked posts to one topic partition for each term, in their order."""
+    raw = read_stream(spark, source_root, posts.TABLE, max_files_per_trigger=files_per_batch)
+    delivered = posts.keyed_by_term(raw).select(*RECORD_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = ["term", "partition", "offset"]
+        ordered = batch.withColumn("term", F.col("key")).repartitionByRange(*order).sortWithinPartitions(*order)
+        write_batch_once(ordered, f"{_out(out_root, name, 'topic')}/batch_id={batch_id}", ("term",))
+
+    return [batch_writer(delivered, name, out_root, write, output_mode="append")]
+
+
 def tracked_ingest_job(spark: SparkSession, source_root: str, out_root: str, name: str = "tracked_ingest",
                        files_per_batch: int | None = None) -> list[DataStreamWriter]:
     """Land posts that mention a tracked term, keyless, in the ingest topic."""
@@ -311,7 +342,7 @@ def high_follower_job(spark: SparkSession, topic_path: str, out_root: str, name:
 def _follower_filter(records: DataFrame, out_root: str, name: str) -> list[DataStreamWriter]:
     kept = posts.high_follower(records).select(*RECORD_COLUMNS)
     return [
-        append_writer(kept, name, _out(out_root, name, "topic"), out_root),
+        batch_writer(kept, name, out_root, ordered_topic(_out(out_root, name, "topic")), output_mode="append"),
         append_writer(posts.follower_rejects(records), f"{name}-rejects", _out(out_root, name, "rejects"), out_root),
     ]
 
@@ -359,6 +390,18 @@ def customer_records_job(spark: SparkSession, source_root: str, out_root: str, n
     ]
 
 
+def customer_v1_records_job(spark: SparkSession, source_root: str, out_root: str, name: str = "customer_v1_records",
+                            files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Version-1 customer records that fit the flat schema to their topic, the others to a dead-letter table."""
+    records = read_stream(spark, source_root, customers.TABLE, max_files_per_trigger=files_per_batch)
+    conformed = customers.conform_customers(records.where("schema_version = 1"), nested=False)
+    return [
+        append_writer(customers.accepted(conformed, nested=False), name, _out(out_root, name, "topic"), out_root),
+        append_writer(customers.rejected(conformed).drop("schema_version"), f"{name}-rejects",
+                      _out(out_root, name, "rejects"), out_root),
+    ]
+
+
 # Profiles --------------------------------------------------------------------------------------
 
 def profile_descriptions_job(spark: SparkSession, source_root: str, out_root: str,

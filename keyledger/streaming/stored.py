@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyledger.operators.fold import Fold, Merge, fold_by_key, merge_in_order
-from keyledger.plans import bank, bulk
+from keyledger.plans import bank, bulk, posts
 from keyledger.session import stored
 from keyledger.sources.sinks import write_batch_once
 from keyledger.sources.store import KeyedStore
@@ -99,3 +99,25 @@ def stored_documents_job(spark: SparkSession, source_root: str, out_root: str, n
         store.apply(new, batch_id, lambda held, own: bulk.merge_versions(held.unionByName(own)))
 
     return [batch_writer(requests, name, out_root, write, output_mode="append")]
+
+
+def purged_index(out_root: str, name: str = "purged_posts") -> KeyedStore:
+    """The posts that ``purged_posts_job`` keeps by id, with a mark for each deleted one."""
+    return KeyedStore(f"{out_root.rstrip('/')}/{name}/index", ("id",), posts.VERSIONS)
+
+
+def purged_posts_job(spark: SparkSession, source_root: str, out_root: str, name: str = "purged_posts",
+                     files_per_batch: int | None = None) -> list[DataStreamWriter]:
+    """Index posts by id without those that delete notices name.
+
+    A notice removes the document from the store and leaves a mark, so that
+    versions of the post that arrive later are refused.
+    """
+    feed = read_stream(spark, source_root, posts.TABLE, max_files_per_trigger=files_per_batch)
+    store = purged_index(out_root, name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = stored(posts.merge_deletes(posts.versions_and_deletes(batch)), "post-versions")
+        store.apply(new, batch_id, lambda held, own: posts.merge_deletes(held.unionByName(own)))
+
+    return [batch_writer(feed, name, out_root, write, output_mode="append")]

@@ -6,7 +6,7 @@ import glob
 import json
 import math
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import pandas as pd
@@ -38,6 +38,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, date):
+        return datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, dict):
         return json.dumps({k: _norm(x) for k, x in v.items()}, sort_keys=True)
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):

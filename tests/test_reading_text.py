@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyledger.functions import json as J
+from keyledger.functions.text import double_text
 from keyledger.functions.time import zoned_text_to_instant
+from keyledger.plans import posts
 from keyledger.plans.customers import conform_customers
 from keyledger.plans.profiles import once_changes
 from keyledger.streaming.runner import drain
@@ -59,3 +61,30 @@ def test_an_unfinished_stream_raises(spark, scratch):
     writer = stream.writeStream.option("checkpointLocation", scratch).foreachBatch(lambda df, i: time.sleep(5))
     with pytest.raises(TimeoutError):
         drain(writer, 0.5)
+
+
+def test_numbers_are_truncated_without_going_through_a_double(spark):
+    """Numbers that a double would round up to 10001, and others at the edges."""
+    nines = "9" * 45
+    cases = {f"1.0000{nines}e4": 10000, f"10000.{nines}": 10000, "1e400": None, "-1.5E2": -150, "0.0e999": 0, "12e-1": 1,
+             "9223372036854775807": 2**63 - 1, "9223372036854775807.5": 2**63 - 1, "9223372036854775808": None,
+             "-9223372036854775808e0": -2**63, "123456789012345678.9e1": 1234567890123456789, "1e-99999999999": 0}
+    texts = [(f'{{"t":"1e5 \\\\\\" 7","a":{{"n":{n}}}}}',) for n in cases] + [(f'{{"a":{{"n":"{n}"}}}}',) for n in cases]
+    df = J.with_parsed(spark.createDataFrame(texts, "value string"))
+    found = df.select(J.long_at(F.col("__doc"), "$.a.n", F.col("value"))).collect()
+    assert [r[0] for r in found] == [*cases.values()] * 2
+
+
+def test_doubles_are_written_with_the_fewest_digits(spark):
+    cases = {2e23: "2.0E23", 8.41e21: "8.41E21", -2e23: "-2.0E23", 2.0**-44: "5.684341886080802E-14", 4.0: "4.0", 1e7: "1.0E7",
+             0.1 + 0.2: "0.30000000000000004", float("nan"): "NaN", float("inf"): "Infinity"}
+    df = spark.createDataFrame([(v,) for v in cases], "v double")
+    assert [r[0] for r in df.select(double_text(F.col("v"))).collect()] == list(cases.values())
+
+
+def test_json_beyond_the_parsers_limits_has_its_own_reason(spark):
+    deep = '{"id_str":"1","a":' + "[" * 1200 + "]" * 1200 + "}"
+    rows = [(None, v, "t", 0, i, None) for i, v in enumerate([deep, "{", '{"id_str":"1"}'])]
+    records = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    reasons = {r["offset"]: r["reason"] for r in posts.index_rejects(records).collect()}
+    assert reasons == {0: J.BEYOND_LIMITS, 1: "malformed JSON"}

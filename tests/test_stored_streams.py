@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.plans import accounts, bank, bulk
+from keyledger.plans import accounts, bank, bulk, customers, posts
 from keyledger.sources.store import KeyedStore
 from keyledger.streaming import jobs as SJ
 from keyledger.streaming import locations, stored
@@ -23,7 +25,7 @@ from tests.staging import stage_in_parts
 @pytest.fixture(scope="module")
 def staged(spark):
     root = tempfile.mkdtemp(prefix="keyledger-stage-")
-    for table in ("bank_transactions", "bulk_requests", "customer_changes"):
+    for table in ("bank_transactions", "bulk_requests", "customer_changes", "post_feed"):
         stage_in_parts(spark, scale_dir("odd"), table, root, 3)
     return root
 
@@ -161,3 +163,69 @@ def test_a_quiet_changelog_holds_no_transaction_back(spark, key_state, scratch):
     assert [(r["offset"], r["customerLocation"]) for r in found] == [
         (0, "Oslo"), (1, "Bergen"), (2, None), (3, None), (4, "Bergen")]
     assert {r["amount"] for r in found} == {9007199254740993}
+
+
+def test_deleted_posts_leave_the_index_for_good(spark, staged, scratch):
+    run(stored.purged_posts_job(spark, staged, scratch, files_per_batch=1))
+    index = stored.purged_index(scratch).read(spark)
+    kept = index.where("not deleted").select("id", F.col("value").alias("document"))
+    assert same(kept, posts.purge_deleted_posts(spark, staged))
+    assert index.where("deleted and value is not null").count() == 0
+
+
+def test_a_post_after_its_delete_notice_is_refused(spark, scratch):
+    """One file for each record, all made up."""
+    values = ['{"id_str":"7","text":"a"}', '{"delete":{"status":{"id_str":"7"}}}', '{"id_str":"7","text":"b"}', '{"id_str":"8"}']
+    schema = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    for i, value in enumerate(values):
+        record = spark.createDataFrame([(None, value, "t", 0, i, datetime(2026, 3, 2 + i))], schema)
+        record.write.mode("append").parquet(f"{scratch}/post_feed.parquet")
+        run(stored.purged_posts_job(spark, scratch, scratch))
+        kept = [r["id"] for r in stored.purged_index(scratch).read(spark).where("not deleted").collect()]
+        assert kept == [["7"], [], [], ["8"]][i]
+
+
+def test_each_term_has_a_partition_of_its_own(spark, staged, scratch):
+    run(SJ.posts_by_term_job(spark, staged, scratch, files_per_batch=1))
+    topic = spark.read.parquet(f"{scratch}/posts_by_term/topic")
+    assert topic.where("term <> key").count() == 0
+    assert same(topic.select("key", "value", "partition", "offset"), posts.posts_by_term(spark, staged))
+
+
+def test_version_one_records_are_split_into_topic_and_dead_letters(spark, scratch):
+    odd = scale_dir("odd")
+    run(SJ.customer_v1_records_job(spark, odd, scratch))
+    assert same(spark.read.parquet(f"{scratch}/customer_v1_records/topic"), customers.conform_customer_v1(spark, odd))
+    assert same(spark.read.parquet(f"{scratch}/customer_v1_records/rejects"), customers.customer_v1_rejects(spark, odd))
+
+
+def test_follower_topic_keeps_the_input_order(spark, staged, scratch):
+    run(SJ.high_follower_posts_job(spark, staged, scratch))
+    topic = f"{scratch}/high_follower_posts/topic/batch_id=0"
+    places = [(r["partition"], r["offset"]) for file in sorted(glob.glob(f"{topic}/part-*"))
+              for r in pq.read_table(file, columns=["partition", "offset"]).to_pylist()]
+    assert places == sorted(places) and len(places) == posts.high_follower_posts(spark, staged).count()
+
+
+def test_an_empty_topic_has_an_empty_index(spark, scratch):
+    path = f"{scratch}/index_posts/index"
+    assert SJ.read_index(spark, path).collect() == [] and SJ.compact_index(spark, path).collect() == []
+
+
+def test_text_files_are_followed_line_by_line(spark, scratch):
+    """Made-up files, the second much longer than the parts that Spark reads it in."""
+    files = {"a.txt": "one\r\n\n  two \n\u2028three", "b.txt": "".join(f"line {i} \t\n" for i in range(5000)), "c.txt": ""}
+    os.makedirs(f"{scratch}/in/sub")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, text in files.items():
+            with open(f"{scratch}/in/sub/{name}", "w", encoding="utf-8", newline="") as file:
+                file.write(text)
+            run(SJ.text_files_job(spark, f"{scratch}/in", scratch))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    found = spark.read.parquet(f"{scratch}/text_files/topic").orderBy("file", "line").collect()
+    expected = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n")) if text]
+    assert [(r["file"].rsplit("/", 1)[1], r["line"], r["value"]) for r in found] == expected
+    assert {r["key"] for r in found} == {None}
