@@ -97,16 +97,21 @@ def text_to_long(text: Column) -> Column:
     The point is moved within the digits, so no digit is lost, whatever their
     number or the exponent.
     """
-    shift = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
-    whole = F.regexp_extract(text, "^-?([0-9]+)", 1)
-    digits = F.concat(whole, F.regexp_extract(text, "\\.([0-9]+)", 1))
-    leading = F.ltrim(digits, F.lit("0"))
-    point = (F.length(whole) - F.length(digits) + F.length(leading)).cast("decimal(38,0)") + F.when(
-        shift == "", F.lit(0)).otherwise(shift.try_cast("decimal(37,0)"))
-    size = F.when((leading == "") | (point <= 0), F.lit("0")).when(
-        point <= 19, F.left(F.rpad(leading, 19, "0"), point.cast("int")))
-    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.concat(sign, size).try_cast("bigint"))
+
+    def exact(text: Column) -> Column:
+        shift = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+        whole = F.regexp_extract(text, "^-?([0-9]+)", 1)
+        digits = F.concat(whole, F.regexp_extract(text, "\\.([0-9]+)", 1))
+        leading = F.ltrim(digits, F.lit("0"))
+        point = (F.length(whole) - F.length(digits) + F.length(leading)).cast("decimal(38,0)") + F.when(
+            shift == "", F.lit(0)).otherwise(shift.try_cast("decimal(37,0)"))
+        size = F.when((leading == "") | (point <= 0), F.lit("0")).when(
+            point <= 19, F.left(F.rpad(leading, 19, "0"), point.cast("int")))
+        sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.concat(sign, size).try_cast("bigint"))
+
+    # the lambda keeps the text to one evaluation although it is used several times
+    return F.get(F.transform(F.array(text), exact), F.lit(0))
 
 
 def with_number_texts(raw: Column) -> Column:
@@ -120,6 +125,18 @@ def with_number_texts(raw: Column) -> Column:
     return F.translate(marked, "\u0001\u0002", '""')
 
 
+def string_in(raw: Column, path: str) -> Column:
+    """The string at ``path`` (``$.a.b``) of JSON text that is not parsed yet; only this field is read."""
+    first, *inner = path.removeprefix("$.").split(".")
+    schema = "string"
+    for name in reversed(inner):
+        schema = f"struct<`{name}`:{schema}>"
+    found = F.from_json(raw, f"`{first}` {schema}")
+    for name in (first, *inner):
+        found = found[name]
+    return found
+
+
 def long_at(doc: Column, path: str, raw: Column | None = None) -> Column:
     """The number at ``path``, or a string holding one, as a 64-bit integer truncated toward zero.
 
@@ -130,8 +147,7 @@ def long_at(doc: Column, path: str, raw: Column | None = None) -> Column:
     value = node(doc, path)
     k = kind_of(value)
     as_double = F.try_variant_get(value, "$", "double").try_cast("bigint")
-    exact = as_double if raw is None else text_to_long(
-        F.try_variant_get(F.try_parse_json(with_number_texts(raw)), path, "string"))
+    exact = as_double if raw is None else text_to_long(string_in(with_number_texts(raw), path))
     return (F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
             .when(k.startswith("DECIMAL") | (k == "STRING"), text_to_long(F.try_variant_get(value, "$", "string")))
             .when(k == "DOUBLE", exact))

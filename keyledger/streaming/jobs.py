@@ -43,7 +43,7 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
 def topic_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the records of a topic folder that another job writes, which may not exist yet."""
     ensure_folder(spark, path)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(path)
