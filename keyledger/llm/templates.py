@@ -4,9 +4,10 @@ The tokens of a page are its elements and its blocks of text, each told apart by
 the path of tags around it.  Tokens that occur equally often on every page of a
 host form an equivalence class; a class found on nearly all pages is part of the
 template.  The smallest element that holds all other text of a page is the slot
-to extract.  A repeated text between the varying ones stays, as it may belong to
-the articles.  Elements that by their tag or name hold menus, adverts and the
-like are left out.
+to extract, whatever its tag.  A repeated text between the varying ones stays, as
+it may belong to the articles.  Adverts, menus and the like may vary from page to
+page as well, so elements that by their tag or name hold them are left out first;
+this includes an article's own ``header`` and ``footer``.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ SIDE_NAMES = frozenset("ad ads advert advertisement adverts advertising banner b
                        "header menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
                        "related-posts search share share-buttons sharing sidebar signup site-footer site-header social sponsor "
                        "sponsored subscribe toolbar widget widget-area widgets".split())
+#: What may follow such a name after a hyphen, as in ``ad-slot``, ``comment-section`` or ``cookie-bar``.
+SIDE_PARTS = frozenset("area bar block box button buttons container content form group inner item items link links list "
+                       "menu message panel row section slot thread top bottom unit widget wrap wrapper".split())
+#: All that can stand in a page's head; anything else ends a head that was left open.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 #: Elements inside a line; all others begin a new block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -44,16 +50,21 @@ LEAST_PAGES = 3
 LEAST_SHARE = 0.9
 
 
+def is_side_name(name: str) -> bool:
+    """Whether a class, id or role names something beside the article."""
+    first, *parts = name.replace("_", "-").split("-")
+    return name in SIDE_NAMES or bool(parts) and first in SIDE_NAMES and SIDE_PARTS.issuperset(parts)
+
+
 class Element:
     """An open or closed element; ``side`` is the outermost element beside the article that it lies in."""
 
-    __slots__ = ("tag", "path", "outer", "hidden", "named", "side", "article")
+    __slots__ = ("tag", "path", "outer", "hidden", "named", "side")
 
     def __init__(self, tag: str, path: str, outer: Element | None, named: bool) -> None:
         self.tag, self.path, self.outer, self.named = tag, path, outer, named
         self.hidden = tag in SIDE_TAGS or outer is not None and outer.hidden
         self.side: Element | None = None
-        self.article = tag in ARTICLES or outer is not None and outer.article
 
 
 class Page(HTMLParser):
@@ -94,14 +105,23 @@ class Page(HTMLParser):
                 return
             largest.named = False
 
+    def end_head(self) -> None:
+        """Close a head that has no end tag, at the first thing that cannot be in it."""
+        for i, e in enumerate(self.open):
+            if e.tag == "head" and self.open[-1].tag not in HEAD_TAGS:
+                del self.open[i:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS and tag != "head":
+            self.end_head()
         outer = self.open[-1]
         if tag not in INLINE:
             self.blocks.append([])
         if tag in EMPTY:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag == "form" or tag not in ENCLOSING and not SIDE_NAMES.isdisjoint(names.lower().split())
+        named = tag == "form" or tag not in ENCLOSING and any(map(is_side_name, names.lower().split()))
         # a paragraph or line element that is never closed does not make what follows a part of it
         path = outer.path if tag in INLINE or tag == "p" else f"{outer.path}/{tag}"
         inner = Element(tag, path, outer, named)
@@ -124,6 +144,8 @@ class Page(HTMLParser):
             self.blocks.append([])
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.blocks[-1].append((self.open[-1], data))
 
 
@@ -154,16 +176,13 @@ def token(path: str, text: str = "") -> int:
 def main_text(html: str | None, template: Collection[int] = ()) -> str:
     """The text, without side elements, of the smallest element that holds all texts outside the ``template``.
 
-    If article and main elements hold most of those texts, they are the slot.
     White space and block borders become one space.
     """
     blocks = list(shown(Page(html or "")))
-    own = [(e, len(text)) for key, e, text in blocks if key not in template]
-    if 2 * sum(n for e, n in own if e.article) > sum(n for _, n in own):
-        return " ".join(text for _, e, text in blocks if e.article)
+    own = [e for key, e, _ in blocks if key not in template]
     if len(own) < len(blocks):
-        shared = set.intersection(*[set(around(e)) for e, _ in own]) if own else set()
-        slot = next((e for e in around(own[0][0]) if e in shared), None) if own else None
+        shared = set.intersection(*[set(around(e)) for e in own]) if own else set()
+        slot = next((e for e in around(own[0]) if e in shared), None) if own else None
         blocks = [b for b in blocks if slot in around(b[1])]
     return " ".join(text for _, _, text in blocks)
 
