@@ -63,13 +63,3 @@ def utc_text(ts: Column, suffix: str = " UTC") -> Column:
         two(F.floor((of_day % 3600) / 60)), F.lit(":"),
         two(of_day % 60), F.lit(suffix),
     )
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds as an instant."""
-    return F.timestamp_millis(millis)
-
-
-def to_epoch_millis(ts: Column) -> Column:
-    """An instant as epoch milliseconds."""
-    return F.unix_millis(ts)

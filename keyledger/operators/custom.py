@@ -6,7 +6,7 @@ a plain Python function, which runs through an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,3 +53,21 @@ def flat_map_values(records: DataFrame, fn: Callable, python: bool = False) -> D
     return records.select(
         "key", "partition", "offset", F.posexplode(produce(F.col("value"))).alias("pos", "value")
     ).select("key", "value", "partition", "offset", "pos")
+
+
+def flat_map_columns(records: DataFrame, fn: Callable[[str | None], Iterable[tuple]], returns: str,
+                     name: str | None = None) -> DataFrame:
+    """One output record per tuple of ``fn(value)``, with the columns of the DDL ``returns`` instead of the value.
+
+    With ``name`` the function can also be called from SQL, as in
+    ``SELECT t.* FROM records, LATERAL name(value) t``.
+    """
+
+    class Produce:
+        def eval(self, value: str | None) -> Iterator[tuple]:
+            yield from fn(value)
+
+    produce = F.udtf(Produce, returnType=returns)
+    if name:
+        records.sparkSession.udtf.register(name, produce)
+    return records.lateralJoin(produce(F.col("value").outer())).drop("value")

@@ -10,20 +10,47 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyledger.operators.latest import latest_by_key
 from keyledger.operators.ordering import RECORD_ORDER
 
 
-def append_records(records: DataFrame, path: str, partition_by: list[str] | None = None,
-                   mode: str = "append") -> None:
-    """Append records to a topic folder (Parquet), optionally in partition folders."""
-    writer = records.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_with_report(records: DataFrame, path: str, partitions: int) -> DataFrame:
+    """Append one topic's records and report what was written, measured in the same pass.
+
+    Rows (topic, partition, records, first_offset, last_offset, first_timestamp,
+    last_timestamp) for the topic's partitions 0 to ``partitions - 1`` that got
+    records.  A record of any other partition stops the write.
+    """
+    seen = Observation()
+
+    def within(p: int) -> Column:
+        own = F.col("partition") == p
+        offset, time = F.when(own, F.col("offset")), F.when(own, F.col("timestamp"))
+        return F.struct(F.count_if(own).alias("records"), F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset"),
+                        F.min(time).alias("first_timestamp"), F.max(time).alias("last_timestamp")).alias(f"p{p}")
+
+    known = F.col("partition").between(0, partitions - 1)
+    checked = records.withColumn("partition", F.when(known, F.col("partition")).otherwise(
+        F.raise_error(F.concat(F.lit("unknown partition "), F.col("partition").cast("string"))).cast("int")))
+    checked.observe(seen, F.max("topic").alias("topic"), *map(within, range(partitions))).write.mode("append").parquet(path)
+    told = seen.get
+    rows = [(told["topic"], p, *told[f"p{p}"]) for p in range(partitions) if told[f"p{p}"]["records"]]
+    return records.sparkSession.createDataFrame(
+        rows, "topic string, partition int, records long, first_offset long, last_offset long, first_timestamp timestamp, "
+              "last_timestamp timestamp")
+
+
+def save_bucketed(records: DataFrame, table: str, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Save rows as a table whose files are cut and sorted by ``keys``, and return it.
+
+    Grouping or joining it by these keys later needs no shuffle.
+    """
+    rows = records.repartition(buckets, *keys)  # one file for each bucket
+    rows.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+    return records.sparkSession.table(table)
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -126,11 +153,6 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str, options:
     writer.save()
 
 
-def write_dead_letters(rejects: DataFrame, path: str, mode: str = "append") -> None:
-    """Append refused records with their reason to a dead-letter table."""
-    rejects.write.mode(mode).parquet(path)
-
-
 def write_new_version(table: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table to a new location that must not exist yet.
 

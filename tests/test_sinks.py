@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyledger.plans import bulk, bank, drivers, profiles
-from keyledger.sources.sinks import write_keyed_topic, write_new_version
+from keyledger.operators.custom import flat_map_columns
+from keyledger.plans import bank, bulk, drivers, profiles, topics
+from keyledger.sources.sinks import append_with_report, save_bucketed, write_keyed_topic, write_new_version
 from keyledger.streaming import jobs as SJ
+from keyledger.streaming import restore
 from keyledger.streaming.runner import drain
 from tests.conftest import scale_dir
 from tests.oracle import spark_rows
@@ -124,3 +127,49 @@ def test_batch_folders_are_written_once_and_never_deleted(spark, scratch):
     with pytest.raises(RuntimeError):
         write_batch_once(df, f"{scratch}/b2")
     assert os.path.exists(f"{scratch}/b2/part-00000.parquet")
+
+
+def test_report_of_a_write_equals_the_topic_read_back(spark, scratch):
+    root = scale_dir("odd")
+    records = spark.read.parquet(f"{root}/post_feed.parquet")
+    count = records.agg(F.max("partition")).first()[0] + 1
+    report = append_with_report(records, f"{scratch}/topic", count + 2)
+    assert same(report, topics.delivery_summary(records))
+    assert spark.read.parquet(f"{scratch}/topic").count() == records.count()
+    assert append_with_report(records.limit(0), f"{scratch}/none", count).count() == 0
+    with pytest.raises(Exception, match="unknown partition"):
+        append_with_report(records, f"{scratch}/other", 0)
+
+
+def test_balances_of_a_bucketed_table_need_no_shuffle(spark, scratch):
+    accepted = bank.accepted_transactions(spark.read.parquet(f"{scale_dir('odd')}/bank_transactions.parquet"))
+    table = save_bucketed(accepted, "accepted_by_customer", f"{scratch}/accepted", ["customerId"], 4)
+    balances = bank.balances(table)
+    assert "Exchange" not in balances._jdf.queryExecution().executedPlan().toString()
+    assert same(balances, bank.bank_balance(spark, scale_dir("odd")))
+    spark.sql("DROP TABLE accepted_by_customer")
+
+
+def test_function_with_several_output_columns(spark):
+    rows = [("k", "a bb", 0, 0), ("k", None, 0, 1), (None, "", 0, 2), ("k", "ccc", 0, 3)]
+    records = spark.createDataFrame(rows, "key string, value string, partition int, offset long")
+    sized = flat_map_columns(records, lambda v: ((w, len(w)) for w in (v or "").split()), "word string, size int", "sized_words")
+    expected = [("k", 0, 0, "a", 1), ("k", 0, 0, "bb", 2), ("k", 0, 3, "ccc", 3)]
+    assert sorted(tuple(r) for r in sized.collect()) == expected
+    found = spark.sql("SELECT key, partition, offset, t.* FROM {records}, LATERAL sized_words(value) t", records=records)
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_a_lost_changelog_is_rebuilt_from_the_state(spark, scratch):
+    for part in (0, 1):
+        for table in ("text_lines", "bank_transactions"):
+            rows = spark.read.parquet(f"{scale_dir('sf0.001')}/{table}.parquet").where(F.col("offset") % 2 == part)
+            rows.coalesce(1).write.mode("append").parquet(f"{scratch}/source/{table}.parquet")
+        for writer in (*SJ.word_count_job(spark, f"{scratch}/source", scratch), *SJ.bank_balance_job(spark, f"{scratch}/source", scratch)):
+            drain(writer, 300)
+    for name, columns in (("word_count", restore.word_count_columns()), ("bank_balance", restore.bank_balance_columns())):
+        written = spark_rows(SJ.read_changelog(spark, f"{scratch}/{name}/changelog"))
+        os.rename(f"{scratch}/{name}/changelog", f"{scratch}/{name}/lost")
+        assert restore.restore_changelog(spark, scratch, name, columns) == [0, 1]
+        assert spark_rows(SJ.read_changelog(spark, f"{scratch}/{name}/changelog")) == written
+        assert restore.restore_changelog(spark, scratch, name, columns) == []
