@@ -1,17 +1,19 @@
-"""A word model of the corpus: interpolated modified Kneser-Ney over pairs of words.
+"""A word model of the corpus: interpolated modified Kneser-Ney over runs of words, three by default.
 
-Spark counts words and pairs over the whole training part.  Counts are kept as
+Spark counts words and runs over the whole training part.  Counts are kept as
 sorted arrays of hashes, in files of the shared folder that the workers map into
 memory, so no process has to hold the model.  A word is known by a 64-bit hash,
-and inside pairs by the upper half of it.  Every text ends with one end token,
-which also stands before the first word of a text.
+and inside runs by the upper half of it.  Every text ends with one end token,
+and end tokens also stand before its first word.
+
+All runs with the same second last word are counted in the same file.  Every
+shorter run that they end in, and every run of words that they continue, is then
+complete in that file too, so one shuffle serves all lengths.
 """
 
 from __future__ import annotations
 
 import io
-import os
-import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,13 +25,19 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.llm.texts import LOWER, bytes_of, pieces, slices, word_bounds, word_hashes
+from keyledger.llm.texts import LOWER, bytes_of, mixed, pieces, slices, word_bounds, word_hashes
 from keyledger.session import run_dir
 
 END = np.uint64(0x5EED_0F_7E87_E4D1)
 HALF = np.uint64(32)
+LOWER_HALF = np.uint64(0xFFFFFFFF)
+SHORT_END = np.uint32(END >> HALF)
+ORDER = 3
 TOKENS_AT_ONCE = 4_000_000
-#: A word that makes up this share of all tokens has its pairs spread over all files.
+TOKENS_PER_FILE = 2_000_000
+#: Bytes of arrays that a worker keeps if the shared folder cannot be mapped into memory.
+UNMAPPED_BYTES = 256 << 20
+#: A word that makes up this share of all tokens has the runs through it spread over all files.
 FREQUENT = 1 / 200
 
 
@@ -46,17 +54,38 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """Each token packed with the one before it; since texts end with ``END``, no pair reaches across texts."""
-    before = np.concatenate([[END], tokens[:-1]])
-    return (before >> HALF << HALF) | (tokens >> HALF)
+def runs_of(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+    """For each token a column of ``order`` short hashes: the token below those before it in its text."""
+    short = (tokens >> HALF).astype(np.uint32)
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    runs = np.full((order, len(tokens)), SHORT_END)
+    runs[-1] = short
+    for back in range(1, order):
+        runs[-1 - back, back:] = np.where(place[back:] >= back, short[:-back], SHORT_END)
+    return runs
+
+
+def hash_of(runs: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each run."""
+    whole = runs[0].astype(np.uint64) << HALF | runs[1]
+    for words in runs[2:]:
+        whole = mixed(whole) ^ words
+    return whole
+
+
+def keys_of(runs: np.ndarray) -> np.ndarray:
+    """Each run's key in the sorted arrays: a hash of all words but the last above the last word."""
+    before = runs[0].astype(np.uint64)
+    if len(runs) > 2:
+        before = mixed(hash_of(runs[:-1])) >> HALF
+    return before << HALF | runs[-1]
 
 
-def file_of(keys: np.ndarray, files: int, frequent: np.ndarray) -> np.ndarray:
-    """The file that holds each pair: that of its first word, or any if the first word is frequent."""
-    before, own = keys >> HALF, keys & np.uint64(0xFFFFFFFF)
-    spread = np.isin(before, frequent)
-    return ((before ^ np.where(spread, own * np.uint64(0x9E3779B1), np.uint64(0))) % np.uint64(files)).astype(np.int64)
+def file_of(runs: np.ndarray, files: int, frequent: np.ndarray) -> np.ndarray:
+    """The file of each run: that of its second last word, if that is frequent also by the word before it (of pairs: after it)."""
+    other = runs[-3] if len(runs) > 2 else runs[-1]
+    spread = np.where(np.isin(runs[-2], frequent), other.astype(np.uint64) * np.uint64(0x9E3779B1), np.uint64(0))
+    return (mixed(runs[-2] ^ spread) % np.uint64(files)).astype(np.int32)
 
 
 def totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -67,12 +96,63 @@ def totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[heads], *(np.add.reduceat(v[order], heads) if len(heads) else v[:0] for v in values)
 
 
+def distinct_runs(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs and the sum of ``n`` for each."""
+    whole = hash_of(runs)
+    order = np.argsort(whole)
+    whole = whole[order]
+    heads = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]])) if len(whole) else np.zeros(0, np.int64)
+    return runs[:, order[heads]], np.add.reduceat(n[order], heads) if len(heads) else n[:0]
+
+
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them in as few bytes as that takes."""
+    kinds, code = np.unique(values, return_inverse=True)
+    return kinds, code.astype(np.min_scalar_type(max(len(kinds) - 1, 0)))
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    out = io.BytesIO()
+    for column in columns:
+        for part in coded(column):
+            np.save(out, part)
+    return len(out.getvalue()).to_bytes(8, "little") + pa.compress(out.getvalue(), "zstd", asbytes=True)
+
+
+def unpacked(blobs: list[bytes], columns: int) -> list[np.ndarray]:
+    """The columns of all packed rows, end to end."""
+    found: list[list[np.ndarray]] = [[] for _ in range(columns)]
+    for blob in blobs:
+        held = io.BytesIO(pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True))
+        for column in found:
+            kinds = np.load(held)
+            column.append(kinds[np.load(held)])
+    return [np.concatenate(column) for column in found]
+
+
+def by_file(file: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each file with its rows, packed; ``file`` rises."""
+    cuts = np.flatnonzero(np.diff(file, prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield int(file[a]), packed(*(c[a:b] for c in columns))
+
+
+def how_many(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def followed(before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What follows each beginning: in total, and how many words once, twice and more often."""
+    return totals(before, n, (n == 1).astype(np.int64), (n == 2).astype(np.int64), (n > 2).astype(np.int64))
+
+
 class SharedArrays:
     """Arrays by name in a shared folder.  Writing one again, as a repeated task does, replaces it as a whole."""
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
-        self.mapped: dict[str, np.ndarray] = {}
+        self.held: dict[str, np.ndarray | None] = {}
 
     def __reduce__(self) -> tuple:
         return SharedArrays, (self.folder,)
@@ -89,37 +169,63 @@ class SharedArrays:
         store.move(attempt, f"{path}/{name}.npy")
 
     def load(self, name: str) -> np.ndarray | None:
-        """The array mapped into memory; from a folder that is no file system of this machine, through a copy of the file."""
-        if name not in self.mapped:
+        """The array mapped into memory, or None if there is none.
+
+        A folder that is no file system of this machine cannot be mapped: its
+        arrays are read, and the oldest ones are let go again.
+        """
+        if name not in self.held:
             store, path = fs.FileSystem.from_uri(self.folder)
-            path = f"{path}/{name}.npy"
-            if store.get_file_info(path).type == fs.FileType.NotFound:
-                return None
-            if not isinstance(store, fs.LocalFileSystem):
-                copy = os.path.join(tempfile.mkdtemp(prefix="keyledger-lm-"), "array.npy")
-                fs.copy_files(path, copy, source_filesystem=store, destination_filesystem=fs.LocalFileSystem())
-                path = copy
-            self.mapped[name] = np.load(path, mmap_mode="r") if os.path.getsize(path) > 128 else np.load(path)
-        return self.mapped[name]
+            found = store.get_file_info(f"{path}/{name}.npy")
+            if found.type == fs.FileType.NotFound:
+                self.held[name] = None
+            elif isinstance(store, fs.LocalFileSystem):
+                self.held[name] = np.load(found.path, mmap_mode="r" if found.size > 4096 else None)
+            else:
+                while self.held and sum(a.nbytes for a in self.held.values() if a is not None) > UNMAPPED_BYTES:
+                    del self.held[next(iter(self.held))]
+                with store.open_input_stream(found.path) as held:
+                    self.held[name] = np.load(io.BytesIO(held.read()))
+        return self.held[name]
 
     def save_counts(self, name: str, keys: np.ndarray, *columns: np.ndarray) -> None:
         """Sorted keys and columns of counts; a column with few distinct counts takes one or two bytes a key."""
-        self.save(f"{name}-keys", keys)
-        for i, counts in enumerate(columns):
-            kinds, code = np.unique(counts, return_inverse=True)
-            self.save(f"{name}-kinds-{i}", kinds)
-            self.save(f"{name}-codes-{i}", code.astype(np.min_scalar_type(max(len(kinds) - 1, 0))))
+        if len(keys):
+            self.save(f"{name}-keys", keys)
+            for i, counts in enumerate(columns):
+                for part, values in zip(("kinds", "codes"), coded(counts)):
+                    self.save(f"{name}-{part}-{i}", values)
 
     def counts(self, name: str, wanted: np.ndarray, columns: int = 1) -> list[np.ndarray]:
         """For each wanted key its counts, 0 if it is not there; sorted keys are found fastest."""
         keys = self.load(f"{name}-keys")
-        if keys is None or not len(keys):
+        if keys is None:
             return [np.zeros(len(wanted), np.int64)] * columns
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         there = keys[at] == wanted
         return [np.where(there, self.load(f"{name}-kinds-{i}")[self.load(f"{name}-codes-{i}")[at]], 0)
                 for i in range(columns)]
 
+    def save_runs(self, name: str, keys: np.ndarray, n: np.ndarray) -> None:
+        """Counts of runs, and what follows their beginnings; a beginning that only one word follows needs no entry."""
+        self.save_counts(name, keys, n)
+        before, *sums = followed(keys >> HALF, n)
+        several = sum(sums[1:]) > 1
+        self.save_counts(f"{name}-before", before[several].astype(np.uint32), *(s[several] for s in sums))
+
+    def runs(self, name: str, wanted: np.ndarray) -> list[np.ndarray]:
+        """For each wanted run its count and what follows its beginning."""
+        count = self.counts(name, wanted)[0]
+        before = wanted >> HALF
+        sums = self.counts(f"{name}-before", before.astype(np.uint32), 4)
+        keys = self.load(f"{name}-keys")
+        if keys is not None:
+            at = np.minimum(np.searchsorted(keys, before << HALF), len(keys) - 1)
+            alone = (sums[0] == 0) & (keys[at] >> HALF == before)
+            n = np.where(alone, self.load(f"{name}-kinds-0")[self.load(f"{name}-codes-0")[at]], 0)
+            sums = [s + own for s, own in zip(sums, (n, n == 1, n == 2, n > 2))]
+        return [count, *sums]
+
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and 3 or more lose, from how many counts are 1, 2, 3 and 4."""
@@ -128,51 +234,69 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
 
 
+def file_by_file(find, keys: np.ndarray, file: np.ndarray, columns: int) -> np.ndarray:
+    """``find(file, keys)`` for keys in any order: one row of the result for each column found."""
+    order = np.lexsort((keys, file))
+    cuts = np.flatnonzero(np.diff(file[order], prepend=-1, append=-1))
+    out = np.zeros((columns, len(keys)), np.int64)
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        out[:, order[a:b]] = find(int(file[order[a]]), keys[order[a:b]])
+    return out
+
+
 @dataclass
-class WordPairModel:
+class WordModel:
     """Where the arrays lie, and the few numbers that concern the whole corpus."""
 
     arrays: SharedArrays
+    order: int
+    word_files: int
     files: int
-    frequent: np.ndarray
     tokens: int
     words: int
-    pair_kinds: np.ndarray  # how many pairs were seen 1, 2, 3 and 4 times
-    word_kinds: np.ndarray  # how many words follow 1, 2, 3 and 4 or more different words, and all of them
+    frequent: np.ndarray  # short hashes of frequent words, in order
+    after_frequent: np.ndarray  # what follows each of them: in total, and how many words once, twice and more often
+    run_kinds: np.ndarray  # for each length from 2 on, how many runs count 1, 2, 3 and 4
+    word_kinds: np.ndarray  # how many words follow 1, 2, 3 and 4 different words, and how many follow any
     pairs: int
 
-    def counts(self, kind: str, keys: np.ndarray, file: np.ndarray, columns: int = 1) -> list[np.ndarray]:
-        """The counts of keys in any order, looked up file by file."""
-        order = np.lexsort((keys, file))
-        cuts = np.searchsorted(file[order], np.arange(self.files + 1))
-        out = [np.zeros(len(keys), np.int64) for _ in range(columns)]
-        for i in np.flatnonzero(np.diff(cuts)).tolist():
-            own = order[cuts[i]:cuts[i + 1]]
-            for held, found in zip(out, self.arrays.counts(f"{kind}-{i}", keys[own], columns)):
-                held[own] = found
-        return out
-
     def seen(self, tokens: np.ndarray) -> np.ndarray:
         """How often the training texts have each token."""
         words, which = np.unique(tokens, return_inverse=True)
-        return self.counts("words", words, (words % np.uint64(self.files)).astype(np.int64))[0][which]
+        file = (words % np.uint64(self.word_files)).astype(np.int64)
+        return file_by_file(lambda i, keys: self.arrays.counts(f"words-{i}", keys), words, file, 1)[0][which]
+
+    def counted(self, runs: np.ndarray) -> np.ndarray:
+        """For each run its count, then what follows its beginning: in total, once, twice and more often."""
+        keys, length = keys_of(runs), len(runs)
+        if length > 2:
+            return file_by_file(lambda i, k: self.arrays.runs(f"runs-{length}-{i}", k), keys,
+                                file_of(runs, self.files, self.frequent), 5)
+        out = np.zeros((5, len(keys)), np.int64)
+        spread = np.isin(runs[0], self.frequent)
+        out[:, ~spread] = file_by_file(lambda i, k: self.arrays.runs(f"runs-2-{i}", k), keys[~spread],
+                                       file_of(runs[:, ~spread], self.files, self.frequent), 5)
+        out[:1, spread] = file_by_file(lambda i, k: self.arrays.counts(f"spread-{i}", k), keys[spread],
+                                       (runs[1, spread] % self.files).astype(np.int64), 1)
+        out[1:, spread] = self.after_frequent[np.searchsorted(self.frequent, runs[0, spread])].T
+        return out
 
-    def chances(self, tokens: np.ndarray) -> np.ndarray:
-        """The probability of each token after the one before it; the first follows an end."""
-        short = np.unique(np.append(tokens, END) >> HALF)
-        total, once, twice, more, led = self.counts("context", short, (short % np.uint64(self.files)).astype(np.int64), 5)
+    def chances(self, runs: np.ndarray) -> np.ndarray:
+        """The probability of each run's last word after the others."""
+        words, which = np.unique(runs[-1], return_inverse=True)
+        led = file_by_file(lambda i, k: self.arrays.counts(f"led-{i}", k), words, (words % self.files).astype(np.int64), 1)[0]
         ones, twos, _, _, every = self.word_kinds
         lose = discounts(self.word_kinds[:4])
         left = (lose[1] * ones + lose[2] * twos + lose[3] * (every - ones - twos)) / self.pairs if self.pairs else 1.0
-        alone = (led - lose[np.minimum(led, 3)]) / max(self.pairs, 1) + left / (self.words + 1)
-        lose = discounts(self.pair_kinds)
-        spare = np.where(total > 0, (lose[1] * once + lose[2] * twice + lose[3] * more) / np.maximum(total, 1), 1.0)
-
-        pairs, which = np.unique(pairs_of(tokens), return_inverse=True)
-        count = self.counts("pairs", pairs, file_of(pairs, self.files, self.frequent))[0]
-        before = np.searchsorted(short, pairs >> HALF)
-        own = np.searchsorted(short, pairs & np.uint64(0xFFFFFFFF))
-        return ((count - lose[np.minimum(count, 3)]) / np.maximum(total[before], 1) + spare[before] * alone[own])[which]
+        chance = ((led - lose[np.minimum(led, 3)]) / max(self.pairs, 1) + left / (self.words + 1))[which]
+        for length in range(2, self.order + 1):
+            _, at, which = np.unique(hash_of(runs[-length:]), return_index=True, return_inverse=True)
+            count, total, once, twice, more = self.counted(runs[-length:, at])
+            lose = discounts(self.run_kinds[length - 2])
+            own = (count - lose[np.minimum(count, 3)]) / np.maximum(total, 1)
+            spare = np.where(total > 0, (lose[1] * once + lose[2] * twice + lose[3] * more) / np.maximum(total, 1), 1.0)
+            chance = own[which] + spare[which] * chance
+        return chance
 
     def score(self, texts: pa.Array) -> pd.DataFrame:
         """Per text: n_tokens, n_known, base_score and score."""
@@ -182,112 +306,151 @@ class WordPairModel:
             "n_tokens": np.diff(first),
             "n_known": np.add.reduceat((seen > 0).astype(np.int64), first[:-1]),
             "base_score": np.add.reduceat(np.log10((seen + 1) / (self.tokens + self.words + 1)), first[:-1]),
-            "score": np.add.reduceat(np.log10(self.chances(tokens)), first[:-1]),
+            "score": np.add.reduceat(np.log10(self.chances(runs_of(tokens, first, self.order))), first[:-1]),
         })
 
 
-def learned_model(docs: DataFrame) -> WordPairModel:
-    """The model of all texts of ``docs`` (text); a null text counts as empty.
+def learned_model(docs: DataFrame, order: int = ORDER) -> WordModel:
+    """The model of all texts of ``docs`` (text) over runs of ``order`` words, two at least; a null text counts as empty.
 
-    Two passes count words and pairs.  Tasks sum up what they read before it is
-    shuffled, and each shuffled partition holds whole files.
+    One pass counts words, another runs.  Tasks sum up what they read and pack it
+    before it is shuffled, and each task after a shuffle writes one file.  There
+    are as many files of runs as the number of tokens asks for.  Runs shorter than
+    ``order`` count the different words before them, or, where a text begins, how
+    often they occur.
     """
+    if order < 2:
+        raise ValueError("a run has two words at least")
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = 4 * parts
-    arrays = SharedArrays(run_dir(spark, "word-pairs"))
+    arrays = SharedArrays(run_dir(spark, "word-runs"))
+    word_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("text")
 
-    def counted(of: str, frequent: np.ndarray) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[np.ndarray] = []
-
-            def rows() -> pa.RecordBatch:
-                keys, n = np.unique(np.concatenate(held), return_counts=True)
-                file = file_of(keys, files, frequent) if of == "pairs" else (keys % np.uint64(files)).astype(np.int64)
-                held.clear()
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(file.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))],
-                    ["file", "key", "n"])
-
-            for batch in slices(batches, "text"):
-                tokens, _ = tokens_of(batch.column("text"))
-                held.append(pairs_of(tokens) if of == "pairs" else tokens)
-                if sum(map(len, held)) > TOKENS_AT_ONCE:
-                    yield rows()
-            if held:
-                yield rows()
+    def summed(batches: Iterator[pa.RecordBatch], take, add_up) -> Iterator[pa.RecordBatch]:
+        """Rows (file, rows) of what ``add_up`` makes of some million tokens at a time."""
+        held: list[np.ndarray] = []
+
+        def rows() -> pa.RecordBatch:
+            joined = np.concatenate(held, axis=-1)
+            held.clear()
+            file, blobs = zip(*add_up(joined))
+            return pa.RecordBatch.from_arrays([pa.array(file, pa.int32()), pa.array(blobs, pa.binary())], ["file", "rows"])
 
-        return texts.mapInArrow(count, "file int, key long, n int").repartition(parts, "file")
-
-    def by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """Each file's rows: its columns after the first."""
-        table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is not None:
-            columns = [c.to_numpy() for c in table.columns]
-            del table, batches
-            order = np.argsort(columns[0], kind="stable")
-            file = columns[0][order]
-            cuts = np.flatnonzero(np.diff(file, prepend=-1, append=-1))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                yield int(file[a]), [c[order[a:b]] for c in columns[1:]]
-
-    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for file, (keys, n) in by_file(batches):
-            keys, n = totals(keys.view(np.uint64), n.astype(np.int64))
+        for batch in slices(batches, "text"):
+            held.append(take(*tokens_of(batch.column("text"))))
+            if sum(h.shape[-1] for h in held) > TOKENS_AT_ONCE:
+                yield rows()
+        if held:
+            yield rows()
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(tokens: np.ndarray) -> Iterator[tuple[int, bytes]]:
+            keys, n = np.unique(tokens, return_counts=True)
+            file = keys % np.uint64(word_files)
+            by = np.argsort(file, kind="stable")
+            return by_file(file[by].astype(np.int64), keys[by], n[by])
+
+        return summed(batches, lambda tokens, first: tokens, add_up)
+
+    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, blobs = gathered(batches)
+        if blobs:
+            keys, n = totals(*unpacked(blobs, 2))
             arrays.save_counts(f"words-{file}", keys, n)
             top = np.argsort(-n)[:int(1 / FREQUENT)]
-            yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([len(n)]), pa.array([keys[top].view(np.int64)]),
-                                              pa.array([n[top]])], ["tokens", "words", "top", "counts"])
-
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, (keys, n) in by_file(batches):
-            keys, n = totals(keys.view(np.uint64), n.astype(np.int64))
-            arrays.save_counts(f"pairs-{file}", keys, n)
-            one = np.ones(len(n), np.int64)
-            before = totals(keys >> HALF, n, one * (n == 1), one * (n == 2), one * (n > 2))
-            own = totals(keys & np.uint64(0xFFFFFFFF), one)
-            none = np.zeros(len(own[0]), np.int64)
-            word, *sums = totals(np.concatenate([before[0], own[0]]), *(np.concatenate([c, none]) for c in before[1:]),
-                                 np.concatenate([0 * before[1], own[1]]))
-            # how many pairs were seen 1 to 4 times travels under the keys -1 to -4
-            word = np.concatenate([word.view(np.int64), -np.arange(1, 5)])
-            sums[0] = np.concatenate([sums[0], [(n == i).sum() for i in range(1, 5)]])
-            sums[1:] = [np.concatenate([c, np.zeros(4, np.int64)]) for c in sums[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array((word % files).astype(np.int32)), pa.array(word)]
-                                             + [pa.array(c) for c in sums], CONTEXT)
-
-    def write_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, (word, *sums) in by_file(batches):
-            word, *sums = totals(word, *sums)
-            real = word >= 0
-            kinds = np.zeros(4, np.int64)
-            kinds[-word[~real] - 1] = sums[0][~real]
-            word, sums = word[real], [c[real] for c in sums]
-            arrays.save_counts(f"context-{file}", word.view(np.uint64), *sums)
-            led = sums[-1]
-            follow = [int((led == i).sum()) for i in range(1, 5)] + [int((led > 0).sum())]
-            yield pa.RecordBatch.from_arrays([pa.array([kinds]), pa.array([follow]), pa.array([int(led.sum())])],
-                                             ["pair_kinds", "word_kinds", "pairs"])
-
-    rows = counted("words", np.zeros(0, np.uint64)).mapInArrow(
-        write_words, "tokens long, words long, top array<long>, counts array<long>").collect()
-    tokens, words = sum(r["tokens"] for r in rows), sum(r["words"] for r in rows)
-    frequent = np.array([k for r in rows for k, n in zip(r["top"], r["counts"]) if n >= FREQUENT * tokens],
-                        np.int64).view(np.uint64) >> HALF
-    rows = (counted("pairs", frequent)
-            .mapInArrow(write_pairs, "file int, " + ", ".join(f"{c} long" for c in CONTEXT[1:])).repartition(parts, "file")
-            .mapInArrow(write_contexts, "pair_kinds array<long>, word_kinds array<long>, pairs long").collect())
-    return WordPairModel(arrays, files, frequent, tokens, words,
-                         np.sum([np.zeros(4, np.int64), *(r["pair_kinds"] for r in rows)], 0),
-                         np.sum([np.zeros(5, np.int64), *(r["word_kinds"] for r in rows)], 0), sum(r["pairs"] for r in rows))
+            yield pa.RecordBatch.from_pylist([{"tokens": int(n.sum()), "words": len(n), "counts": n[top].tolist(),
+                                               "top": (keys[top] >> HALF).astype(np.int64).tolist()}])
 
-
-#: A word's file and hash; its pairs with a following word in total and those seen once, twice and more often; the words before it.
-CONTEXT = ["file", "word", "total", "once", "twice", "more", "led"]
-
-
-def likelihood(text: Column, model: WordPairModel) -> Column:
+    rows = (texts.mapInArrow(count_words, "file int, rows binary").repartitionById(word_files, "file")
+            .mapInArrow(write_words, "tokens long, words long, counts array<long>, top array<long>").collect())
+    tokens, words = sum(r["tokens"] for r in rows), sum(r["words"] for r in rows)
+    frequent = np.unique(np.array([k for r in rows for k, n in zip(r["top"], r["counts"]) if n >= FREQUENT * tokens], np.uint32))
+    files = max(word_files, -(-tokens // TOKENS_PER_FILE))
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(runs: np.ndarray) -> Iterator[tuple[int, bytes]]:
+            runs, n = distinct_runs(runs, np.ones(runs.shape[1], np.int64))
+            file = file_of(runs, files, frequent)
+            by = np.argsort(file.astype(np.uint64) << HALF | runs[-2])  # equal words side by side take little room
+            return by_file(file[by], *runs[:, by], n[by])
+
+        return summed(batches, lambda tokens, first: runs_of(tokens, first, order), add_up)
+
+    def write_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Writes a file's runs of all lengths; pairs after frequent words and the words that end pairs go on, by last word."""
+        file, blobs = gathered(batches)
+        if not blobs:
+            return
+        *runs, n = unpacked(blobs, order + 1)
+        runs, n = distinct_runs(np.stack(runs), n)
+        kinds = np.zeros((order - 1, 4), np.int64)
+        for length in range(order, 1, -1):
+            keys = keys_of(runs)
+            spread = np.isin(runs[0], frequent) if length == 2 else np.zeros(len(keys), bool)
+            own = np.flatnonzero(~spread)
+            own = own[np.argsort(keys[own])]
+            arrays.save_runs(f"runs-{length}-{file}", keys[own], n[own])
+            kinds[length - 2] = how_many(n[own])
+            if length > 2:
+                runs, n = distinct_runs(runs[1:], np.where(runs[1] == SHORT_END, n, 1))
+        word, led = totals(runs[1, ~spread], np.ones(len(own), np.int64))
+        before = np.concatenate([runs[0, spread], np.zeros(len(word), np.uint32)])
+        last = np.concatenate([runs[1, spread], word])
+        pair = np.arange(len(last)) < spread.sum()
+        n = np.concatenate([n[spread], led])
+        to = (last % files).astype(np.int32)
+        by = np.argsort(to, kind="stable")
+        for at, (to, blob) in enumerate(by_file(to[by], pair[by], before[by], last[by], n[by])):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([to], pa.int32()), pa.array([blob], pa.binary()),
+                 pa.array([(kinds if at == 0 else 0 * kinds).ravel().tolist()], pa.list_(pa.int64()))], ["file", "rows", "kinds"])
+
+    def write_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = np.zeros((order - 1, 4), np.int64)
+
+        def noted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for own in batch.column("kinds").to_pylist():
+                    kinds[:] += np.reshape(own, kinds.shape)
+                yield batch
+
+        file, blobs = gathered(noted())
+        if blobs:
+            pair, before, last, n = unpacked(blobs, 4)
+            runs, count = distinct_runs(np.stack([before[pair], last[pair]]), n[pair])
+            keys = keys_of(runs)
+            by = np.argsort(keys)
+            arrays.save_counts(f"spread-{file}", keys[by], count[by])
+            kinds[0] += how_many(count)
+            word, led = totals(np.concatenate([last[~pair], runs[1]]), np.concatenate([n[~pair], np.ones(len(count), np.int64)]))
+            arrays.save_counts(f"led-{file}", word, led)
+            yield pa.RecordBatch.from_pylist([{
+                "kinds": kinds.ravel().tolist(), "follow": [*how_many(led).tolist(), len(led)], "pairs": int(led.sum()),
+                "after": np.concatenate(followed(runs[0].astype(np.int64), count)).tolist()}])
+
+    rows = (texts.mapInArrow(count_runs, "file int, rows binary").repartitionById(files, "file")
+            .mapInArrow(write_runs, "file int, rows binary, kinds array<long>").repartitionById(files, "file")
+            .mapInArrow(write_ends, "kinds array<long>, follow array<long>, pairs long, after array<long>").collect())
+    after = np.zeros((len(frequent), 4), np.int64)
+    for row in rows:
+        word, *sums = np.reshape(row["after"], (5, -1)).astype(np.int64)
+        after[np.searchsorted(frequent, word.astype(np.uint32))] += np.array(sums).T
+    return WordModel(arrays, order, word_files, files, tokens, words, frequent, after,
+                     np.sum([np.zeros(4 * order - 4, np.int64), *(r["kinds"] for r in rows)], 0).reshape(-1, 4),
+                     np.sum([np.zeros(5, np.int64), *(r["follow"] for r in rows)], 0), sum(r["pairs"] for r in rows))
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[bytes]]:
+    """The file that a task writes and its packed rows."""
+    file, blobs = 0, []
+    for batch in batches:
+        if batch.num_rows:
+            file = batch.column("file")[0].as_py()
+            blobs += batch.column("rows").to_pylist()
+    return file, blobs
+
+
+def likelihood(text: Column, model: WordModel) -> Column:
     """A struct (n_tokens, n_known, base_score, score) for each text; scores are log10 probabilities of all its tokens.
 
     ``base_score`` takes each token by its frequency alone, one more than counted.

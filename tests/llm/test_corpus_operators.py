@@ -165,11 +165,57 @@ def test_word_model_counts_and_probabilities(docs, texts):
         base = sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in own)
         assert (row["t"]["n_tokens"], row["t"]["n_known"]) == (len(own), sum(w in seen for w in own))
         assert math.isclose(row["t"]["base_score"], base, rel_tol=1e-9) and row["t"]["score"] < 0
-    # after any token, the chances of all known tokens and of one unknown add up to 1
-    known = np.unique(ngram_lm.tokens_of(pa.array([t for i, t in enumerate(texts) if i % 4], pa.string()))[0])
-    for before in (ngram_lm.END, known[5], np.uint64(12345)):
-        tokens = np.column_stack([np.full(len(known) + 1, before), np.append(known, np.uint64(999 << 40))]).ravel()
-        assert math.isclose(model.chances(tokens)[1::2].sum(), 1, rel_tol=1e-6)
+    # after any words, the chances of all known tokens and of one unknown add up to 1
+    known = ngram_lm.tokens_of(pa.array([t for i, t in enumerate(texts) if i % 4], pa.string()))[0] >> ngram_lm.HALF
+    last = np.append(np.unique(known), 999).astype(np.uint32)
+    for before in ((ngram_lm.SHORT_END, ngram_lm.SHORT_END), known[5:7], (12345, known[5]), (1, 2)):
+        runs = np.stack([np.full(len(last), w, np.uint32) for w in before] + [last])
+        assert math.isclose(model.chances(runs).sum(), 1, rel_tol=1e-6)
+
+
+def kneser_ney(texts: list[list[str | None]], order: int):
+    """The chance of a run's last word, by plain counting; None ends a text and stands before it."""
+    counts = {order: Counter(tuple(([None] * (order - 1) + own)[i:i + order]) for own in texts for i in range(len(own)))}
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter()
+        for run, n in counts[length + 1].items():
+            counts[length][run[1:]] += n if length > 1 and run[1] is None else 1
+    lose, after = {}, {}
+    for length, held in counts.items():
+        n1, n2, n3, n4 = (max(sum(n == i for n in held.values()), 1) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        lose[length] = [0, *(min(max(i - (i + 1) * y * b / a, .1), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
+        for run, n in held.items():
+            after.setdefault((length, run[:-1]), []).append(n)
+
+    def chance(run: tuple) -> float:
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        own, follow = lose[len(run)], after.get((len(run), run[:-1]))
+        if not follow:
+            return chance(run[1:])
+        n = counts[len(run)][run]
+        return (n - own[min(n, 3)] + sum(own[min(m, 3)] for m in follow) * chance(run[1:])) / sum(follow)
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_word_model_equals_plain_counting(docs, texts, order):
+    tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
+    chance = kneser_ney([own for i, own in enumerate(tokens) if i % 4], order)
+    model = ngram_lm.learned_model(docs.where("id % 4 <> 0"), order)
+    assert len(model.frequent)  # pairs after frequent words are counted apart
+    for row in docs.select("id", ngram_lm.likelihood(F.col("text"), model).alias("t")).collect():
+        own = [None] * (order - 1) + tokens[row["id"]]
+        expected = sum(math.log10(chance(tuple(own[i:i + order]))) for i in range(len(own) - order + 1))
+        assert math.isclose(row["t"]["score"], expected, rel_tol=1e-9)
+
+
+def test_word_model_of_an_empty_table(docs):
+    model = ngram_lm.learned_model(docs.where("false"))
+    assert model.tokens == 0
+    assert docs.select(ngram_lm.likelihood(F.col("text"), model).alias("t")).where("isnan(t.score) or t.score > 0").count() == 0
 
 
 def measures(text: str | None) -> tuple[int, ...]:
