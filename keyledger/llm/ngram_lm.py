@@ -30,13 +30,14 @@ from keyledger.session import run_dir
 
 END = np.uint64(0x5EED_0F_7E87_E4D1)
 HALF = np.uint64(32)
-LOWER_HALF = np.uint64(0xFFFFFFFF)
+ODD = np.uint64(0x9E3779B97F4A7C15)
 SHORT_END = np.uint32(END >> HALF)
 ORDER = 3
 TOKENS_AT_ONCE = 4_000_000
 TOKENS_PER_FILE = 2_000_000
 #: Bytes of arrays that a worker keeps if the shared folder cannot be mapped into memory.
 UNMAPPED_BYTES = 256 << 20
+KEYS_PER_BUCKET = 8
 #: A word that makes up this share of all tokens has the runs through it spread over all files.
 FREQUENT = 1 / 200
 
@@ -66,21 +67,13 @@ def runs_of(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
 
 
 def hash_of(runs: np.ndarray) -> np.ndarray:
-    """One 64-bit number for each run."""
-    whole = runs[0].astype(np.uint64) << HALF | runs[1]
-    for words in runs[2:]:
-        whole = mixed(whole) ^ words
+    """One 64-bit number for each run of any length."""
+    whole = np.zeros(runs.shape[1], np.uint64)
+    for words in runs:
+        whole = mixed(whole * ODD + words)
     return whole
 
 
-def keys_of(runs: np.ndarray) -> np.ndarray:
-    """Each run's key in the sorted arrays: a hash of all words but the last above the last word."""
-    before = runs[0].astype(np.uint64)
-    if len(runs) > 2:
-        before = mixed(hash_of(runs[:-1])) >> HALF
-    return before << HALF | runs[-1]
-
-
 def file_of(runs: np.ndarray, files: int, frequent: np.ndarray) -> np.ndarray:
     """The file of each run: that of its second last word, if that is frequent also by the word before it (of pairs: after it)."""
     other = runs[-3] if len(runs) > 2 else runs[-1]
@@ -112,21 +105,24 @@ def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers from 0 on; distinct values go as gaps, and all numbers byte by byte, which compresses best."""
     out = io.BytesIO()
     for column in columns:
-        for part in coded(column):
-            np.save(out, part)
+        kinds, code = coded(column.astype(np.uint64))
+        gaps = np.diff(kinds, prepend=np.uint64(0))
+        for part in (gaps.astype(np.min_scalar_type(gaps.max())), code):
+            np.save(out, np.ascontiguousarray(part.view(np.uint8).reshape(len(part), -1).T))
     return len(out.getvalue()).to_bytes(8, "little") + pa.compress(out.getvalue(), "zstd", asbytes=True)
 
 
-def unpacked(blobs: list[bytes], columns: int) -> list[np.ndarray]:
-    """The columns of all packed rows, end to end."""
-    found: list[list[np.ndarray]] = [[] for _ in range(columns)]
+def unpacked(blobs: list[bytes], kinds: list[type]) -> list[np.ndarray]:
+    """The columns of all packed rows, end to end, each of its kind of number."""
+    found: list[list[np.ndarray]] = [[] for _ in kinds]
     for blob in blobs:
         held = io.BytesIO(pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True))
-        for column in found:
-            kinds = np.load(held)
-            column.append(kinds[np.load(held)])
+        for column, kind in zip(found, kinds):
+            gaps, code = (np.ascontiguousarray(part.T).view(f"u{len(part)}").ravel() for part in (np.load(held), np.load(held)))
+            column.append(np.cumsum(gaps, dtype=np.uint64).astype(kind)[code])
     return [np.concatenate(column) for column in found]
 
 
@@ -189,42 +185,39 @@ class SharedArrays:
         return self.held[name]
 
     def save_counts(self, name: str, keys: np.ndarray, *columns: np.ndarray) -> None:
-        """Sorted keys and columns of counts; a column with few distinct counts takes one or two bytes a key."""
+        """Distinct 64-bit hashes and their counts, sorted by hash.
+
+        The upper bits of a hash only say in which bucket of the sorted array it
+        lies, so the array holds the next 32.  Equal rows of counts are kept once,
+        with one or two bytes for each key that has them.
+        """
         if len(keys):
-            self.save(f"{name}-keys", keys)
-            for i, counts in enumerate(columns):
-                for part, values in zip(("kinds", "codes"), coded(counts)):
-                    self.save(f"{name}-{part}-{i}", values)
-
-    def counts(self, name: str, wanted: np.ndarray, columns: int = 1) -> list[np.ndarray]:
-        """For each wanted key its counts, 0 if it is not there; sorted keys are found fastest."""
-        keys = self.load(f"{name}-keys")
-        if keys is None:
-            return [np.zeros(len(wanted), np.int64)] * columns
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        there = keys[at] == wanted
-        return [np.where(there, self.load(f"{name}-kinds-{i}")[self.load(f"{name}-codes-{i}")[at]], 0)
-                for i in range(columns)]
-
-    def save_runs(self, name: str, keys: np.ndarray, n: np.ndarray) -> None:
-        """Counts of runs, and what follows their beginnings; a beginning that only one word follows needs no entry."""
-        self.save_counts(name, keys, n)
-        before, *sums = followed(keys >> HALF, n)
-        several = sum(sums[1:]) > 1
-        self.save_counts(f"{name}-before", before[several].astype(np.uint32), *(s[several] for s in sums))
-
-    def runs(self, name: str, wanted: np.ndarray) -> list[np.ndarray]:
-        """For each wanted run its count and what follows its beginning."""
-        count = self.counts(name, wanted)[0]
-        before = wanted >> HALF
-        sums = self.counts(f"{name}-before", before.astype(np.uint32), 4)
-        keys = self.load(f"{name}-keys")
-        if keys is not None:
-            at = np.minimum(np.searchsorted(keys, before << HALF), len(keys) - 1)
-            alone = (sums[0] == 0) & (keys[at] >> HALF == before)
-            n = np.where(alone, self.load(f"{name}-kinds-0")[self.load(f"{name}-codes-0")[at]], 0)
-            sums = [s + own for s, own in zip(sums, (n, n == 1, n == 2, n > 2))]
-        return [count, *sums]
+            order = np.argsort(keys)
+            keys = keys[order]
+            bits = max(len(keys) // KEYS_PER_BUCKET, 1).bit_length()
+            bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            self.save(f"{name}-starts", np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype(np.uint32))
+            self.save(f"{name}-keys", (keys >> np.uint64(32 - bits)).astype(np.uint32))
+            _, first, code = np.unique(hash_of(np.stack(columns).astype(np.uint64)), return_index=True, return_inverse=True)
+            self.save(f"{name}-kinds", np.stack([c[first] for c in columns]))
+            self.save(f"{name}-codes", code[order].astype(np.min_scalar_type(len(first) - 1)))
+
+    def counts(self, name: str, wanted: np.ndarray, columns: int = 1) -> np.ndarray:
+        """For each wanted hash a column of its counts, 0 if it is not there; sorted ones are found fastest."""
+        starts = self.load(f"{name}-starts")
+        if starts is None:
+            return np.zeros((columns, len(wanted)), np.int64)
+        keys, bits = self.load(f"{name}-keys"), (len(starts) - 1).bit_length() - 1
+        bucket = (wanted >> np.uint64(64 - bits)).astype(np.int64)
+        rest = (wanted >> np.uint64(32 - bits)).astype(np.uint32)
+        low, high = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+        while (open_to := low < high).any():  # halve what is left of every bucket
+            middle = (low + high) // 2
+            after = open_to & (keys[np.minimum(middle, len(keys) - 1)] < rest)
+            low, high = np.where(after, middle + 1, low), np.where(after | ~open_to, high, middle)
+        at = np.minimum(low, len(keys) - 1)
+        there = (low < starts[bucket + 1]) & (keys[at] == rest)
+        return np.where(there, self.load(f"{name}-kinds")[:, self.load(f"{name}-codes")[at]], 0)
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -268,23 +261,23 @@ class WordModel:
 
     def counted(self, runs: np.ndarray) -> np.ndarray:
         """For each run its count, then what follows its beginning: in total, once, twice and more often."""
-        keys, length = keys_of(runs), len(runs)
-        if length > 2:
-            return file_by_file(lambda i, k: self.arrays.runs(f"runs-{length}-{i}", k), keys,
-                                file_of(runs, self.files, self.frequent), 5)
-        out = np.zeros((5, len(keys)), np.int64)
-        spread = np.isin(runs[0], self.frequent)
-        out[:, ~spread] = file_by_file(lambda i, k: self.arrays.runs(f"runs-2-{i}", k), keys[~spread],
-                                       file_of(runs[:, ~spread], self.files, self.frequent), 5)
-        out[:1, spread] = file_by_file(lambda i, k: self.arrays.counts(f"spread-{i}", k), keys[spread],
-                                       (runs[1, spread] % self.files).astype(np.int64), 1)
+        length = len(runs)
+        spread = np.isin(runs[0], self.frequent) if length == 2 else np.zeros(runs.shape[1], bool)
+        file = np.where(spread, runs[-1] % self.files, file_of(runs, self.files, self.frequent))
+        out = np.zeros((5, len(file)), np.int64)
+        keys, before = hash_of(runs), hash_of(runs[:-1])
+        for name, own in ((f"runs-{length}", ~spread), ("spread", spread)):
+            out[:1, own] = file_by_file(lambda i, k: self.arrays.counts(f"{name}-{i}", k), keys[own], file[own], 1)
+        out[1:, ~spread] = file_by_file(lambda i, k: self.arrays.counts(f"before-{length}-{i}", k, 4),
+                                        before[~spread], file[~spread], 4)
         out[1:, spread] = self.after_frequent[np.searchsorted(self.frequent, runs[0, spread])].T
         return out
 
     def chances(self, runs: np.ndarray) -> np.ndarray:
         """The probability of each run's last word after the others."""
         words, which = np.unique(runs[-1], return_inverse=True)
-        led = file_by_file(lambda i, k: self.arrays.counts(f"led-{i}", k), words, (words % self.files).astype(np.int64), 1)[0]
+        led = file_by_file(lambda i, k: self.arrays.counts(f"led-{i}", k), hash_of(words[None]),
+                           (words % self.files).astype(np.int64), 1)[0]
         ones, twos, _, _, every = self.word_kinds
         lose = discounts(self.word_kinds[:4])
         left = (lose[1] * ones + lose[2] * twos + lose[3] * (every - ones - twos)) / self.pairs if self.pairs else 1.0
@@ -355,7 +348,7 @@ def learned_model(docs: DataFrame, order: int = ORDER) -> WordModel:
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, blobs = gathered(batches)
         if blobs:
-            keys, n = totals(*unpacked(blobs, 2))
+            keys, n = totals(*unpacked(blobs, [np.uint64, np.int64]))
             arrays.save_counts(f"words-{file}", keys, n)
             top = np.argsort(-n)[:int(1 / FREQUENT)]
             yield pa.RecordBatch.from_pylist([{"tokens": int(n.sum()), "words": len(n), "counts": n[top].tolist(),
@@ -381,23 +374,21 @@ def learned_model(docs: DataFrame, order: int = ORDER) -> WordModel:
         file, blobs = gathered(batches)
         if not blobs:
             return
-        *runs, n = unpacked(blobs, order + 1)
+        *runs, n = unpacked(blobs, [np.uint32] * order + [np.int64])
         runs, n = distinct_runs(np.stack(runs), n)
         kinds = np.zeros((order - 1, 4), np.int64)
         for length in range(order, 1, -1):
-            keys = keys_of(runs)
-            spread = np.isin(runs[0], frequent) if length == 2 else np.zeros(len(keys), bool)
-            own = np.flatnonzero(~spread)
-            own = own[np.argsort(keys[own])]
-            arrays.save_runs(f"runs-{length}-{file}", keys[own], n[own])
+            own = ~np.isin(runs[0], frequent) if length == 2 else np.ones(len(n), bool)
+            arrays.save_counts(f"runs-{length}-{file}", hash_of(runs[:, own]), n[own])
+            arrays.save_counts(f"before-{length}-{file}", *followed(hash_of(runs[:-1, own]), n[own]))
             kinds[length - 2] = how_many(n[own])
             if length > 2:
                 runs, n = distinct_runs(runs[1:], np.where(runs[1] == SHORT_END, n, 1))
-        word, led = totals(runs[1, ~spread], np.ones(len(own), np.int64))
-        before = np.concatenate([runs[0, spread], np.zeros(len(word), np.uint32)])
-        last = np.concatenate([runs[1, spread], word])
-        pair = np.arange(len(last)) < spread.sum()
-        n = np.concatenate([n[spread], led])
+        word, led = totals(runs[1, own], np.ones(own.sum(), np.int64))
+        before = np.concatenate([runs[0, ~own], np.zeros(len(word), np.uint32)])
+        last = np.concatenate([runs[1, ~own], word])
+        pair = np.arange(len(last)) < (~own).sum()
+        n = np.concatenate([n[~own], led])
         to = (last % files).astype(np.int32)
         by = np.argsort(to, kind="stable")
         for at, (to, blob) in enumerate(by_file(to[by], pair[by], before[by], last[by], n[by])):
@@ -416,14 +407,12 @@ def learned_model(docs: DataFrame, order: int = ORDER) -> WordModel:
 
         file, blobs = gathered(noted())
         if blobs:
-            pair, before, last, n = unpacked(blobs, 4)
+            pair, before, last, n = unpacked(blobs, [bool, np.uint32, np.uint32, np.int64])
             runs, count = distinct_runs(np.stack([before[pair], last[pair]]), n[pair])
-            keys = keys_of(runs)
-            by = np.argsort(keys)
-            arrays.save_counts(f"spread-{file}", keys[by], count[by])
+            arrays.save_counts(f"spread-{file}", hash_of(runs), count)
             kinds[0] += how_many(count)
             word, led = totals(np.concatenate([last[~pair], runs[1]]), np.concatenate([n[~pair], np.ones(len(count), np.int64)]))
-            arrays.save_counts(f"led-{file}", word, led)
+            arrays.save_counts(f"led-{file}", hash_of(word[None]), led)
             yield pa.RecordBatch.from_pylist([{
                 "kinds": kinds.ravel().tolist(), "follow": [*how_many(led).tolist(), len(led)], "pairs": int(led.sum()),
                 "after": np.concatenate(followed(runs[0].astype(np.int64), count)).tolist()}])
