@@ -37,7 +37,7 @@ TOKENS_AT_ONCE = 4_000_000
 TOKENS_PER_FILE = 2_000_000
 #: Bytes of arrays that a worker keeps if the shared folder cannot be mapped into memory.
 UNMAPPED_BYTES = 256 << 20
-KEYS_PER_BUCKET = 8
+KEYS_PER_BUCKET = 24
 #: A word that makes up this share of all tokens has the runs through it spread over all files.
 FREQUENT = 1 / 200
 
@@ -98,6 +98,15 @@ def distinct_runs(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return runs[:, order[heads]], np.add.reduceat(n[order], heads) if len(heads) else n[:0]
 
 
+def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct key stands, and for every key its place among those."""
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and each value's place among them in as few bytes as that takes."""
     kinds, code = np.unique(values, return_inverse=True)
@@ -198,7 +207,7 @@ class SharedArrays:
             bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
             self.save(f"{name}-starts", np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype(np.uint32))
             self.save(f"{name}-keys", (keys >> np.uint64(32 - bits)).astype(np.uint32))
-            _, first, code = np.unique(hash_of(np.stack(columns).astype(np.uint64)), return_index=True, return_inverse=True)
+            first, code = places(hash_of(np.stack(columns).astype(np.uint64)))
             self.save(f"{name}-kinds", np.stack([c[first] for c in columns]))
             self.save(f"{name}-codes", code[order].astype(np.min_scalar_type(len(first) - 1)))
 
@@ -229,7 +238,7 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
 
 def file_by_file(find, keys: np.ndarray, file: np.ndarray, columns: int) -> np.ndarray:
     """``find(file, keys)`` for keys in any order: one row of the result for each column found."""
-    order = np.lexsort((keys, file))
+    order = np.argsort(file.astype(np.uint64) << np.uint64(40) | keys >> np.uint64(24))
     cuts = np.flatnonzero(np.diff(file[order], prepend=-1, append=-1))
     out = np.zeros((columns, len(keys)), np.int64)
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -283,7 +292,7 @@ class WordModel:
         left = (lose[1] * ones + lose[2] * twos + lose[3] * (every - ones - twos)) / self.pairs if self.pairs else 1.0
         chance = ((led - lose[np.minimum(led, 3)]) / max(self.pairs, 1) + left / (self.words + 1))[which]
         for length in range(2, self.order + 1):
-            _, at, which = np.unique(hash_of(runs[-length:]), return_index=True, return_inverse=True)
+            at, which = places(hash_of(runs[-length:]))
             count, total, once, twice, more = self.counted(runs[-length:, at])
             lose = discounts(self.run_kinds[length - 2])
             own = (count - lose[np.minimum(count, 3)]) / np.maximum(total, 1)
