@@ -220,12 +220,11 @@ class SharedArrays:
         bucket = (wanted >> np.uint64(64 - bits)).astype(np.int64)
         rest = (wanted >> np.uint64(32 - bits)).astype(np.uint32)
         low, high = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
-        while (open_to := low < high).any():  # halve what is left of every bucket
-            middle = (low + high) // 2
-            after = open_to & (keys[np.minimum(middle, len(keys) - 1)] < rest)
-            low, high = np.where(after, middle + 1, low), np.where(after | ~open_to, high, middle)
+        for step in 1 << np.arange(int((high - low).max(initial=0)).bit_length())[::-1]:  # pass smaller keys in ever shorter steps
+            ahead = low + step
+            low = np.where((ahead <= high) & (keys[np.minimum(ahead, len(keys)) - 1] < rest), ahead, low)
         at = np.minimum(low, len(keys) - 1)
-        there = (low < starts[bucket + 1]) & (keys[at] == rest)
+        there = (low < high) & (keys[at] == rest)
         return np.where(there, self.load(f"{name}-kinds")[:, self.load(f"{name}-codes")[at]], 0)
 
 
