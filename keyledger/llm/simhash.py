@@ -6,7 +6,9 @@ goes to one side if it lies within the node's radius of that point and to the
 other side if not.  By the triangle inequality two fingerprints that differ in
 at most ``k`` bits lie on different sides only if both are within ``k`` bits of
 the border, so only fingerprints at the border visit the other side as guests.
-Every pair is then compared exactly in one shard.
+A shard is large, so that few fingerprints are copied between tasks, and is cut
+in the same way into cells, in memory.  Every pair is then compared exactly in
+one cell.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from keyledger.llm.tables import sample_by_hash
 from keyledger.session import stored
 
 SEED = 42
-SHARD_ROWS = 8192
+SHARD_ROWS = 1 << 16
+CELL_ROWS = 512
 MOST_SHARDS = 1 << 14
 SAMPLE_PER_SHARD = 32
 COMPARED_AT_ONCE = 1 << 22
@@ -80,10 +83,13 @@ class VantageTree:
             self.radii[node] = np.median(far) if len(own) else 32
             groups[2 * node], groups[2 * node + 1] = own[far <= self.radii[node]], own[far > self.radii[node]]
 
-    def shards(self, prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows (row, shard, guest): where each fingerprint lives, and where it has to be compared as a guest."""
+    def shards(self, prints: np.ndarray, bits: int, guest: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows (row, shard, guest): where each fingerprint lives, and where it has to be compared as a guest.
+
+        Fingerprints marked in ``guest`` live nowhere and are guests wherever they are.
+        """
         row, node = np.arange(len(prints)), np.ones(len(prints), np.int64)
-        guest = np.zeros(len(prints), bool)
+        guest = np.zeros(len(prints), bool) if guest is None else guest
         for _ in range(self.depth):
             far = np.bitwise_count(prints[row] ^ self.points[node]).astype(np.int64) - self.radii[node]
             near_side = np.where(guest, far <= bits, far <= 0)
@@ -108,19 +114,27 @@ def united(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         least = now
 
 
-def shard_links(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
+def shard_links(rows: pd.DataFrame, bits: int, cell_rows: int = CELL_ROWS) -> pd.DataFrame:
     """Links (a, b) that connect whatever is within ``bits`` bits in a shard: at most one for each fingerprint."""
-    prints, home = rows["print"].to_numpy().view(np.uint64), np.flatnonzero(~rows["guest"].to_numpy())
+    prints, guest = rows["print"].to_numpy().view(np.uint64), rows["guest"].to_numpy()
+    own = prints[~guest]
+    tree = VantageTree(own, (len(own) // cell_rows).bit_length())
+    row, cell, visits = tree.shards(prints, bits, guest)
+    order = np.lexsort((visits, cell))  # those at home come first in each cell
+    row, cell, visits = row[order], cell[order], visits[order]
+    edges = np.searchsorted(cell, np.arange((1 << tree.depth) + 1))
     root = np.arange(len(rows))
-    width = min(len(home), COMPARED_AT_ONCE)
-    for left in range(0, len(home), width or 1):
-        own = home[left:left + width]
-        step = max(1, COMPARED_AT_ONCE // max(len(own), 1))
-        for at in range(0, len(rows), step):
-            i, j = np.nonzero(np.bitwise_count(prints[at:at + step, None] ^ prints[own]) <= bits)
-            i, j = i + at, own[j]
-            if (i != j).any():
-                root = united(len(rows), np.concatenate([i, np.arange(len(rows))]), np.concatenate([j, root]))
+    for start, end in zip(edges[:-1], edges[1:]):
+        held = row[start:end]
+        home = held[:np.searchsorted(visits[start:end], True)]
+        for left in range(0, len(home), COMPARED_AT_ONCE):
+            part = home[left:left + COMPARED_AT_ONCE]
+            step = max(1, COMPARED_AT_ONCE // len(part))
+            for at in range(0, len(held), step):
+                i, j = np.nonzero(np.bitwise_count(prints[held[at:at + step], None] ^ prints[part]) <= bits)
+                i, j = held[i + at], part[j]
+                if (i != j).any():
+                    root = united(len(rows), np.concatenate([i, np.arange(len(rows))]), np.concatenate([j, root]))
     linked = np.flatnonzero(root != np.arange(len(rows)))
     return pd.DataFrame({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
