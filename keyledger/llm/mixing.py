@@ -16,7 +16,7 @@ from keyledger.session import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-BANDS = 1024
+BANDS_PER_DOUBLING = 256
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 
 
@@ -52,6 +52,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     )
 
 
+def random_key(id: Column, size: Column, kinds: Column) -> Column:
+    """An exponentially distributed key whose rate is the share of distinct words; the same for an id on every run."""
+    steps = 1 << 52
+    chance = (F.pmod(F.xxhash64(F.lit("mix"), id), F.lit(steps)) + 0.5) / steps
+    return -F.log(chance) * F.greatest(size, F.lit(1)) / F.greatest(kinds, F.lit(1))
+
+
+def band(key: Column) -> Column:
+    return F.floor(F.log2(key) * BANDS_PER_DOUBLING)
+
+
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_PASSES) -> DataFrame:
     """Rows (id, size, source_size, target, taken) for ``docs`` with ``id``, ``text`` and ``source``.
 
@@ -62,17 +73,15 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = M
 
     Running totals of a large source are not computed in one task: its keys fall
     into bands, whole bands are taken by their totals, and only documents of the
-    band in which the budget ends are put in order.
+    band in which the budget ends are put in order.  The bands have equal width
+    in the key's logarithm.  Quality only shifts that logarithm's distribution,
+    so a band holds about a thousandth of a source at most, whatever its texts.
     """
     held = words(F.col("text"))
     measured = docs.select("id", "source", F.size(held).cast("long").alias("size"),
                            F.size(F.array_distinct(held)).alias("kinds"))
-    steps = 1 << 52
-    chance = (F.pmod(F.xxhash64(F.lit("mix"), "id"), F.lit(steps)) + 0.5) / steps
-    # 1 - u^(1 / quality) rises with the exponential key -ln(u) / quality and lies between 0 and 1
-    key = 1 - F.pow(chance, F.greatest("size", F.lit(1)) / F.greatest("kinds", F.lit(1)))
-    measured = stored(measured.select("id", "source", "size", key.alias("key"),
-                                      F.least(F.floor(key * BANDS), F.lit(BANDS - 1)).alias("band")), "mix-sizes")
+    key = random_key(F.col("id"), F.col("size"), F.col("kinds"))
+    measured = stored(measured.select("id", "source", "size", key.alias("key")).withColumn("band", band(F.col("key"))), "mix-sizes")
 
     bands = stored(measured.groupBy("source", "band").agg(F.sum("size").alias("band_size")), "mix-bands")
     targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most)
