@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is filed under one of
 its leaves.  A query walks the tree best bin first: a priority queue holds the
 branches seen so far, and the one whose centre has the largest product with the
 query is opened next.  How many leaves a query visits is calibrated: it grows
-until queries with known answers find enough of them.
+until queries with known answers find enough of them, on average and one by one,
+and each query goes on until its leaves hold as many vectors as it asks for.
 """
 
 from __future__ import annotations
@@ -64,14 +65,15 @@ class MeansTree:
                 waiting += [(child, rows[near == i]) for i, child in enumerate(self.nodes[at][1])]
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves that a query visits."""
+    def visits(self, query: np.ndarray, leaves: int, rows_of: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves that a query visits, and more until they hold ``rows`` of the ``rows_of`` each."""
         found: list[int] = []
         waiting = [(0.0, self.root)]
-        while waiting and len(found) < most:
+        while waiting and (len(found) < leaves or rows > 0):
             _, (is_leaf, at) = heapq.heappop(waiting)
             if is_leaf:
                 found.append(at)
+                rows -= 0 if rows_of is None else rows_of[at]
             else:
                 centres, children = self.nodes[at]
                 for score, child in zip((-centres @ query).tolist(), children):
@@ -132,16 +134,23 @@ def usable(vectors: DataFrame) -> DataFrame:
     return whole.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def calibrated_visits(tree: MeansTree, filed: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
-    """How many leaves the queries must visit to find ``recall`` of their true ``k`` nearest on average."""
+def calibrated_visits(tree: MeansTree, filed: DataFrame, queries: DataFrame, k: int, recall: float,
+                      steady: float = 0.99) -> int:
+    """How many leaves the queries must visit to find ``recall`` of their true ``k`` nearest on average.
+
+    A share of ``steady`` of them must also find at least half of its own.
+    """
     asked = queries.toPandas()
     true = filed.mapInPandas(lambda batches: (best_of(asked, batch, k) for batch in batches),
                              "query_id long, vec_id long, score double, leaf long")
     true = ranked(true, k).select("query_id", "leaf").toPandas()
     place = {q: {leaf: i + 1 for i, leaf in enumerate(tree.visits(v, tree.leaves))}
              for q, v in zip(asked["id"], asked["vector"])}
-    needed = np.sort([place[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"])])
-    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
+    needed = pd.Series([place[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"])], dtype=float)
+    if needed.empty:
+        return 1
+    half = needed.groupby(true["query_id"]).quantile(0.5, interpolation="higher")
+    return int(max(needed.quantile(recall, interpolation="higher"), half.quantile(steady, interpolation="higher")))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97,
@@ -182,7 +191,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         for batch in batches:
             rows = []
             for name, vector in zip(batch["id"], batch["vector"]):
-                leaves = np.array(tree.visits(vector, most))
+                leaves = np.array(tree.visits(vector, most, rows_of, k + 1))
                 at = np.concatenate([np.arange(shard[i], shard[i] + parts[i]) for i in leaves])
                 of = np.repeat(leaves, parts[leaves])
                 rows += [(name, vector, of[at == s], s) for s in np.unique(at)]

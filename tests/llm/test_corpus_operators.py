@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -99,6 +100,19 @@ def test_tree_shards_lose_no_pair():
     assert found == {frozenset(x) for x in zip(i.tolist(), j.tolist())} and len(found) >= 1400
 
 
+def test_cells_of_a_shard_lose_no_link():
+    own = np.random.default_rng(4)
+    prints = own.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    near = prints[:1000] ^ (np.uint64(1) << own.integers(0, 63, 1000, dtype=np.uint64))
+    star = prints[7] ^ (np.uint64(1) << np.arange(63, dtype=np.uint64))  # all within two bits of each other
+    prints = np.unique(np.concatenate([prints, near, star]))
+    for guests in (0, 0.5, 1):
+        rows = pd.DataFrame({"print": prints.view(np.int64), "guest": own.random(len(prints)) < guests})
+        whole, cut = (simhash.shard_links(rows, 2, size) for size in (10_000, 100))
+        assert sorted(map(tuple, whole.to_numpy())) == sorted(map(tuple, cut.to_numpy()))
+        assert len(cut) > 700 or guests == 1 and not len(cut)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (39, 41), (41, 39)]
     found = {r["id"]: r["component"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -130,6 +144,15 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert mixing.mixed(docs).count() == docs.count()
 
 
+def test_bands_of_the_mix_stay_small_whatever_the_quality(spark):
+    """Texts of which a tenth of the words are distinct, beside texts of distinct words."""
+    docs = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, F.repeat(F.lit("a b "), 10)).otherwise("a b").alias("text"),
+                                      F.lit("s").alias("source"))
+    key = mixing.random_key(F.col("id"), F.size(mixing.words(F.col("text"))), F.lit(2))
+    bands = docs.groupBy(mixing.band(key)).count().toPandas()["count"]
+    assert bands.max() < 0.003 * 40_000 and bands.sum() == 40_000
+
+
 def test_language_of_held_out_texts(spark, docs):
     learned = language.learn_languages(docs.where("id % 3 <> 0"))
     told = docs.select("id", "text", "lang", language.judged(F.col("text"), learned).alias("j")).collect()
@@ -327,19 +350,30 @@ def test_neighbours_against_brute_force(spark):
     for r in neighbours.nearest_neighbours(table, table.where("id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append(r)
     assert sorted(found) == list(range(0, 6000, 20))
-    exact, hits = vectors.astype(float), 0
+    exact, hits = vectors.astype(float), []
     for q, own_rows in found.items():
         score = (exact * exact[q]).sum(1)
         score[q] = -np.inf
         best = np.lexsort((np.arange(6000), -score))[:20]
-        hits += len({r["vec_id"] for r in own_rows} & set(best.tolist()))
+        hits.append(len({r["vec_id"] for r in own_rows} & set(best.tolist())))
         assert [r["rank"] for r in own_rows] == list(range(1, 21))
         assert all(r["score"] == score[r["vec_id"]] for r in own_rows)
         assert own_rows == sorted(own_rows, key=lambda r: (-r["score"], r["vec_id"]))
-    assert hits >= 0.9 * 20 * len(found)
+    assert sum(hits) >= 0.9 * 20 * len(found) and sum(h < 10 for h in hits) <= 0.03 * len(found)
     assert neighbours.nearest_neighbours(table.where("id >= 7000"), table.where("id >= 7000")).count() == 0
 
 
+def test_queries_visit_leaves_until_these_hold_enough_vectors():
+    vectors = np.random.default_rng(2).normal(size=(400, 4))
+    tree = neighbours.MeansTree(vectors, 10)
+    rows_of = np.bincount(tree.file(vectors), minlength=tree.leaves)
+    for query in vectors[:50]:
+        leaves = tree.visits(query, 1, rows_of, 60)
+        assert rows_of[leaves].sum() >= 60 > rows_of[leaves[:-1]].sum()
+        assert leaves == tree.visits(query, len(leaves))
+    assert sorted(tree.visits(vectors[0], 1, rows_of, 1000)) == list(range(tree.leaves))
+
+
 def test_pipeline_keeps_columns_and_digests(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("times", F.lit("clash"))
