@@ -20,11 +20,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import accounts, bank, bulk, colors, customers, drivers, posts, profiles, search, topics, words
+from keyledger.session import temporary_tables
 from keyledger.streaming import jobs as stream_jobs, locations, stored
 from keyledger.streaming.runner import drain, start
 
 STREAM_MODULES = (stream_jobs, stored, locations)
-MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, search, topics, stream_jobs)
+MODULES = (accounts, bank, words, colors, posts, profiles, drivers, customers, bulk, search, topics, stream_jobs, stored)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -94,7 +95,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"keyledger-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.root).write.mode("errorifexists").format(args.format).save(args.output)
+    with temporary_tables(spark):
+        jobs[args.job](spark, args.root).write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 
 

@@ -11,9 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders that ``stored`` made within the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def local_session(app: str = "keyledger", cores: int | str = "*", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -69,8 +75,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Several reads of it then neither repeat the work nor depend on an executor
     that may be lost, and Spark knows the table's size when it chooses a join.
+    The folder stays, unless a ``temporary_tables`` block encloses the call.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``stored`` wrote in it, also after an error.
+
+    Results that depend on them must have been written by then.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

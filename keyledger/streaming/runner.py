@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keyledger.session import temporary_tables
+
 
 def checkpoint_path(state_root: str, name: str) -> str:
     """Checkpoint folder of the query ``name``: its read position and state live here."""
@@ -29,10 +31,15 @@ def batch_writer(df: DataFrame, name: str, state_root: str, write: Callable[[Dat
 
     If ``write`` raises, the query fails without saving its position and the
     batch is replayed on restart, so ``write`` must replace, not add to, any
-    output of an earlier attempt of the same batch id.
+    output of an earlier attempt of the same batch id.  Intermediate tables that
+    ``write`` stores are removed after each batch.
     """
+    def write_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            write(batch, batch_id)
+
     return (df.writeStream.queryName(name).outputMode(output_mode)
-            .option("checkpointLocation", checkpoint_path(state_root, name)).foreachBatch(write))
+            .option("checkpointLocation", checkpoint_path(state_root, name)).foreachBatch(write_and_clear))
 
 
 def console_writer(df: DataFrame, name: str, state_root: str, truncate: bool = False) -> DataStreamWriter:

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyledger.operators.fold import Fold, Merge, fold_by_key, merge_in_order
 from keyledger.plans import bank, bulk, posts
-from keyledger.session import stored
+from keyledger.session import run_dir, stored
 from keyledger.sources.sinks import write_batch_once
 from keyledger.sources.store import KeyedStore
 from keyledger.sources.topics import read_stream
-from keyledger.streaming.runner import batch_writer
+from keyledger.streaming.runner import batch_writer, drain_all
 
 
 def fold_job(records: DataFrame, out_root: str, keys: list[str], acc_schema: str, zero: dict, fold: Fold, merge: Merge,
@@ -75,6 +75,13 @@ def balance_history_job(spark: SparkSession, source_root: str, out_root: str, na
     return [batch_writer(records, name, out_root, write, output_mode="append")]
 
 
+def balance_history_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the balance history query over the topic and return the records it writes."""
+    out = run_dir(spark, "balance_history_stream")
+    drain_all(balance_history_job(spark, root, out))
+    return spark.read.parquet(f"{out}/balance_history/topic").drop("batch_id")
+
+
 def document_store(out_root: str, name: str = "stored_documents") -> KeyedStore:
     """The documents that ``stored_documents_job`` keeps, with their versions and write times."""
     return KeyedStore(f"{out_root.rstrip('/')}/{name}/documents", ("target", "doc_id"), bulk.DOCUMENTS)

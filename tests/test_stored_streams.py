@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger import session
 from keyledger.plans import accounts, bank, bulk, customers, posts
 from keyledger.sources.store import KeyedStore
 from keyledger.streaming import jobs as SJ
@@ -127,6 +128,19 @@ def test_balance_history_goes_on_across_batches(spark, scratch):
     assert same(written.drop("batch_id"), bank.balance_history(spark, scale_dir("odd")))
 
 
+def test_batches_leave_no_intermediate_tables(spark, staged, scratch, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: f"{scratch}/shared")
+    run(stored.stored_documents_job(spark, staged, scratch, files_per_batch=2))
+    assert os.path.isdir(f"{scratch}/shared") and not glob.glob(f"{scratch}/shared/*/*")
+    kept = session.stored(spark.range(3), "kept")
+    with pytest.raises(RuntimeError), session.temporary_tables(spark):
+        with session.temporary_tables(spark):
+            session.stored(spark.range(3), "inner")
+        session.stored(spark.range(3), "outer")
+        raise RuntimeError("made-up failure")
+    assert kept.count() == 3 and len(glob.glob(f"{scratch}/shared/*/*")) == 1
+
+
 def test_two_streams_join_as_of_each_transaction(spark, key_state, staged, scratch):
     topic = f"{scratch}/transactions_with_customer/topic"
     want = accounts.transactions_with_customer(spark, staged)

@@ -92,28 +92,32 @@ def test_restart_resumes_without_repeating_output(spark, staged, scratch):
                 profiles.profile_descriptions(spark, scale_dir("odd")))
 
 
-def test_failed_index_write_is_replayed_without_loss_or_duplicates(spark, staged, scratch):
-    index_path = f"{scratch}/index_posts/index"
-    failing = SJ.index_posts_job(spark, staged, scratch, files_per_batch=1)[0]
-    failing = failing.foreachBatch(_failing_on(1, index_path))
-    with pytest.raises(Exception):
-        drain(failing, 300)
-    assert spark.read.parquet(index_path).select("batch_id").distinct().count() == 1
-    run(SJ.index_posts_job(spark, staged, scratch, files_per_batch=1))
-    assert same(SJ.read_index(spark, index_path), posts.index_posts(spark, scale_dir("odd")))
-    assert spark.read.parquet(index_path).select("batch_id").distinct().count() == 3
-
-
-def test_failure_after_the_write_is_replayed_without_duplicates(spark, staged, scratch):
-    index_path = f"{scratch}/index_posts/index"
-    failing = SJ.index_posts_job(spark, staged, scratch, files_per_batch=1)[0]
-    failing = failing.foreachBatch(_failing_on(1, index_path, after_write=True))
-    with pytest.raises(Exception):
-        drain(failing, 300)
+@pytest.mark.parametrize("written", [0, 1, 2])
+def test_an_index_batch_that_fails_is_replayed_without_loss_or_duplicates(spark, staged, scratch, monkeypatch, written):
+    """The second batch fails before, between or after its two writes; the failure is made up."""
+    write_once, done = SJ.write_batch_once, []
+
+    def failing(batch, path, partition_by=()):
+        second = path.endswith("/batch_id=1")
+        if second and len(done) == written:
+            raise RuntimeError("made-up failure")
+        write_once(batch, path, partition_by)
+        if second:
+            done.append(path)
+            if len(done) == written == 2:
+                raise RuntimeError("made-up failure")
+
+    monkeypatch.setattr(SJ, "write_batch_once", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        run(SJ.index_posts_job(spark, staged, scratch, files_per_batch=1))
+    monkeypatch.setattr(SJ, "write_batch_once", write_once)
     run(SJ.index_posts_job(spark, staged, scratch, files_per_batch=1))
+    odd, index_path = scale_dir("odd"), f"{scratch}/index_posts/index"
     versions = spark.read.parquet(index_path)
+    assert versions.select("batch_id").distinct().count() == 3
     assert versions.groupBy("batch_id", "id").count().where(F.col("count") > 1).count() == 0
-    assert same(SJ.read_index(spark, index_path), posts.index_posts(spark, scale_dir("odd")))
+    assert same(SJ.read_index(spark, index_path), posts.index_posts(spark, odd))
+    assert same(spark.read.parquet(f"{scratch}/index_posts/rejects").drop("batch_id"), posts.post_index_rejects(spark, odd))
 
 
 def test_stateful_stream_resumes_when_new_files_arrive(spark, staged, scratch):
@@ -138,22 +142,6 @@ def test_stateful_stream_resumes_when_new_files_arrive(spark, staged, scratch):
     assert same(current, words.word_count(spark, scale_dir("odd")))
 
 
-def _failing_on(bad_batch: int, index_path: str, after_write: bool = False):
-    def write(batch, batch_id):
-        if batch_id == bad_batch and not after_write:
-            raise RuntimeError("simulated sink failure")
-        from pyspark.sql import functions as F
-
-        from keyledger.operators.latest import latest_by_key
-        with_id = posts.with_document_id(batch)
-        docs = latest_by_key(with_id.where(F.col("id").isNotNull()), ["id"],
-                             ["value", "timestamp", "partition", "offset"])
-        docs.write.mode("overwrite").parquet(f"{index_path}/batch_id={batch_id}")
-        if batch_id == bad_batch and after_write:
-            raise RuntimeError("simulated failure after the write")
-    return write
-
-
 def test_post_chain_stages_resume_from_their_own_positions(spark, staged, scratch):
     odd = scale_dir("odd")
     for _ in range(2):
