@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyledger.llm import bpe, language, mixing, queries, simhash
 from keyledger.llm.classifier import quality_score
-from keyledger.session import stored
+from keyledger.session import run_dir, stored, temporary_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -93,8 +93,15 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents below ``root``, each written to the shared folder before the next."""
+    """All stages over the documents below ``root``, each written to the shared folder before the next.
+
+    What a stage stores on its way is removed once its result is written.
+    """
     docs = queries.table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        path = run_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            result = stage(spark, docs, root)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
