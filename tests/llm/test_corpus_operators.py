@@ -13,6 +13,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -60,6 +61,23 @@ def test_encoding_equals_the_library_and_decodes_exactly(spark, docs, texts):
         assert row["back"] == (row["text"] or "")
 
 
+def test_encoding_hands_back_a_large_batch_in_pieces(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        shared = SimpleNamespace(value=file.read())
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    texts = [prose("xx", 20_000, seed) for seed in range(20)] + [None, ""]
+    most = bpe.AT_ONCE + max(len(t or "") for t in texts)
+    assert sum(len(t or "") for t in texts) > 3 * most
+    trips = list(bpe.round_trip(None, shared)(iter([pa.array(texts), pa.array([], pa.string())])))
+    ids = list(bpe.encoded(None, shared)(iter([pa.array(texts)])))
+    back = list(bpe.decoded(None, shared)(iter(ids)))
+    for parts in ([t.field("text") for t in trips], back):
+        assert [t for part in parts for t in part.to_pylist()] == [t or "" for t in texts]
+        assert max(sum(map(len, part.to_pylist())) for part in parts) <= most
+    assert [i for t in trips for i in t.field("ids").to_pylist()] == [i for part in ids for i in part.to_pylist()]
+    assert len(ids) > 3
+
+
 def test_long_words_merge_like_short_ones():
     own = bpe.Vocabulary(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
     words = [prose("yy", 1, i).encode() for i in range(300)] + [b"a" * n for n in range(1, 40)]
