@@ -253,6 +253,27 @@ def test_word_model_equals_plain_counting(docs, texts, order):
         assert math.isclose(row["t"]["score"], expected, rel_tol=1e-9)
 
 
+def test_files_of_last_words_do_not_grow_with_the_tokens(spark, monkeypatch):
+    texts = [" ".join(f"w{(i * i + j * j * 7 + i * j) % 23}" for j in range(300)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    monkeypatch.setattr(ngram_lm, "TOKENS_PER_FILE", 600)
+    model = ngram_lm.learned_model(docs)
+    assert model.last_files == model.word_files < model.files
+    tokens = [[*t.encode().split(), None] for t in texts]
+    chance = kneser_ney(tokens, 3)
+    for row in docs.select("id", ngram_lm.likelihood(F.col("text"), model).alias("t")).collect():
+        own = [None, None, *tokens[row["id"]]]
+        assert math.isclose(row["t"]["score"], sum(math.log10(chance(tuple(own[i:i + 3]))) for i in range(len(own) - 2)), rel_tol=1e-9)
+
+
+def test_keys_in_order():
+    random = np.random.default_rng(7)
+    near = (np.uint64(2**63) + random.integers(0, 500, 3000).astype(np.uint64))  # differ in the lowest bits only
+    for keys in (random.integers(0, 2**64, 3000, np.uint64), random.integers(0, 9, 3000).astype(np.uint64), near, near[:1], near[:0]):
+        order, ordered = ngram_lm.in_order(keys)
+        assert order.tolist() == np.argsort(keys, kind="stable").tolist() and ordered.tolist() == sorted(keys.tolist())
+
+
 def test_word_model_of_an_empty_table(docs):
     model = ngram_lm.learned_model(docs.where("false"))
     assert model.tokens == 0
